@@ -153,7 +153,7 @@ def inventory_duplicate_names(inv: DataFrame) -> DataFrame:
     parts = []
     for k in keys:
         parts += [F.col(k).isNull().alias(f"_{k}_null"), F.col(k)]
-    parts.append(F.col("assetstatus"))
+    parts += [F.col("assetstatus").isNull().alias("_assetstatus_null"), F.col("assetstatus")]
     return (
         distinct_rows.filter(F.col("assetuniquename").isNotNull())
         .groupBy("assetuniquename")

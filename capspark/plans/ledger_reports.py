@@ -91,3 +91,131 @@ def run_approx_delta_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def run_approx_daily_active_servers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                                     days: int = TREND_DAYS) -> DataFrame:
     return audits.approx_daily_active_servers(_tables(spark, root).ledger, as_of, days)
+
+
+# Reference SQL (DuckDB, default parameters) stating what the jobs above return.
+
+EVENTS_IN_RANGE_SQL = """
+SELECT * FROM capacity_events
+WHERE CAST(event_time AS DATE) BETWEEN DATE '2026-12-01' AND DATE '2026-12-31'
+"""
+
+RESOURCE_DELTAS_SQL = """
+SELECT id, 'CPU' AS resource, CAST(COALESCE(cpu_delta, 0) AS DECIMAL(20,4)) AS delta, event_time, reconciled
+FROM capacity_events
+UNION ALL SELECT id, 'RAM', CAST(COALESCE(ram_delta_gb, 0) AS DECIMAL(20,4)), event_time, reconciled FROM capacity_events
+UNION ALL SELECT id, 'STORAGE', CAST(COALESCE(storage_delta_gb, 0) AS DECIMAL(20,4)), event_time, reconciled
+FROM capacity_events
+"""
+
+PENDING_QUEUE_SQL = """
+SELECT id, row_number() OVER (ORDER BY event_time ASC NULLS LAST, id ASC) AS queue_position, assetuniquename,
+       cpu_delta, ram_delta_gb, storage_delta_gb, event_time
+FROM capacity_events WHERE pending_inventory AND NOT reconciled
+"""
+
+RECENT_EVENTS_SQL = f"""
+SELECT id, event_time, assetuniquename, cpu_delta, ram_delta_gb, storage_delta_gb
+FROM ({EVENTS_IN_RANGE_SQL}) ORDER BY event_time DESC, id DESC LIMIT 200
+"""
+
+RECENT_EVENTS_REPORT_SQL = f"""
+WITH r AS ({RECENT_EVENTS_SQL}),
+g AS (SELECT *, CASE WHEN abs(ram_delta_gb) > 2048 THEN ram_delta_gb * CAST(0.0009765625 AS DECIMAL(11,10))
+                     ELSE CAST(ram_delta_gb AS DECIMAL(31,14)) END AS gb FROM r)
+SELECT id, event_time, assetuniquename AS server, cpu_delta,
+       CASE WHEN gb IS NOT NULL THEN (CASE WHEN gb < 0 THEN '-' ELSE '' END)
+            || CAST(abs(round_even(gb, 2)) AS VARCHAR) || ' GB' END AS ram_label,
+       storage_delta_gb
+FROM g
+"""
+
+LEDGER_CURRENT_STATE_SQL = """
+WITH m AS (
+  SELECT id, reconciled_at AS mark_at, reconciled_by AS mark_by
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY reconciled_at, reconciled_by) AS rn
+        FROM reconcile_marks) WHERE rn = 1
+)
+SELECT e.id, e.assetuniquename, e.cpu_delta, e.ram_delta_gb, e.storage_delta_gb, e.source, e.event_time,
+       CASE WHEN m.mark_at IS NOT NULL AND NOT e.reconciled THEN FALSE ELSE e.pending_inventory END AS pending_inventory,
+       CASE WHEN m.mark_at IS NOT NULL AND NOT e.reconciled THEN TRUE ELSE e.reconciled END AS reconciled,
+       CASE WHEN m.mark_at IS NOT NULL AND NOT e.reconciled THEN m.mark_at ELSE e.reconciled_at END AS reconciled_at,
+       CASE WHEN m.mark_at IS NOT NULL AND NOT e.reconciled THEN m.mark_by ELSE e.reconciled_by END AS reconciled_by
+FROM capacity_events e LEFT JOIN m ON e.id = m.id
+"""
+
+EVENT_KEY_VIOLATIONS_SQL = """
+SELECT id, COUNT(*) AS row_count FROM capacity_events GROUP BY id HAVING id IS NULL OR COUNT(*) >= 2
+"""
+
+LEDGER_INTEGRITY_CHECKS_SQL = """
+WITH c AS (SELECT id, COUNT(*) AS n FROM capacity_events GROUP BY id)
+SELECT 'id_not_null' AS rule, COUNT(*) FILTER (WHERE id IS NULL) AS violations FROM capacity_events
+UNION ALL SELECT 'id_unique', CAST(COALESCE(SUM(n) FILTER (WHERE id IS NOT NULL AND n > 1), 0) AS BIGINT) FROM c
+UNION ALL SELECT 'flags_not_null', COUNT(*) FILTER (WHERE pending_inventory IS NULL OR reconciled IS NULL)
+FROM capacity_events
+UNION ALL SELECT 'reconciled_has_time', COUNT(*) FILTER (WHERE reconciled AND reconciled_at IS NULL) FROM capacity_events
+UNION ALL SELECT 'reconciled_not_pending', COUNT(*) FILTER (WHERE reconciled AND pending_inventory) FROM capacity_events
+UNION ALL SELECT 'open_has_no_time',
+  COUNT(*) FILTER (WHERE NOT reconciled AND (reconciled_at IS NOT NULL OR reconciled_by IS NOT NULL))
+FROM capacity_events
+UNION ALL SELECT 'ram_in_mb', COUNT(*) FILTER (WHERE abs(ram_delta_gb) > 0 AND abs(ram_delta_gb) <= 1024)
+FROM capacity_events
+"""
+
+RECONCILE_MARKS_AUDIT_SQL = """
+WITH m AS (SELECT id, COUNT(*) AS mark_count, MIN(reconciled_at) AS first_reconciled_at FROM reconcile_marks GROUP BY id)
+SELECT m.id, m.mark_count, m.first_reconciled_at,
+       CASE WHEN e.id IS NULL THEN 'unknown_id' WHEN e.reconciled THEN 'already_reconciled'
+            WHEN NOT e.pending_inventory THEN 'not_pending' WHEN m.mark_count > 1 THEN 'marked_again' END AS issue
+FROM m LEFT JOIN capacity_events e ON m.id = e.id
+"""
+
+DUPLICATE_EVENT_GROUPS_SQL = """
+SELECT assetuniquename, cpu_delta, ram_delta_gb, storage_delta_gb, source, event_time, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE NOT reconciled) AS open_count, MIN(id) AS first_id, MAX(id) AS last_id
+FROM capacity_events GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+RAM_UNIT_DISAGREEMENTS_SQL = """
+WITH v AS (
+  SELECT id, assetuniquename, ram_delta_gb,
+         ram_delta_gb * CAST(0.0009765625 AS DECIMAL(11,10)) AS exact_gb,
+         CASE WHEN abs(ram_delta_gb) > 1024 THEN ram_delta_gb ELSE ram_delta_gb * 1024 END AS reconciler_mb,
+         CASE WHEN abs(ram_delta_gb) > 2048 THEN ram_delta_gb * CAST(0.0009765625 AS DECIMAL(11,10))
+              ELSE ram_delta_gb END AS listing_gb
+  FROM capacity_events WHERE ram_delta_gb IS NOT NULL
+)
+SELECT id, assetuniquename, ram_delta_gb, CAST(exact_gb AS DOUBLE) AS exact_gb,
+       CAST(reconciler_mb AS DOUBLE) AS reconciler_mb, CAST(listing_gb AS DOUBLE) AS listing_gb
+FROM v WHERE reconciler_mb <> ram_delta_gb OR listing_gb <> exact_gb
+"""
+
+SERVER_OPEN_TOTALS_SQL = """
+WITH n AS (SELECT DISTINCT assetuniquename FROM inventory WHERE assetuniquename IS NOT NULL)
+SELECT e.assetuniquename, COUNT(*) AS open_events,
+       CAST(COALESCE(SUM(cpu_delta), 0) AS DECIMAL(30,4)) AS cpu_sum,
+       CAST(COALESCE(SUM(ram_delta_gb), 0) AS DECIMAL(30,4)) AS ram_sum_raw,
+       CAST(COALESCE(SUM(storage_delta_gb), 0) AS DECIMAL(30,4)) AS storage_sum,
+       COUNT(*) FILTER (WHERE pending_inventory) AS pending_events,
+       e.assetuniquename IN (SELECT assetuniquename FROM n) AND e.assetuniquename IS NOT NULL AS in_inventory
+FROM capacity_events e WHERE NOT reconciled GROUP BY e.assetuniquename
+"""
+
+PENDING_ORPHANS_SQL = """
+SELECT assetuniquename, COUNT(*) AS event_count, MIN(event_time) AS first_event_time,
+       MAX(event_time) AS last_event_time,
+       CAST(COALESCE(SUM(cpu_delta), 0) AS DECIMAL(30,4)) AS cpu_sum,
+       CAST(COALESCE(SUM(ram_delta_gb), 0) AS DECIMAL(30,4)) AS ram_sum_raw,
+       CAST(COALESCE(SUM(storage_delta_gb), 0) AS DECIMAL(30,4)) AS storage_sum
+FROM capacity_events e
+WHERE pending_inventory AND NOT reconciled
+  AND NOT EXISTS (SELECT 1 FROM inventory i WHERE i.assetuniquename = e.assetuniquename)
+GROUP BY assetuniquename
+"""
+
+TOP_GROWTH_SERVERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cpu_sum DESC, assetuniquename ASC NULLS LAST) AS INTEGER) AS rank,
+       assetuniquename, open_events, cpu_sum, ram_sum_raw, storage_sum
+FROM ({SERVER_OPEN_TOTALS_SQL}) ORDER BY cpu_sum DESC, assetuniquename ASC NULLS LAST LIMIT 20
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from capspark.plans import capacity as C
@@ -27,6 +29,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
-    assert_same_rows(job(spark, sf001), sql, sf001)
+def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+    root = os.path.join(data_dir, folder)
+    assert_same_rows(job(spark, root), sql, root)
