@@ -69,3 +69,117 @@ def run_trend_kpi_gap(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
                                      .otherwise(F.lit(1.0))).alias("trend_used"))
     return kpi.join(last, "resource").select("resource", "kpi_used", "trend_used",
                                              (F.col("kpi_used") - F.col("trend_used")).alias("gap"))
+
+
+# Reference SQL (DuckDB, as_of 2026-12-31, 30 days) stating what the jobs above return.
+
+_OPEN_DAYS = """
+SELECT CAST(event_time AS DATE) AS d,
+       SUM(COALESCE(cpu_delta, 0)) AS cpu, SUM(COALESCE(ram_delta_gb, 0)) AS ram,
+       SUM(COALESCE(storage_delta_gb, 0)) AS storage
+FROM capacity_events WHERE NOT reconciled AND event_time >= TIMESTAMP '2026-12-01 00:00:00' GROUP BY 1
+"""
+
+DAILY_DELTAS_SQL = f"""
+WITH s AS ({_OPEN_DAYS})
+SELECT 'CPU' AS resource, d, CAST(cpu AS DECIMAL(30,4)) AS v FROM s
+UNION ALL SELECT 'RAM', d, CAST(ram AS DECIMAL(30,4)) FROM s
+UNION ALL SELECT 'STORAGE', d, CAST(storage AS DECIMAL(30,4)) FROM s
+"""
+
+_CALENDAR = """
+SELECT r.resource, CAST(g.d AS DATE) AS d
+FROM (VALUES ('CPU'), ('RAM'), ('STORAGE')) r(resource),
+     generate_series(TIMESTAMP '2026-12-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) g(d)
+"""
+
+FILL_DAILY_GAPS_SQL = f"""
+WITH c AS ({_CALENDAR}), dd AS ({DAILY_DELTAS_SQL})
+SELECT c.resource, c.d, CAST(COALESCE(dd.v, 0) AS DECIMAL(30,4)) AS v
+FROM c LEFT JOIN dd ON c.resource = dd.resource AND c.d = dd.d
+"""
+
+_BASELINE = """
+SELECT CAST(COALESCE(SUM(CAST(NULLIF(trim(servercores), '') AS DECIMAL(20,4))), 0) AS DOUBLE) AS cpu,
+       CAST(COALESCE(SUM(CAST(NULLIF(trim(servermemory), '') AS DECIMAL(20,4))), 0) AS DOUBLE) / 1024.0 AS ram_gb,
+       CAST(COALESCE(SUM(CAST(NULLIF(trim(totaldisk), '') AS DECIMAL(20,4))), 0) AS DOUBLE) AS storage_gb
+FROM inventory
+WHERE assetstatus IN ('Running', 'Running/Not in Production') AND assetlocation = 'NJ Datacenter'
+  AND assettype = 'Server/VM'
+"""
+
+RESCALE_RAM_SERIES_SQL = f"""
+WITH f AS ({FILL_DAILY_GAPS_SQL}), b AS ({_BASELINE}),
+m AS (SELECT MAX(ABS(CAST(v AS DOUBLE))) AS mx FROM f WHERE resource = 'RAM'),
+g AS (SELECT CASE WHEN b.ram_gb > 0 THEN m.mx > 10 * b.ram_gb ELSE m.mx > 5120 END AS big FROM b, m)
+SELECT f.resource, f.d,
+       CASE WHEN f.resource = 'RAM' AND g.big THEN CAST(f.v AS DOUBLE) / 1024.0 ELSE CAST(f.v AS DOUBLE) END AS v,
+       (f.resource = 'RAM' AND g.big) AS rescaled
+FROM f, g
+"""
+
+RUNNING_USAGE_SQL = f"""
+WITH r AS ({RESCALE_RAM_SERIES_SQL}), b AS ({_BASELINE}),
+bl AS (SELECT 'CPU' AS resource, cpu AS baseline FROM b UNION ALL SELECT 'RAM', ram_gb FROM b
+       UNION ALL SELECT 'STORAGE', storage_gb FROM b)
+SELECT r.resource, r.d,
+       bl.baseline + SUM(r.v) OVER (PARTITION BY r.resource ORDER BY r.d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS used
+FROM r JOIN bl ON r.resource = bl.resource
+"""
+
+CAPACITY_TREND_SQL = f"""
+WITH u AS ({RUNNING_USAGE_SQL}), b AS ({_BASELINE}),
+bl AS (SELECT 'CPU' AS resource, cpu AS baseline FROM b UNION ALL SELECT 'RAM', ram_gb FROM b
+       UNION ALL SELECT 'STORAGE', storage_gb FROM b),
+c AS (SELECT resource, GREATEST(total * CASE WHEN resource = 'STORAGE' THEN 1024 ELSE 1 END
+                                 * (1 - reserved_fraction), 0) AS usable FROM capacity_config),
+k AS (SELECT resource, CASE WHEN resource = 'STORAGE' THEN 1024.0 ELSE 1.0 END AS scale,
+             CASE resource WHEN 'CPU' THEN 'cores' WHEN 'RAM' THEN 'GB' ELSE 'TB' END AS unit
+      FROM (VALUES ('CPU'), ('RAM'), ('STORAGE')) v(resource))
+SELECT u.resource, u.d, u.used / k.scale AS used, bl.baseline / k.scale AS baseline,
+       CASE WHEN c.usable > 0 THEN c.usable / k.scale END AS usable, k.unit
+FROM u JOIN bl ON u.resource = bl.resource JOIN k ON u.resource = k.resource LEFT JOIN c ON u.resource = c.resource
+"""
+
+HEADROOM_RUNWAY_SQL = f"""
+WITH t AS ({CAPACITY_TREND_SQL}),
+f AS (SELECT resource, MIN(unit) AS unit,
+             regr_slope(used, CAST(d - DATE '2026-12-01' AS DOUBLE)) AS slope_per_day,
+             regr_intercept(used, CAST(d - DATE '2026-12-01' AS DOUBLE)) AS intercept,
+             MAX(CASE WHEN d = DATE '2026-12-31' THEN used END) AS used_now, MAX(usable) AS usable
+      FROM t GROUP BY resource),
+g AS (SELECT *, CASE WHEN usable IS NULL THEN NULL WHEN used_now >= usable THEN 0.0
+                     WHEN slope_per_day IS NULL OR slope_per_day <= 0 THEN NULL
+                     ELSE (usable - used_now) / slope_per_day END AS days_to_full FROM f)
+SELECT resource, unit, slope_per_day, intercept, used_now, usable, days_to_full,
+       CAST(DATE '2026-12-31' + CAST(ceil(days_to_full) AS INTEGER) AS DATE) AS full_date
+FROM g
+"""
+
+KPI_BACKFILL_DAILY_SQL = f"""
+WITH b AS ({_BASELINE}),
+bl AS (SELECT 'CPU' AS resource, cpu AS baseline FROM b UNION ALL SELECT 'RAM', ram_gb FROM b
+       UNION ALL SELECT 'STORAGE', storage_gb FROM b),
+o AS (SELECT GREATEST(CAST(event_time AS DATE), DATE '2026-07-01') AS d,
+             SUM(COALESCE(cpu_delta, 0)) AS cpu, SUM(COALESCE(ram_delta_gb, 0)) AS ram,
+             SUM(COALESCE(storage_delta_gb, 0)) AS storage
+      FROM capacity_events
+      WHERE NOT reconciled AND event_time IS NOT NULL AND CAST(event_time AS DATE) <= DATE '2026-12-31' GROUP BY 1),
+l AS (SELECT 'CPU' AS resource, d, CAST(cpu AS DOUBLE) AS v FROM o
+      UNION ALL SELECT 'RAM', d, CAST(ram AS DOUBLE) / 1024.0 FROM o
+      UNION ALL SELECT 'STORAGE', d, CAST(storage AS DOUBLE) FROM o),
+cal AS (SELECT r.resource, CAST(g.d AS DATE) AS d
+        FROM (VALUES ('CPU'), ('RAM'), ('STORAGE')) r(resource),
+             generate_series(TIMESTAMP '2026-07-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) g(d)),
+s AS (SELECT cal.resource, cal.d,
+             SUM(COALESCE(l.v, 0)) OVER (PARTITION BY cal.resource ORDER BY cal.d
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM cal LEFT JOIN l ON cal.resource = l.resource AND cal.d = l.d),
+c AS (SELECT resource, GREATEST(total * CASE WHEN resource = 'STORAGE' THEN 1024 ELSE 1 END
+                                 - total * CASE WHEN resource = 'STORAGE' THEN 1024 ELSE 1 END * reserved_fraction, 0)
+             AS usable FROM capacity_config)
+SELECT s.resource, s.d, GREATEST(bl.baseline + s.run, 0) AS used, c.usable,
+       CASE WHEN c.usable > 0 THEN GREATEST(bl.baseline + s.run, 0) / c.usable * 100 ELSE 0 END AS pct
+FROM s JOIN bl ON s.resource = bl.resource LEFT JOIN c ON s.resource = c.resource
+"""
