@@ -95,3 +95,42 @@ def run_submit_manual_events(spark: SparkSession, root: str) -> DataFrame:
     store = _store_over(spark, root, "submit-manual")
     result = submit_requests(store, t.manual_requests, t.inventory)
     return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select("request_id", *LEDGER_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the jobs above that need no CSV parsing.
+
+VALIDATE_MANUAL_EVENTS_SQL = """
+SELECT request_id, server,
+       CASE WHEN server IS NULL OR regexp_matches(server, '^\\s*$') THEN 'server_required'
+            WHEN COALESCE(cpu, 0) = 0 AND COALESCE(ram, 0) = 0 AND COALESCE(storage, 0) = 0 THEN 'no_delta' END
+       AS reject_reason
+FROM manual_requests
+"""
+
+TO_LEDGER_UNITS_SQL = """
+SELECT request_id, server AS assetuniquename, CAST(COALESCE(cpu, 0) AS DECIMAL(20,4)) AS cpu_delta,
+       CAST(COALESCE(ram * 1024, 0) AS DECIMAL(20,4)) AS ram_delta_gb,
+       CAST(COALESCE(storage, 0) AS DECIMAL(20,4)) AS storage_delta_gb
+FROM manual_requests
+"""
+
+FLAG_PENDING_INVENTORY_SQL = """
+SELECT request_id, server,
+       NOT EXISTS (SELECT 1 FROM inventory i WHERE i.assetuniquename = r.server) AS pending_inventory
+FROM manual_requests r
+"""
+
+SUBMIT_MANUAL_EVENTS_SQL = f"""
+WITH v AS ({VALIDATE_MANUAL_EVENTS_SQL}),
+a AS (SELECT r.* FROM manual_requests r JOIN v ON r.request_id = v.request_id WHERE v.reject_reason IS NULL),
+n AS (SELECT COALESCE(MAX(id), 0) + 1 AS first_id FROM capacity_events)
+SELECT a.request_id,
+       n.first_id + row_number() OVER (ORDER BY a.submitted_at ASC NULLS LAST, a.request_id) - 1 AS id,
+       a.server AS assetuniquename, CAST(COALESCE(a.cpu, 0) AS DECIMAL(20,4)) AS cpu_delta,
+       CAST(COALESCE(a.ram * 1024, 0) AS DECIMAL(20,4)) AS ram_delta_gb,
+       CAST(COALESCE(a.storage, 0) AS DECIMAL(20,4)) AS storage_delta_gb, 'MANUAL' AS source,
+       a.submitted_at AS event_time,
+       NOT EXISTS (SELECT 1 FROM inventory i WHERE i.assetuniquename = a.server) AS pending_inventory,
+       FALSE AS reconciled, CAST(NULL AS TIMESTAMP) AS reconciled_at, CAST(NULL AS VARCHAR) AS reconciled_by
+FROM a, n
+"""

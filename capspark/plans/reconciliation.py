@@ -54,3 +54,115 @@ def run_capacity_kpis_after_reconcile(spark: SparkSession, root: str, now: dt.da
     new_marks = reconcile.auto_reconcile_marks(t.ledger, t.marks, t.inventory, now).drop("assetuniquename")
     all_marks = t.marks.unionByName(new_marks)
     return capacity_kpis(t.inventory, apply_marks(t.ledger, all_marks), t.config, scope, "infer")
+
+
+# Reference SQL (DuckDB, default thresholds, ram_unit 'infer') stating what the jobs above return.
+
+_PLAIN = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _lenient(col: str) -> str:
+    text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_matches({text}, {_PLAIN}) THEN CAST({text} AS DECIMAL(20,4)) "
+            f"ELSE CAST(0 AS DECIMAL(20,4)) END")
+
+
+_CHOSEN = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY assetuniquename ORDER BY assetipaddress ASC NULLS LAST,
+         servercores ASC NULLS LAST, servermemory ASC NULLS LAST, totaldisk ASC NULLS LAST) AS rn
+  FROM inventory WHERE assetuniquename IS NOT NULL) WHERE rn = 1
+"""
+
+LOOKUP_INVENTORY_SQL = f"""
+SELECT e.id, e.assetuniquename, i.servercores, i.servermemory, i.totaldisk
+FROM capacity_events e JOIN ({_CHOSEN}) i ON e.assetuniquename = i.assetuniquename
+WHERE e.pending_inventory AND NOT e.reconciled
+"""
+
+EVENT_SIZES_MB_SQL = """
+SELECT id, CAST(COALESCE(cpu_delta, 0) AS DECIMAL(20,4)) AS cpu,
+       CAST(CASE WHEN abs(COALESCE(ram_delta_gb, 0)) > 1024 THEN COALESCE(ram_delta_gb, 0)
+                 ELSE COALESCE(ram_delta_gb, 0) * 1024 END AS DECIMAL(20,4)) AS ram_mb,
+       CAST(COALESCE(storage_delta_gb, 0) AS DECIMAL(20,4)) AS storage_gb
+FROM capacity_events
+"""
+
+
+def _compared(unmarked_only: bool) -> str:
+    extra = " AND e.id NOT IN (SELECT id FROM reconcile_marks)" if unmarked_only else ""
+    return f"""
+SELECT e.id, e.assetuniquename, e.event_time, s.cpu AS event_cpu, s.ram_mb AS event_ram_mb,
+       s.storage_gb AS event_storage_gb, i.assetuniquename IS NOT NULL AS has_inventory,
+       {_lenient('i.servercores')} AS inv_cpu, {_lenient('i.servermemory')} AS inv_ram_mb,
+       {_lenient('i.totaldisk')} AS inv_storage_gb
+FROM capacity_events e JOIN ({EVENT_SIZES_MB_SQL}) s ON e.id = s.id
+LEFT JOIN ({_CHOSEN}) i ON e.assetuniquename = i.assetuniquename
+WHERE e.pending_inventory AND NOT e.reconciled{extra}
+"""
+
+
+def _ok(event: str, inv: str, abs_tol: str, pct: str = "0.20") -> str:
+    return (f"(abs({event} - {inv}) <= GREATEST(CAST({abs_tol} AS DECIMAL(20,4)), "
+            f"CAST({pct} AS DECIMAL(4,2)) * GREATEST(CAST(1 AS DECIMAL(20,4)), {inv})))")
+
+
+def _all_ok(pct: str = "0.20") -> str:
+    return (f"{_ok('event_cpu', 'inv_cpu', '1', pct)} AND {_ok('event_ram_mb', 'inv_ram_mb', '512', pct)} "
+            f"AND {_ok('event_storage_gb', 'inv_storage_gb', '5', pct)}")
+
+
+RECONCILE_MATCHES_SQL = f"""
+SELECT id, assetuniquename, event_time, event_cpu, event_ram_mb, event_storage_gb, inv_cpu, inv_ram_mb,
+       inv_storage_gb
+FROM ({_compared(False)}) c WHERE has_inventory AND {_all_ok()}
+"""
+
+RECONCILE_MATCH_REPORT_SQL = f"""
+SELECT id, assetuniquename, has_inventory,
+       CAST(CASE WHEN has_inventory THEN event_cpu - inv_cpu END AS DECIMAL(20,4)) AS cpu_gap,
+       CAST(CASE WHEN has_inventory THEN event_ram_mb - inv_ram_mb END AS DECIMAL(20,4)) AS ram_gap_mb,
+       CAST(CASE WHEN has_inventory THEN event_storage_gb - inv_storage_gb END AS DECIMAL(20,4)) AS storage_gap_gb,
+       CASE WHEN has_inventory THEN {_ok('event_cpu', 'inv_cpu', '1')} END AS cpu_ok,
+       CASE WHEN has_inventory THEN {_ok('event_ram_mb', 'inv_ram_mb', '512')} END AS ram_ok,
+       CASE WHEN has_inventory THEN {_ok('event_storage_gb', 'inv_storage_gb', '5')} END AS storage_ok,
+       COALESCE(has_inventory AND {_all_ok()}, FALSE) AS matched
+FROM ({_compared(False)}) c
+"""
+
+RECONCILE_THRESHOLD_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({k / 100:.2f} AS DOUBLE) AS pct_tolerance, "
+    f"COUNT(*) FILTER (WHERE has_inventory AND {_all_ok(f'{k / 100:.2f}')}) AS matched_count "
+    f"FROM ({_compared(False)}) c"
+    for k in range(0, 55, 5)
+)
+
+_NEW_MATCHES = f"SELECT * FROM ({_compared(True)}) c WHERE has_inventory AND {_all_ok()}"
+
+RECONCILE_DRY_RUN_SQL = f"""
+SELECT COUNT(*) AS matched_count,
+       COALESCE(list(id ORDER BY event_time ASC NULLS LAST, id ASC), []) AS matched_ids
+FROM ({_NEW_MATCHES}) m
+"""
+
+AUTO_RECONCILE_SQL = f"""
+SELECT id, assetuniquename, TIMESTAMP '2027-01-01 00:00:00' AS reconciled_at, 'AUTO' AS reconciled_by
+FROM ({_NEW_MATCHES}) m
+"""
+
+_AFTER_RECONCILE_LEDGER = f"""
+WITH marks AS (
+  SELECT id, reconciled_at, reconciled_by FROM reconcile_marks
+  UNION ALL SELECT id, reconciled_at, reconciled_by FROM ({AUTO_RECONCILE_SQL})
+), m AS (SELECT DISTINCT id FROM marks)
+SELECT e.* REPLACE (e.reconciled OR m.id IS NOT NULL AS reconciled)
+FROM capacity_events e LEFT JOIN m ON e.id = m.id
+"""
+
+
+def _kpis_over(ledger_sql: str) -> str:
+    from capspark.plans.capacity import CAPACITY_KPIS_SQL
+    return f"WITH capacity_events AS ({ledger_sql})\nSELECT * FROM ({CAPACITY_KPIS_SQL})"
+
+
+CAPACITY_KPIS_AFTER_RECONCILE_SQL = _kpis_over(_AFTER_RECONCILE_LEDGER)
