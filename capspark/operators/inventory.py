@@ -12,19 +12,24 @@ from capspark.schemas import DEFAULT_SCOPE, Scope
 SIZE_COLUMNS = ("servercores", "servermemory", "totaldisk")
 
 
-def in_scope(scope: Scope = DEFAULT_SCOPE) -> Column:
-    """Exact-text scope test; NULL never matches (gives false)."""
-    cond = (
+def scope_condition(scope: Scope = DEFAULT_SCOPE) -> Column:
+    """Exact-text scope test as a filter; NULL never matches.  Left bare so the
+    comparisons reach the Parquet scan as pushed filters."""
+    return (
         F.col("assetstatus").isin(list(scope.statuses))
         & (F.col("assetlocation") == F.lit(scope.location))
         & (F.col("assettype") == F.lit(scope.asset_type))
     )
-    return F.coalesce(cond, F.lit(False))
+
+
+def in_scope(scope: Scope = DEFAULT_SCOPE) -> Column:
+    """The scope verdict as a value: false rather than NULL."""
+    return F.coalesce(scope_condition(scope), F.lit(False))
 
 
 def inventory_scope(inv: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Rows inside the capacity scope, all columns and repeats kept."""
-    return inv.filter(in_scope(scope))
+    return inv.filter(scope_condition(scope))
 
 
 def inventory_sizes_strict(inv: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -128,9 +133,7 @@ def inventory_scope_summary(inv: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Dat
 def inventory_baseline_by_location(inv: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Running servers per location (any location): lenient size sums and the
     count of size texts that are neither NULL, blank nor a plain decimal number."""
-    running = inv.filter(
-        F.coalesce(F.col("assetstatus").isin(list(scope.statuses)) & (F.col("assettype") == scope.asset_type),
-                   F.lit(False)))
+    running = inv.filter(F.col("assetstatus").isin(list(scope.statuses)) & (F.col("assettype") == scope.asset_type))
     def unusable_text(c: str) -> Column:
         text = strip_whitespace(c)
         return F.when(text.isNotNull() & (text != "") & ~is_plain_decimal(text), 1).otherwise(0)

@@ -27,24 +27,31 @@ def open_event_totals(ev: DataFrame) -> DataFrame:
     )
 
 
+def _ram_gb(converted):
+    return F.when(converted, F.col("ram_sum_raw") / 1024.0).otherwise(F.col("ram_sum_raw"))
+
+
 def ram_total_gb(totals: DataFrame, baseline: DataFrame, ram_unit: str = "infer") -> DataFrame:
     """Open RAM in GB: the raw sum divided by 1024 when it is judged to be MB."""
     check_ram_unit(ram_unit)
     both = totals.select("ram_sum_raw", "ram_max_raw").crossJoin(baseline.select(F.col("ram_gb").alias("baseline_ram_gb")))
     converted = kpi_ram_converted(F.col("ram_max_raw"), F.col("baseline_ram_gb"), ram_unit)
-    return both.select(
-        "ram_sum_raw", "ram_max_raw", "baseline_ram_gb", converted.alias("converted"),
-        F.when(converted, F.col("ram_sum_raw") / 1024.0).otherwise(F.col("ram_sum_raw")).alias("ram_gb"),
-    )
+    return both.select("ram_sum_raw", "ram_max_raw", "baseline_ram_gb", converted.alias("converted"),
+                       _ram_gb(converted).alias("ram_gb"))
 
 
 def used_capacity_from(baseline: DataFrame, totals: DataFrame, ram_unit: str = "infer") -> DataFrame:
-    """Three rows: baseline, open deltas and their unfloored sum per resource."""
-    ram = ram_total_gb(totals, baseline, ram_unit)
-    row = baseline.crossJoin(totals.select("cpu_sum", "storage_sum")).crossJoin(ram.select("ram_gb").withColumnRenamed("ram_gb", "ram_deltas"))
+    """Three rows: baseline, open deltas and their unfloored sum per resource.
+
+    Both inputs are single rows; they are joined once, so the inventory and the
+    ledger are each scanned once.
+    """
+    check_ram_unit(ram_unit)
+    row = baseline.crossJoin(totals)
+    ram_deltas = _ram_gb(kpi_ram_converted(F.col("ram_max_raw"), F.col("ram_gb"), ram_unit))
     per_resource = F.array(
         F.struct(F.lit("CPU").alias("resource"), F.col("cpu").alias("baseline"), F.col("cpu_sum").alias("deltas")),
-        F.struct(F.lit("RAM").alias("resource"), F.col("ram_gb").alias("baseline"), F.col("ram_deltas").alias("deltas")),
+        F.struct(F.lit("RAM").alias("resource"), F.col("ram_gb").alias("baseline"), ram_deltas.alias("deltas")),
         F.struct(F.lit("STORAGE").alias("resource"), F.col("storage_gb").alias("baseline"),
                  F.col("storage_sum").alias("deltas")),
     )
@@ -55,21 +62,38 @@ def used_capacity(inv: DataFrame, ev: DataFrame, scope: Scope = DEFAULT_SCOPE, r
     return used_capacity_from(inventory_baseline(inv, scope), open_event_totals(ev), ram_unit)
 
 
+def config_row(cfg: DataFrame) -> DataFrame:
+    """The configuration as one row: total (KPI units; storage TB to GB) and
+    reserved fraction per resource, 0 when a resource is missing."""
+    cols = []
+    for r in RESOURCES:
+        scale = 1024.0 if r == "STORAGE" else 1.0
+        cols.append((F.coalesce(F.max(F.when(F.col("resource") == r, F.col("total"))), F.lit(0.0)) * scale)
+                    .alias(f"{r}_total"))
+        cols.append(F.coalesce(F.max(F.when(F.col("resource") == r, F.col("reserved_fraction"))), F.lit(0.0))
+                    .alias(f"{r}_fraction"))
+    return cfg.agg(*cols)
+
+
+def _per_resource(prefix_col: str):
+    expr = F.lit(None).cast("double")
+    for r in RESOURCES:
+        expr = F.when(F.col("resource") == r, F.col(f"{r}_{prefix_col}")).otherwise(expr)
+    return expr
+
+
 def config_totals(cfg: DataFrame) -> DataFrame:
     """Totals per resource in KPI units (storage TB to GB); a missing resource is 0."""
-    spark = cfg.sparkSession
-    wanted = spark.createDataFrame([(r,) for r in RESOURCES], "resource string")
-    return wanted.join(cfg, "resource", "left").select(
-        "resource",
-        (F.coalesce(F.col("total"), F.lit(0.0))
-         * F.when(F.col("resource") == "STORAGE", F.lit(1024.0)).otherwise(F.lit(1.0))).alias("total"),
-        F.coalesce(F.col("reserved_fraction"), F.lit(0.0)).alias("reserved_fraction"),
-    )
+    return config_row(cfg).select(F.inline(F.array(*[
+        F.struct(F.lit(r).alias("resource"), F.col(f"{r}_total").alias("total"),
+                 F.col(f"{r}_fraction").alias("reserved_fraction")) for r in RESOURCES
+    ])))
 
 
 def headroom(used: DataFrame, cfg: DataFrame) -> DataFrame:
     """Reserved, usable, available and percent from used rows and the configuration."""
-    joined = used.select("resource", "used").join(config_totals(cfg), "resource", "left")
+    joined = used.select("resource", "used").crossJoin(config_row(cfg)).select(
+        "resource", "used", _per_resource("total").alias("total"), _per_resource("fraction").alias("reserved_fraction"))
     reserved = F.col("total") * F.col("reserved_fraction")
     usable = F.greatest(F.col("total") - reserved, F.lit(0.0))
     used_floor = F.greatest(F.col("used"), F.lit(0.0))
