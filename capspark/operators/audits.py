@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capspark.functions.clock import ntz
 from capspark.functions.units import INV_1024
 from capspark.operators.inventory import inventory_names
 from capspark.operators.ledger import open_events, pending_events
@@ -54,7 +55,10 @@ def reconcile_marks_audit(marks: DataFrame, ev: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("mark_count"),
         F.min("reconciled_at").alias("first_reconciled_at"),
     )
-    state = ev.select("id", F.lit(True).alias("_known"), "reconciled", "pending_inventory")
+    # Only marked ledger rows matter: a semi join (the marked ids are small and
+    # broadcast) filters the ledger before anything is shuffled.
+    state = (ev.select("id", F.lit(True).alias("_known"), "reconciled", "pending_inventory")
+             .join(marks.select("id").distinct(), "id", "left_semi"))
     joined = per_id.join(state, "id", "left")
     issue = (
         F.when(F.col("_known").isNull(), F.lit("unknown_id"))
@@ -165,9 +169,7 @@ def approx_daily_active_servers(ev: DataFrame, as_of: dt.date = DEFAULT_AS_OF, d
                                 rsd: float = 0.01) -> DataFrame:
     """Approximate distinct servers with events on each day of the window (0 on empty days)."""
     start = as_of - dt.timedelta(days=days)
-    window = ev.filter((F.col("event_time") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
-                       & (F.col("event_time") < F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
-                          .cast("timestamp_ntz")))
+    window = ev.filter((F.col("event_time") >= ntz(start)) & (F.col("event_time") < ntz(as_of + dt.timedelta(days=1))))
     per_day = window.groupBy(F.to_date("event_time").alias("d")).agg(
         F.approx_count_distinct("assetuniquename", rsd).alias("active_servers"))
     days_df = calendar(ev.sparkSession, start, as_of).select("d").distinct()

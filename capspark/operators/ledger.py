@@ -4,28 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capspark.functions.clock import ntz
 from capspark.operators.ordering import with_consecutive_ids
 from capspark.schemas import (DEFAULT_AS_OF, DELTA, DELTA_COLUMN, LEDGER_COLUMNS, RECENT_LIMIT, RESOURCES,
                               TREND_DAYS, check_resource)
 
 
-def _ts(value) -> Column:
-    """A zone-less timestamp literal from a date or datetime."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime.combine(value, dt.time())).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def open_events(ev: DataFrame, since=None) -> DataFrame:
     """Events still counted in usage (reconciled false), optionally from ``since`` on."""
     cond = ~F.col("reconciled")
     if since is not None:
-        cond = cond & (F.col("event_time") >= _ts(since))
+        cond = cond & (F.col("event_time") >= ntz(since))
     return ev.filter(cond)
 
 
@@ -44,7 +36,7 @@ def events_in_range(ev: DataFrame, as_of: dt.date = DEFAULT_AS_OF, start: dt.dat
     as pushed filters.
     """
     lo, hi = date_range(as_of, start, end)
-    return ev.filter((F.col("event_time") >= _ts(lo)) & (F.col("event_time") < _ts(hi + dt.timedelta(days=1))))
+    return ev.filter((F.col("event_time") >= ntz(lo)) & (F.col("event_time") < ntz(hi + dt.timedelta(days=1))))
 
 
 def resource_deltas(ev: DataFrame, resources=RESOURCES) -> DataFrame:
@@ -120,3 +112,14 @@ def apply_marks(ev: DataFrame, marks: DataFrame) -> DataFrame:
 def ledger_current_state(ev: DataFrame, marks: DataFrame) -> DataFrame:
     """Every event once, with reconciliation marks applied."""
     return apply_marks(ev, marks)
+
+
+def without_marked(ev: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ledger less every marked event.
+
+    For anything computed over open events this equals applying the marks (a
+    marked event is reconciled either way), but it is an anti join on the
+    distinct marked ids: the open filter still reaches the scan and a small
+    marks log is broadcast instead of shuffling the ledger.
+    """
+    return ev.join(marks.select("id").distinct(), "id", "left_anti")

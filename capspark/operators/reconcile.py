@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capspark.functions.clock import ntz
 from capspark.functions.parsing import lenient_size
 from capspark.functions.units import reconciler_ram_mb
 from capspark.operators.inventory import chosen_inventory_rows
@@ -146,6 +147,6 @@ def auto_reconcile_marks(ev: DataFrame, marks: DataFrame, inv: DataFrame, now: d
     matched = reconcile_matches(candidates(ev, marks), inv, thresholds, "infer")
     return matched.select(
         "id", "assetuniquename",
-        F.lit(now).cast("timestamp_ntz").alias("reconciled_at"),
+        ntz(now).alias("reconciled_at"),
         F.lit(actor).alias("reconciled_by"),
     )

@@ -36,8 +36,7 @@ def _long(day_sums: DataFrame) -> DataFrame:
 def daily_deltas(ev: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = TREND_DAYS) -> DataFrame:
     """Sum of open deltas per resource and calendar day, from ``as_of - days`` on
     (no upper bound); RAM in stored units."""
-    start = dt.datetime.combine(as_of - dt.timedelta(days=days), dt.time())
-    events = open_events(ev, since=start)
+    events = open_events(ev, since=as_of - dt.timedelta(days=days))
     return _long(_day_sums(events, F.to_date("event_time")))
 
 
@@ -58,20 +57,6 @@ def fill_daily_gaps(daily: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int
     )
 
 
-def rescale_ram_series(dense: DataFrame, baseline: DataFrame, ram_unit: str = "infer") -> DataFrame:
-    """Divide the whole RAM series by 1024 when it is judged to be MB."""
-    check_ram_unit(ram_unit)
-    per_resource = Window.partitionBy("resource")
-    with_base = dense.crossJoin(baseline.select(F.col("ram_gb").alias("_base_ram")))
-    series_max = F.max(F.abs(F.col("v").cast("double"))).over(per_resource)
-    rescaled = (F.col("resource") == "RAM") & trend_ram_rescaled(series_max, F.col("_base_ram"), ram_unit)
-    return with_base.select(
-        "resource", "d",
-        F.when(rescaled, F.col("v").cast("double") / 1024.0).otherwise(F.col("v").cast("double")).alias("v"),
-        rescaled.alias("rescaled"),
-    )
-
-
 def _baseline_long(baseline: DataFrame) -> DataFrame:
     return baseline.select(F.inline(F.array(
         F.struct(F.lit("CPU").alias("resource"), F.col("cpu").alias("baseline")),
@@ -80,13 +65,35 @@ def _baseline_long(baseline: DataFrame) -> DataFrame:
     )))
 
 
+def with_baseline(series: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add each resource's baseline to its rows (a join with three rows)."""
+    return series.join(_baseline_long(baseline), "resource")
+
+
+def _rescaled(ram_unit: str):
+    """(v, rescaled) for rows carrying ``v`` and ``baseline``: the RAM series is
+    divided by 1024 when its largest |v| is judged to be MB."""
+    check_ram_unit(ram_unit)
+    series_max = F.max(F.abs(F.col("v").cast("double"))).over(Window.partitionBy("resource"))
+    rescaled = (F.col("resource") == "RAM") & trend_ram_rescaled(series_max, F.col("baseline"), ram_unit)
+    v = F.when(rescaled, F.col("v").cast("double") / 1024.0).otherwise(F.col("v").cast("double"))
+    return v, rescaled
+
+
+def _running_used():
+    upto = Window.partitionBy("resource").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.col("baseline") + F.sum("v").over(upto)
+
+
+def rescale_ram_series(dense: DataFrame, baseline: DataFrame, ram_unit: str = "infer") -> DataFrame:
+    """Divide the whole RAM series by 1024 when it is judged to be MB."""
+    v, rescaled = _rescaled(ram_unit)
+    return with_baseline(dense, baseline).select("resource", "d", v.alias("v"), rescaled.alias("rescaled"))
+
+
 def running_usage(series: DataFrame, baseline: DataFrame) -> DataFrame:
     """used = baseline + running sum of the daily values up to each date; unfloored."""
-    upto = Window.partitionBy("resource").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        series.join(_baseline_long(baseline), "resource")
-        .select("resource", "d", (F.col("baseline") + F.sum("v").over(upto)).alias("used"))
-    )
+    return with_baseline(series, baseline).select("resource", "d", _running_used().alias("used"))
 
 
 def capacity_trend_from(inv: DataFrame, ev: DataFrame, cfg: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
@@ -94,17 +101,17 @@ def capacity_trend_from(inv: DataFrame, ev: DataFrame, cfg: DataFrame, as_of: dt
     """Daily used capacity per resource over ``days + 1`` days ending at ``as_of``.
 
     Only events inside the window count (later ones are dropped); storage is
-    reported in TB; ``usable`` is NULL unless positive.
+    reported in TB; ``usable`` is NULL unless positive.  The inventory baseline
+    is computed once and joined to the 93-row series once.
     """
-    baseline = inventory_baseline(inv, scope)
     dense = fill_daily_gaps(daily_deltas(ev, as_of, days), as_of, days)
-    used = running_usage(rescale_ram_series(dense, baseline, ram_unit), baseline)
-    totals = config_totals(cfg).select(
-        "resource", F.greatest(F.col("total") - F.col("total") * F.col("reserved_fraction"), F.lit(0.0)).alias("_usable"))
+    v, _ = _rescaled(ram_unit)
+    series = with_baseline(dense, inventory_baseline(inv, scope)).select("resource", "d", "baseline", v.alias("v"))
+    used = series.select("resource", "d", "baseline", _running_used().alias("used"))
     scale = F.when(F.col("resource") == "STORAGE", F.lit(1024.0)).otherwise(F.lit(1.0))
     unit = F.create_map(*[x for r in RESOURCES for x in (F.lit(r), F.lit(UNITS[r]))])
     return (
-        used.join(_baseline_long(baseline), "resource").join(totals, "resource", "left")
+        used.join(_usable(cfg), "resource", "left")
         .select(
             "resource", "d",
             (F.col("used") / scale).alias("used"),
@@ -115,6 +122,11 @@ def capacity_trend_from(inv: DataFrame, ev: DataFrame, cfg: DataFrame, as_of: dt
     )
 
 
+def _usable(cfg: DataFrame) -> DataFrame:
+    return config_totals(cfg).select(
+        "resource", F.greatest(F.col("total") - F.col("total") * F.col("reserved_fraction"), F.lit(0.0)).alias("_usable"))
+
+
 def kpi_backfill_daily(inv: DataFrame, ev: DataFrame, cfg: DataFrame, start: dt.date, as_of: dt.date,
                        scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each day's used capacity and percent: baseline plus open deltas dated up

@@ -8,51 +8,49 @@ from capspark.operators import inventory as inv_ops
 from capspark.operators import kpis
 from capspark.operators import ledger
 from capspark.schemas import DEFAULT_SCOPE, Scope
-from capspark.session import apply_session_conf
 from capspark.sources.tables import Tables
 
 
-def _tables(spark: SparkSession, root: str) -> Tables:
-    apply_session_conf(spark)
+def open_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
 def run_inventory_scope(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_scope(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_scope(open_tables(spark, root).inventory, scope)
 
 
 def run_inventory_sizes_strict(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_sizes_strict(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_sizes_strict(open_tables(spark, root).inventory, scope)
 
 
 def run_inventory_sizes_lenient(spark: SparkSession, root: str) -> DataFrame:
-    return inv_ops.inventory_sizes_lenient(_tables(spark, root).inventory)
+    return inv_ops.inventory_sizes_lenient(open_tables(spark, root).inventory)
 
 
 def run_inventory_baseline(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_baseline(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_baseline(open_tables(spark, root).inventory, scope)
 
 
 def run_open_events(spark: SparkSession, root: str, since=None) -> DataFrame:
-    return ledger.open_events(_tables(spark, root).ledger, since)
+    return ledger.open_events(open_tables(spark, root).ledger, since)
 
 
 def run_open_event_totals(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.open_event_totals(_tables(spark, root).ledger)
+    return kpis.open_event_totals(open_tables(spark, root).ledger)
 
 
 def run_ram_total_gb(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return kpis.ram_total_gb(kpis.open_event_totals(t.ledger), inv_ops.inventory_baseline(t.inventory, scope), ram_unit)
 
 
 def run_used_capacity(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return kpis.used_capacity(t.inventory, t.ledger, scope, ram_unit)
 
 
 def run_capacity_kpis(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE, ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return kpis.capacity_kpis(t.inventory, t.ledger, t.config, scope, ram_unit)
 
 
@@ -73,23 +71,23 @@ def run_kpi_report(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE)
 
 
 def run_inventory_listing(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_listing(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_listing(open_tables(spark, root).inventory, scope)
 
 
 def run_inventory_scope_summary(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_scope_summary(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_scope_summary(open_tables(spark, root).inventory, scope)
 
 
 def run_inventory_baseline_by_location(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_baseline_by_location(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_baseline_by_location(open_tables(spark, root).inventory, scope)
 
 
 def run_inventory_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
-    return inv_ops.inventory_duplicate_names(_tables(spark, root).inventory)
+    return inv_ops.inventory_duplicate_names(open_tables(spark, root).inventory)
 
 
 def run_inventory_size_quality(spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return inv_ops.inventory_size_quality(_tables(spark, root).inventory, scope)
+    return inv_ops.inventory_size_quality(open_tables(spark, root).inventory, scope)
 
 
 # Reference SQL (DuckDB, tables as views under their names, default parameters)

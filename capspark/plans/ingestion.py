@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capspark.operators import ingest
-from capspark.plans.capacity import _tables
+from capspark.plans.capacity import open_tables
 from capspark.schemas import LEDGER_COLUMNS
 from capspark.session import new_run_dir
 from capspark.sources.store import LedgerStore
@@ -17,31 +17,31 @@ from capspark.sources.uploads import read_event_uploads
 
 
 def run_read_event_uploads(spark: SparkSession, root: str) -> DataFrame:
-    return read_event_uploads(_tables(spark, root).upload_files)
+    return read_event_uploads(open_tables(spark, root).upload_files)
 
 
 def run_upload_validation(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.upload_validation(_tables(spark, root).upload_files)
+    return ingest.upload_validation(open_tables(spark, root).upload_files)
 
 
 def run_clean_csv_events(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.clean_csv_events(read_event_uploads(_tables(spark, root).upload_files))
+    return ingest.clean_csv_events(read_event_uploads(open_tables(spark, root).upload_files))
 
 
 def run_upload_row_issues(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.upload_row_issues(read_event_uploads(_tables(spark, root).upload_files))
+    return ingest.upload_row_issues(read_event_uploads(open_tables(spark, root).upload_files))
 
 
 def run_validate_manual_events(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.validate_manual_events(_tables(spark, root).manual_requests)
+    return ingest.validate_manual_events(open_tables(spark, root).manual_requests)
 
 
 def run_to_ledger_units(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.to_ledger_units(_tables(spark, root).manual_requests)
+    return ingest.to_ledger_units(open_tables(spark, root).manual_requests)
 
 
 def run_flag_pending_inventory(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return ingest.flag_pending_inventory(t.manual_requests.select("request_id", "server"), t.inventory, "server")
 
 
@@ -83,7 +83,7 @@ def _store_over(spark: SparkSession, root: str, job: str) -> LedgerStore:
 
 def run_import_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Import all uploads of ``root`` into a fresh store beside it; returns the appended rows."""
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     store = _store_over(spark, root, "import-csv")
     result = import_uploads(store, t.upload_files, t.inventory)
     return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select(*LEDGER_COLUMNS)
@@ -91,7 +91,7 @@ def run_import_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
 
 def run_submit_manual_events(spark: SparkSession, root: str) -> DataFrame:
     """Submit all form requests of ``root`` into a fresh store; returns the appended rows."""
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     store = _store_over(spark, root, "submit-manual")
     result = submit_requests(store, t.manual_requests, t.inventory)
     return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select("request_id", *LEDGER_COLUMNS)

@@ -9,26 +9,26 @@ from pyspark.sql import functions as F
 
 from capspark.functions.units import listing_ram_gb
 from capspark.operators import audits, ledger
-from capspark.plans.capacity import _tables
+from capspark.plans.capacity import open_tables
 from capspark.schemas import DEFAULT_AS_OF, RECENT_LIMIT, RESOURCES, TREND_DAYS
 
 
 def run_events_in_range(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, start=None,
                         end=None) -> DataFrame:
-    return ledger.events_in_range(_tables(spark, root).ledger, as_of, start, end)
+    return ledger.events_in_range(open_tables(spark, root).ledger, as_of, start, end)
 
 
 def run_resource_deltas(spark: SparkSession, root: str, resources=RESOURCES) -> DataFrame:
-    return ledger.resource_deltas(_tables(spark, root).ledger, resources)
+    return ledger.resource_deltas(open_tables(spark, root).ledger, resources)
 
 
 def run_pending_queue(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.pending_queue(_tables(spark, root).ledger)
+    return ledger.pending_queue(open_tables(spark, root).ledger)
 
 
 def run_recent_events(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, start=None, end=None,
                       limit: int = RECENT_LIMIT) -> DataFrame:
-    return ledger.recent_events(_tables(spark, root).ledger, as_of, start, end, limit)
+    return ledger.recent_events(open_tables(spark, root).ledger, as_of, start, end, limit)
 
 
 def recent_events_report(recent: DataFrame) -> DataFrame:
@@ -45,38 +45,38 @@ def run_recent_events_report(spark: SparkSession, root: str, as_of: dt.date = DE
 
 
 def run_ledger_current_state(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return ledger.ledger_current_state(t.ledger, t.marks)
 
 
 def run_event_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    return audits.event_key_violations(_tables(spark, root).ledger)
+    return audits.event_key_violations(open_tables(spark, root).ledger)
 
 
 def run_ledger_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
-    return audits.ledger_integrity_checks(_tables(spark, root).ledger)
+    return audits.ledger_integrity_checks(open_tables(spark, root).ledger)
 
 
 def run_reconcile_marks_audit(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return audits.reconcile_marks_audit(t.marks, t.ledger)
 
 
 def run_duplicate_event_groups(spark: SparkSession, root: str) -> DataFrame:
-    return audits.duplicate_event_groups(_tables(spark, root).ledger)
+    return audits.duplicate_event_groups(open_tables(spark, root).ledger)
 
 
 def run_ram_unit_disagreements(spark: SparkSession, root: str) -> DataFrame:
-    return audits.ram_unit_disagreements(_tables(spark, root).ledger)
+    return audits.ram_unit_disagreements(open_tables(spark, root).ledger)
 
 
 def run_server_open_totals(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return audits.server_open_totals(t.ledger, t.inventory)
 
 
 def run_pending_orphans(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return audits.pending_orphans(t.ledger, t.inventory)
 
 
@@ -85,12 +85,12 @@ def run_top_growth_servers(spark: SparkSession, root: str, resource: str = "CPU"
 
 
 def run_approx_delta_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return audits.approx_delta_quantiles(_tables(spark, root).ledger)
+    return audits.approx_delta_quantiles(open_tables(spark, root).ledger)
 
 
 def run_approx_daily_active_servers(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                                     days: int = TREND_DAYS) -> DataFrame:
-    return audits.approx_daily_active_servers(_tables(spark, root).ledger, as_of, days)
+    return audits.approx_daily_active_servers(open_tables(spark, root).ledger, as_of, days)
 
 
 # Reference SQL (DuckDB, default parameters) stating what the jobs above return.

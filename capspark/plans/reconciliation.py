@@ -8,40 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capspark.operators import reconcile
 from capspark.operators.kpis import capacity_kpis
-from capspark.operators.ledger import apply_marks
-from capspark.plans.capacity import _tables
+from capspark.operators.ledger import without_marked
+from capspark.plans.capacity import open_tables
 from capspark.schemas import DEFAULT_NOW, DEFAULT_SCOPE, Scope, Thresholds
 
 
 def run_lookup_inventory(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return reconcile.lookup_inventory(reconcile.candidates(t.ledger), t.inventory)
 
 
 def run_event_sizes_mb(spark: SparkSession, root: str, ram_unit: str = "infer") -> DataFrame:
-    return reconcile.event_sizes_mb(_tables(spark, root).ledger, ram_unit)
+    return reconcile.event_sizes_mb(open_tables(spark, root).ledger, ram_unit)
 
 
 def run_reconcile_matches(spark: SparkSession, root: str, thresholds: dict | None = None,
                           ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return reconcile.reconcile_matches(reconcile.candidates(t.ledger), t.inventory, Thresholds.of(thresholds), ram_unit)
 
 
 def run_reconcile_match_report(spark: SparkSession, root: str, thresholds: dict | None = None,
                                ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return reconcile.match_report(reconcile.candidates(t.ledger), t.inventory, Thresholds.of(thresholds), ram_unit)
 
 
 def run_reconcile_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return reconcile.threshold_sweep(reconcile.candidates(t.ledger), t.inventory)
 
 
 def run_reconcile_dry_run(spark: SparkSession, root: str, thresholds: dict | None = None) -> DataFrame:
     """How many unmarked pending events would reconcile now, and which; writes nothing."""
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     matches = reconcile.reconcile_matches(reconcile.candidates(t.ledger, t.marks), t.inventory,
                                           Thresholds.of(thresholds), "infer")
     return reconcile.reconcile_summary(matches)
@@ -50,10 +50,10 @@ def run_reconcile_dry_run(spark: SparkSession, root: str, thresholds: dict | Non
 def run_capacity_kpis_after_reconcile(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW,
                                       scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """KPIs once existing marks and every current match are applied; writes nothing."""
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     new_marks = reconcile.auto_reconcile_marks(t.ledger, t.marks, t.inventory, now).drop("assetuniquename")
     all_marks = t.marks.unionByName(new_marks)
-    return capacity_kpis(t.inventory, apply_marks(t.ledger, all_marks), t.config, scope, "infer")
+    return capacity_kpis(t.inventory, without_marked(t.ledger, all_marks), t.config, scope, "infer")
 
 
 # Reference SQL (DuckDB, default thresholds, ram_unit 'infer') stating what the jobs above return.

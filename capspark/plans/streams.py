@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capspark.plans.capacity import _tables
+from capspark.plans.capacity import open_tables
 from capspark.schemas import INVENTORY, LEDGER_COLUMNS, MANUAL_REQUESTS, UPLOAD_FILES
 from capspark.session import new_run_dir
 from capspark.sources.store import LedgerStore
@@ -35,7 +35,7 @@ def _finish(query) -> None:
 
 
 def run_stream_event_ingest(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-ingest")
     uploads = jobs.file_stream(spark, root, UPLOAD_FILES, "upload_files.parquet")
     _finish(jobs.stream_event_ingest(uploads, store, lambda: t.inventory, checkpoint, ONCE))
@@ -44,7 +44,7 @@ def run_stream_event_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_manual_events(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-manual")
     requests = jobs.file_stream(spark, root, MANUAL_REQUESTS, "manual_requests.parquet")
     _finish(jobs.stream_manual_events(requests, store, lambda: t.inventory, checkpoint, ONCE))
@@ -53,7 +53,7 @@ def run_stream_manual_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    _tables(spark, root)
+    open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-reconcile")
     inventory = jobs.file_stream(spark, root, INVENTORY, "inventory.parquet")
     _finish(jobs.stream_reconcile(inventory, store, checkpoint, ONCE))
@@ -65,7 +65,7 @@ def run_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-kpi")
     changes = jobs.change_signals(spark, root, "capacity_events.parquet", "reconcile_marks.parquet",
                                   "inventory.parquet")

@@ -11,32 +11,32 @@ from pyspark.sql import functions as F
 from capspark.operators import trends
 from capspark.operators.inventory import inventory_baseline
 from capspark.operators.kpis import capacity_kpis
-from capspark.plans.capacity import _tables
+from capspark.plans.capacity import open_tables
 from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, TREND_DAYS, Scope
 
 BACKFILL_START = dt.date(2026, 7, 1)
 
 
 def run_daily_deltas(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days: int = TREND_DAYS) -> DataFrame:
-    return trends.daily_deltas(_tables(spark, root).ledger, as_of, days)
+    return trends.daily_deltas(open_tables(spark, root).ledger, as_of, days)
 
 
 def run_fill_daily_gaps(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                         days: int = TREND_DAYS) -> DataFrame:
-    daily = trends.daily_deltas(_tables(spark, root).ledger, as_of, days)
+    daily = trends.daily_deltas(open_tables(spark, root).ledger, as_of, days)
     return trends.fill_daily_gaps(daily, as_of, days)
 
 
 def run_rescale_ram_series(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days: int = TREND_DAYS,
                            scope: Scope = DEFAULT_SCOPE, ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     dense = trends.fill_daily_gaps(trends.daily_deltas(t.ledger, as_of, days), as_of, days)
     return trends.rescale_ram_series(dense, inventory_baseline(t.inventory, scope), ram_unit)
 
 
 def run_running_usage(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, days: int = TREND_DAYS,
                       scope: Scope = DEFAULT_SCOPE, ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     baseline = inventory_baseline(t.inventory, scope)
     dense = trends.fill_daily_gaps(trends.daily_deltas(t.ledger, as_of, days), as_of, days)
     return trends.running_usage(trends.rescale_ram_series(dense, baseline, ram_unit), baseline)
@@ -44,7 +44,7 @@ def run_running_usage(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
 
 def run_capacity_trend(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE,
                        ram_unit: str = "infer") -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return trends.capacity_trend_from(t.inventory, t.ledger, t.config, as_of, scope, ram_unit)
 
 
@@ -55,14 +55,14 @@ def run_headroom_runway(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
 
 def run_kpi_backfill_daily(spark: SparkSession, root: str, start: dt.date = BACKFILL_START,
                            as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     return trends.kpi_backfill_daily(t.inventory, t.ledger, t.config, start, as_of, scope)
 
 
 def run_trend_kpi_gap(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                       scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """KPI usage against the trend's last point (storage back in GB)."""
-    t = _tables(spark, root)
+    t = open_tables(spark, root)
     kpi = capacity_kpis(t.inventory, t.ledger, t.config, scope).select("resource", F.col("used").alias("kpi_used"))
     trend = trends.capacity_trend_from(t.inventory, t.ledger, t.config, as_of, scope).filter(F.col("d") == F.lit(as_of))
     last = trend.select("resource", (F.col("used") * F.when(F.col("resource") == "STORAGE", F.lit(1024.0))

@@ -42,13 +42,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def apply_session_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings above to an existing session."""
-    for key, value in SESSION_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from capspark.functions.clock import ntz, utc_now
 from capspark.operators.kpis import capacity_kpis, with_bands_and_alerts
+from capspark.operators.ledger import without_marked
 from capspark.operators.trends import capacity_trend_from
 from capspark.plans.ingestion import import_uploads, submit_requests
 from capspark.plans.maintenance import reconcile_store
-from capspark.schemas import (DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, LEDGER, MANUAL_REQUESTS, MARKS,
-                              UPLOAD_FILES, Scope)
+from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, LEDGER, MARKS, Scope
 from capspark.sources.store import LedgerStore
 
 RECONCILE_INTERVAL = "300 seconds"
 REFRESH_INTERVAL = "300 seconds"
 
 
-def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (optionally only names matching ``glob``)."""
@@ -60,7 +56,7 @@ def stream_manual_events(requests: DataFrame, store: LedgerStore, inventory: Cal
 
 
 def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint: str,
-                     trigger: dict | None = None, now: Callable[[], dt.datetime] = _utc_now,
+                     trigger: dict | None = None, now: Callable[[], dt.datetime] = utc_now,
                      thresholds: dict | None = None) -> StreamingQuery:
     """Retry all pending events as inventory arrives.
 
@@ -77,10 +73,13 @@ def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint:
 
 def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame, name: str,
                      as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE) -> str:
-    """Write KPI rows (marks applied) with bands and alerts, and the trend, as batch ``name``."""
-    current = store.current_ledger()
+    """Write KPI rows (marks applied) with bands and alerts, and the trend, as batch ``name``.
+
+    Both read only open events, so marked events are dropped with an anti join
+    rather than materializing the whole current ledger."""
+    current = without_marked(store.ledger(), store.marks())
     kpis = with_bands_and_alerts(capacity_kpis(inventory, current, config, scope))
-    store.append("kpi_snapshots", name, kpis.withColumn("refreshed_at", F.lit(_utc_now()).cast("timestamp_ntz")))
+    store.append("kpi_snapshots", name, kpis.withColumn("refreshed_at", ntz(utc_now())))
     store.append("trend_snapshots", name, capacity_trend_from(inventory, current, config, as_of, scope))
     return store.batch_path("kpi_snapshots", name)
 
@@ -109,4 +108,4 @@ def change_signals(spark: SparkSession, folder: str, ledger_glob: str, marks_glo
 
 
 __all__ = ["file_stream", "stream_event_ingest", "stream_manual_events", "stream_reconcile", "stream_kpi_refresh",
-           "change_signals", "refresh_snapshot", "UPLOAD_FILES", "MANUAL_REQUESTS", "os"]
+           "change_signals", "refresh_snapshot"]

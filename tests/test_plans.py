@@ -51,3 +51,16 @@ def test_no_python_in_plans(spark, sf001, capsys, job):
     plan = _plan(job(spark, sf001), capsys)
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf001):
+    from capspark.plans import trends as T2
+    before = sorted(T2.run_capacity_trend(spark, sf001).collect())
+    recent = sorted(L.run_recent_events(spark, sf001).collect())
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(T2.run_capacity_trend(spark, sf001).collect()) == before
+        assert sorted(L.run_recent_events(spark, sf001).collect()) == recent
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
