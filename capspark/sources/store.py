@@ -12,6 +12,7 @@ ledger is the rows with the marks applied on read.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Atomically create an empty file; False when it already exists."""
+def create_marker(spark: SparkSession, path: str, stale_after_seconds: int | None = None) -> bool:
+    """Atomically create an empty file; False when it already exists.
+
+    With ``stale_after_seconds``, a marker older than that (left by a run that
+    died) is replaced, so one lost driver cannot block later runs for ever.
+    """
     fs, p = _fs_path(spark, path)
+    if fs.createNewFile(p):
+        return True
+    if stale_after_seconds is None or not fs.exists(p):
+        return False
+    age_ms = time.time() * 1000 - fs.getFileStatus(p).getModificationTime()
+    if age_ms < stale_after_seconds * 1000:
+        return False
+    fs.delete(p, False)
     return bool(fs.createNewFile(p))
 
 

@@ -71,6 +71,40 @@ def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint:
     return _start(inventory_rows, handle, checkpoint, trigger or {"processingTime": RECONCILE_INTERVAL}, "reconcile")
 
 
+def every(spark: SparkSession, interval: str, action: Callable[[int], None], checkpoint: str,
+          name: str) -> StreamingQuery:
+    """Run ``action(batch_id)`` once per ``interval`` even when no file arrives.
+
+    File streams run no batch while idle, so periodic work (retrying pending
+    events, moving the KPI snapshot on a quiet day) is driven by Spark's rate
+    source, which yields rows on every trigger.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        action(batch_id)
+    return _start(ticks, handle, checkpoint, {"processingTime": interval}, name)
+
+
+def reconcile_every(spark: SparkSession, store: LedgerStore, checkpoint: str, interval: str = RECONCILE_INTERVAL,
+                    now: Callable[[], dt.datetime] = utc_now, thresholds: dict | None = None) -> StreamingQuery:
+    """Retry all pending events against all inventory seen so far every ``interval``."""
+    def action(batch_id: int) -> None:
+        seen = store.read("inventory_seen", INVENTORY)
+        if seen is not None:
+            reconcile_store(store, seen, now(), thresholds, batch=f"tick-reconcile-{batch_id}")
+    return every(spark, interval, action, checkpoint, "reconcile_timer")
+
+
+def refresh_every(spark: SparkSession, store: LedgerStore, inventory: Callable[[], DataFrame],
+                  config: Callable[[], DataFrame], checkpoint: str, interval: str = REFRESH_INTERVAL,
+                  as_of: Callable[[], dt.date] = lambda: utc_now().date()) -> StreamingQuery:
+    """Recompute the KPI and trend snapshot every ``interval``, moving the trend window with the date."""
+    def action(batch_id: int) -> None:
+        refresh_snapshot(store, inventory(), config(), f"tick-refresh-{batch_id}", as_of())
+    return every(spark, interval, action, checkpoint, "kpi_refresh_timer")
+
+
 def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame, name: str,
                      as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE) -> str:
     """Write KPI rows (marks applied) with bands and alerts, and the trend, as batch ``name``.
@@ -108,4 +142,4 @@ def change_signals(spark: SparkSession, folder: str, ledger_glob: str, marks_glo
 
 
 __all__ = ["file_stream", "stream_event_ingest", "stream_manual_events", "stream_reconcile", "stream_kpi_refresh",
-           "change_signals", "refresh_snapshot"]
+           "change_signals", "refresh_snapshot", "every", "reconcile_every", "refresh_every"]

@@ -97,3 +97,23 @@ def test_stream_reconcile_marks_a_server_that_arrives_later(spark, tmp_path):
     assert store.marks().count() == 1
     state = {r.id: r.reconciled for r in store.current_ledger().collect()}
     assert state == {1: True, 2: False}
+
+
+def test_timer_retries_without_new_files(spark, tmp_path):
+    ledger_path = str(tmp_path / "ledger.parquet")
+    spark.createDataFrame([(1, "srv-a", 4, 8192, 100, "CSV", dt.datetime(2026, 1, 1), True, False, None, None)],
+                          "id bigint, assetuniquename string, cpu_delta int, ram_delta_gb int, storage_delta_gb int, "
+                          "source string, event_time timestamp_ntz, pending_inventory boolean, reconciled boolean, "
+                          "reconciled_at timestamp_ntz, reconciled_by string") \
+        .select([F.col(f.name).cast(f.dataType) for f in LEDGER.fields]).write.parquet(ledger_path)
+    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=ledger_path)
+    store.append("inventory_seen", "seed", spark.createDataFrame(
+        [("srv-a", None, "4", "8192", "100", "Running", "NJ Datacenter", "Server/VM")], INVENTORY))
+    query = jobs.reconcile_every(spark, store, str(tmp_path / "ckpt"), interval="1 second")
+    try:
+        deadline = dt.datetime.now() + dt.timedelta(seconds=60)
+        while store.marks().count() == 0 and dt.datetime.now() < deadline:
+            query.awaitTermination(2)
+    finally:
+        query.stop()
+    assert [r.id for r in store.marks().collect()] == [1]
