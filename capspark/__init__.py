@@ -6,5 +6,3 @@ files and form requests into the ledger, reconciles announced changes against
 inventory, and maintains the ledger (backup, migration, compaction).  Every job
 is a DataFrame plan built from Spark's own operators.
 """
-
-__all__ = ["schemas"]

@@ -175,3 +175,44 @@ def approx_daily_active_servers(ev: DataFrame, as_of: dt.date = DEFAULT_AS_OF, d
     days_df = calendar(ev.sparkSession, start, as_of).select("d").distinct()
     return days_df.join(per_day, "d", "left").select(
         "d", F.coalesce(F.col("active_servers"), F.lit(0)).cast("bigint").alias("active_servers"))
+
+
+def open_deltas_by_source(ev: DataFrame) -> DataFrame:
+    """Open usage per exact ledger source (NULL as one group): which intake path
+    (forms, uploads, legacy imports) drives consumption."""
+    return open_events(ev).groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_events"),
+        F.count(F.when(F.col("pending_inventory"), 1)).cast("bigint").alias("pending_events"),
+        *_delta_sums(),
+    )
+
+
+AGE_BUCKETS = ((7, "0-7d"), (30, "8-30d"), (90, "31-90d"))
+
+
+def pending_age_report(ev: DataFrame, inv: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Pending, unreconciled events by age on ``as_of`` and by whether inventory
+    knows the server: stale announcements that never showed up stand out."""
+    age = F.datediff(F.lit(as_of), F.to_date("event_time"))
+    bucket = F.when(F.col("event_time").isNull(), F.lit("unknown"))
+    for days, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= days, F.lit(label))
+    bucket = bucket.otherwise(F.lit(">90d"))
+    flagged = pending_events(ev).join(inventory_names(inv), "assetuniquename", "left")
+    return flagged.groupBy(bucket.alias("age_bucket"),
+                           F.coalesce(F.col("in_inventory"), F.lit(False)).alias("in_inventory")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.count_distinct("assetuniquename").cast("bigint").alias("servers"),
+        *_delta_sums(),
+    )
+
+
+def reconcile_history_daily(current: DataFrame) -> DataFrame:
+    """Per day of ``reconciled_at``: events reconciled and the usage they took out
+    of the totals, from the ledger with marks applied."""
+    done = current.filter(F.col("reconciled") & F.col("reconciled_at").isNotNull())
+    return done.groupBy(F.to_date("reconciled_at").alias("d")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.count(F.when(F.col("reconciled_by") == "AUTO", 1)).cast("bigint").alias("auto_events"),
+        *_delta_sums(),
+    )

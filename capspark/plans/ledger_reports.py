@@ -93,6 +93,20 @@ def run_approx_daily_active_servers(spark: SparkSession, root: str, as_of: dt.da
     return audits.approx_daily_active_servers(open_tables(spark, root).ledger, as_of, days)
 
 
+
+def run_open_deltas_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return audits.open_deltas_by_source(open_tables(spark, root).ledger)
+
+
+def run_pending_age_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
+    return audits.pending_age_report(t.ledger, t.inventory, as_of)
+
+
+def run_reconcile_history_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return audits.reconcile_history_daily(ledger.ledger_current_state(t.ledger, t.marks))
+
 # Reference SQL (DuckDB, default parameters) stating what the jobs above return.
 
 EVENTS_IN_RANGE_SQL = """
@@ -219,3 +233,35 @@ SELECT CAST(row_number() OVER (ORDER BY cpu_sum DESC, assetuniquename ASC NULLS
        assetuniquename, open_events, cpu_sum, ram_sum_raw, storage_sum
 FROM ({SERVER_OPEN_TOTALS_SQL}) ORDER BY cpu_sum DESC, assetuniquename ASC NULLS LAST LIMIT 20
 """
+
+OPEN_DELTAS_BY_SOURCE_SQL = """
+SELECT source, COUNT(*) AS open_events, COUNT(*) FILTER (WHERE pending_inventory) AS pending_events,
+       CAST(COALESCE(SUM(cpu_delta), 0) AS DECIMAL(30,4)) AS cpu_sum,
+       CAST(COALESCE(SUM(ram_delta_gb), 0) AS DECIMAL(30,4)) AS ram_sum_raw,
+       CAST(COALESCE(SUM(storage_delta_gb), 0) AS DECIMAL(30,4)) AS storage_sum
+FROM capacity_events WHERE NOT reconciled GROUP BY source
+"""
+
+PENDING_AGE_REPORT_SQL = """
+WITH p AS (
+  SELECT e.*, DATE '2026-12-31' - CAST(e.event_time AS DATE) AS age,
+         EXISTS (SELECT 1 FROM inventory i WHERE i.assetuniquename = e.assetuniquename) AS in_inventory
+  FROM capacity_events e WHERE pending_inventory AND NOT reconciled
+)
+SELECT CASE WHEN event_time IS NULL THEN 'unknown' WHEN age <= 7 THEN '0-7d' WHEN age <= 30 THEN '8-30d'
+            WHEN age <= 90 THEN '31-90d' ELSE '>90d' END AS age_bucket,
+       in_inventory, COUNT(*) AS events, COUNT(DISTINCT assetuniquename) AS servers,
+       CAST(COALESCE(SUM(cpu_delta), 0) AS DECIMAL(30,4)) AS cpu_sum,
+       CAST(COALESCE(SUM(ram_delta_gb), 0) AS DECIMAL(30,4)) AS ram_sum_raw,
+       CAST(COALESCE(SUM(storage_delta_gb), 0) AS DECIMAL(30,4)) AS storage_sum
+FROM p GROUP BY ALL
+"""
+
+RECONCILE_HISTORY_DAILY_SQL = f"""
+SELECT CAST(reconciled_at AS DATE) AS d, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE reconciled_by = 'AUTO') AS auto_events,
+       CAST(COALESCE(SUM(cpu_delta), 0) AS DECIMAL(30,4)) AS cpu_sum,
+       CAST(COALESCE(SUM(ram_delta_gb), 0) AS DECIMAL(30,4)) AS ram_sum_raw,
+       CAST(COALESCE(SUM(storage_delta_gb), 0) AS DECIMAL(30,4)) AS storage_sum
+FROM ({LEDGER_CURRENT_STATE_SQL}) WHERE reconciled AND reconciled_at IS NOT NULL GROUP BY 1
+"""

@@ -24,6 +24,9 @@ CASES = [
     ("server_open_totals", L.run_server_open_totals, L.SERVER_OPEN_TOTALS_SQL),
     ("pending_orphans", L.run_pending_orphans, L.PENDING_ORPHANS_SQL),
     ("top_growth_servers", L.run_top_growth_servers, L.TOP_GROWTH_SERVERS_SQL),
+    ("open_deltas_by_source", L.run_open_deltas_by_source, L.OPEN_DELTAS_BY_SOURCE_SQL),
+    ("pending_age_report", L.run_pending_age_report, L.PENDING_AGE_REPORT_SQL),
+    ("reconcile_history_daily", L.run_reconcile_history_daily, L.RECONCILE_HISTORY_DAILY_SQL),
 ]
 
 
