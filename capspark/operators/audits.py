@@ -49,6 +49,21 @@ def ledger_integrity_checks(ev: DataFrame) -> DataFrame:
     ])))
 
 
+class LedgerIntegrityError(ValueError):
+    """The ledger breaks a rule that every job relies on."""
+
+
+def validated_ledger(ev: DataFrame) -> DataFrame:
+    """Return ``ev`` after checking its key and flags; raise when id is NULL or
+    repeated, or a flag is NULL.  The check is one aggregation job whose
+    seven-row result is all that reaches the driver."""
+    counts = {r.rule: r.violations for r in ledger_integrity_checks(ev).collect()}
+    broken = {rule: counts[rule] for rule in BLOCKING_RULES if counts[rule]}
+    if broken:
+        raise LedgerIntegrityError(f"ledger rejected: {broken}")
+    return ev
+
+
 def reconcile_marks_audit(marks: DataFrame, ev: DataFrame) -> DataFrame:
     """Per marked id: how often it is marked, the first mark and the first issue found."""
     per_id = marks.groupBy("id").agg(

@@ -57,6 +57,11 @@ def run_ledger_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
     return audits.ledger_integrity_checks(open_tables(spark, root).ledger)
 
 
+def read_validated_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of ``root``, refused when its key or flags are broken."""
+    return audits.validated_ledger(open_tables(spark, root).ledger)
+
+
 def run_reconcile_marks_audit(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return audits.reconcile_marks_audit(t.marks, t.ledger)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from capspark.functions.clock import ntz, utc_now
 from capspark.operators.kpis import capacity_kpis, with_bands_and_alerts
-from capspark.operators.ledger import without_marked
+from capspark.operators.inventory import inventory_listing
+from capspark.operators.ledger import recent_events, without_marked
 from capspark.operators.trends import capacity_trend_from
 from capspark.plans.ingestion import import_uploads, submit_requests
 from capspark.plans.maintenance import reconcile_store
@@ -107,14 +108,21 @@ def refresh_every(spark: SparkSession, store: LedgerStore, inventory: Callable[[
 
 def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame, name: str,
                      as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE) -> str:
-    """Write KPI rows (marks applied) with bands and alerts, and the trend, as batch ``name``.
+    """Write one dashboard refresh as batch ``name``: KPI rows (marks applied)
+    with bands and alerts, the trend, the recent events and the inventory listing.
 
-    Both read only open events, so marked events are dropped with an anti join
-    rather than materializing the whole current ledger."""
-    current = without_marked(store.ledger(), store.marks())
-    kpis = with_bands_and_alerts(capacity_kpis(inventory, current, config, scope))
+    The ledger and marks are listed once and shared by all four outputs, so they
+    describe the same table contents.  KPIs and trend read only open events, so
+    marked events are dropped with an anti join rather than materializing the
+    whole current ledger.
+    """
+    ledger = store.ledger()
+    open_view = without_marked(ledger, store.marks())
+    kpis = with_bands_and_alerts(capacity_kpis(inventory, open_view, config, scope))
     store.append("kpi_snapshots", name, kpis.withColumn("refreshed_at", ntz(utc_now())))
-    store.append("trend_snapshots", name, capacity_trend_from(inventory, current, config, as_of, scope))
+    store.append("trend_snapshots", name, capacity_trend_from(inventory, open_view, config, as_of, scope))
+    store.append("recent_snapshots", name, recent_events(ledger, as_of))
+    store.append("listing_snapshots", name, inventory_listing(inventory, scope))
     return store.batch_path("kpi_snapshots", name)
 
 

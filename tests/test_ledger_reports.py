@@ -35,3 +35,17 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_broken_ledger_is_refused(spark, sf001):
+    from capspark.operators.audits import LedgerIntegrityError, validated_ledger
+    from capspark.schemas import LEDGER
+    assert validated_ledger(L.read_validated_ledger(spark, sf001)) is not None
+    # Made-up ledger rows for the test: a repeated id, a NULL id and a NULL flag.
+    rows = [(1, "a", None, None, None, "CSV", None, False, False, None, None),
+            (1, "b", None, None, None, "CSV", None, False, False, None, None),
+            (None, "c", None, None, None, "CSV", None, False, None, None, None)]
+    bad = spark.createDataFrame(rows, LEDGER)
+    with pytest.raises(LedgerIntegrityError) as err:
+        validated_ledger(bad)
+    assert "id_unique" in str(err.value) and "id_not_null" in str(err.value) and "flags_not_null" in str(err.value)
