@@ -14,7 +14,7 @@ from capspark.functions.parsing import is_plain_decimal, lenient_number, parse_u
 from capspark.operators.inventory import inventory_names
 from capspark.operators.ordering import with_consecutive_ids
 from capspark.schemas import DELTA
-from capspark.sources.uploads import REQUIRED_FIELDS, parse_uploads, read_event_uploads
+from capspark.sources.uploads import parse_uploads, read_event_uploads
 
 
 # -- uploads -----------------------------------------------------------------
@@ -86,9 +86,10 @@ def validate_manual_events(requests: DataFrame) -> DataFrame:
 
 
 def to_ledger_units(requests: DataFrame) -> DataFrame:
-    """Form values in ledger units: RAM GB to MB, NULL as 0, four decimals."""
+    """Form values in ledger units: RAM GB to MB, NULL as 0, four decimals
+    (a value too large for the ledger's decimal becomes NULL rather than failing the batch)."""
     def delta(c: Column) -> Column:
-        return F.coalesce(c, F.lit(0.0)).cast(DELTA)
+        return F.coalesce(c, F.lit(0.0)).try_cast(DELTA)
     return requests.select(
         "request_id",
         F.col("server").alias("assetuniquename"),
@@ -140,9 +141,9 @@ def import_csv_rows(files: DataFrame, inv: DataFrame, first_id: int) -> DataFram
     units = clean.select(
         "upload_id", "line_no", "event_time",
         F.col("server").alias("assetuniquename"),
-        F.col("cpu").cast(DELTA).alias("cpu_delta"),
-        (F.col("ram_gb") * 1024.0).cast(DELTA).alias("ram_delta_gb"),
-        F.col("storage_gb").cast(DELTA).alias("storage_delta_gb"),
+        F.col("cpu").try_cast(DELTA).alias("cpu_delta"),
+        (F.col("ram_gb") * 1024.0).try_cast(DELTA).alias("ram_delta_gb"),
+        F.col("storage_gb").try_cast(DELTA).alias("storage_delta_gb"),
     )
     flagged = flag_pending_inventory(units, inv, "assetuniquename")
     with_ids = with_new_ids(flagged, first_id, order=[F.col("upload_id"), F.col("line_no")])
@@ -150,6 +151,6 @@ def import_csv_rows(files: DataFrame, inv: DataFrame, first_id: int) -> DataFram
 
 
 __all__ = [
-    "REQUIRED_FIELDS", "clean_csv_events", "upload_validation", "upload_row_issues", "validate_manual_events",
+    "clean_csv_events", "upload_validation", "upload_row_issues", "validate_manual_events",
     "to_ledger_units", "flag_pending_inventory", "submit_manual_events", "import_csv_rows", "with_new_ids",
 ]

@@ -15,7 +15,9 @@ REQUIRED_FIELDS = ("date", "server", "cpu", "ram", "storage")
 
 # One CSV field preceded by its comma: a double-quoted field (doubled quotes
 # inside) or a run of non-comma characters.  Lines are prefixed with a comma.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The quoted form is written as runs of non-quotes with possessive quantifiers,
+# so a note thousands of characters long needs no backtracking stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _LINE_BREAK = r"\r?\n"
 
 

@@ -127,3 +127,11 @@ def test_import_is_all_or_nothing_per_run_and_not_repeated(spark, tmp_path):
     assert first == 5 and store.ledger().count() == 5
     ids = [r.id for r in store.ledger().collect()]
     assert len(set(ids)) == len(ids) and min(i for i in ids if i != 7) == 8
+
+
+def test_long_quoted_notes_parse(spark):
+    # Made-up upload with a very long quoted note holding commas and doubled quotes.
+    note = '"' + ('see log, ""ticket"" ' * 2000) + '"'
+    body = f"date,server,cpu,ram,storage,note\n2024-01-05,web-01,4,8,100,{note}\n2024-01-06,web-02,1,1,1,short\n"
+    rows = read_event_uploads(_files(spark, [body])).collect()
+    assert [(r.line_no, r.server, r.cpu) for r in rows] == [(1, "web-01", "4"), (2, "web-02", "1")]
