@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 REQUIRED_FIELDS = ("date", "server", "cpu", "ram", "storage")
 
+# The binary file source's columns, declared so it can be read as a stream.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 # One CSV field preceded by its comma: a double-quoted field (doubled quotes
 # inside) or a run of non-comma characters.  Lines are prefixed with a comma.
 # The quoted form is written as runs of non-quotes with possessive quantifiers,
@@ -81,3 +84,33 @@ def read_event_uploads(files: DataFrame) -> DataFrame:
         (F.col("_i") + 1).cast("int").alias("line_no"),
         *[_field(F.col("_rec"), n).alias(n) for n in REQUIRED_FIELDS],
     )
+
+
+def upload_files_from_folder(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """CSV files lying in ``folder`` as upload rows (upload_id, file_name, uploaded_at, body).
+
+    Each file is read whole by Spark's binary file source, so one file is one
+    row exactly as in the ``upload_files`` table; the id is a stable hash of the
+    file's path.
+    """
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    return as_upload_rows(raw)
+
+
+def as_upload_rows(raw: DataFrame) -> DataFrame:
+    """Binary-file rows (path, modificationTime, content) as upload rows; a
+    leading byte-order mark is kept so the header rule can reject it."""
+    return raw.select(
+        F.xxhash64("path").alias("upload_id"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+    )
+
+
+def upload_stream_from_folder(spark, folder: str, glob: str = "*.csv", max_files: int | None = None) -> DataFrame:
+    """A stream of upload rows, one per CSV file landing in ``folder``."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return as_upload_rows(reader.load(folder))

@@ -117,3 +117,20 @@ def test_timer_retries_without_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert [r.id for r in store.marks().collect()] == [1]
+
+
+def test_stream_ingest_from_landed_csv_files(spark, sf001, tmp_path):
+    from capspark.sources.uploads import upload_files_from_folder, upload_stream_from_folder
+    files = read_table(spark, sf001, "upload_files").collect()
+    inv = read_table(spark, sf001, "inventory")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for f in files:
+        (landing / f"u{f.upload_id}.csv").write_bytes(f.body.encode("utf-8"))
+    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
+    stream = upload_stream_from_folder(spark, str(landing), max_files=7)
+    _run(jobs.stream_event_ingest(stream, store, lambda: inv, str(tmp_path / "ckpt"), ONCE))
+    appended = store.read("capacity_events", LEDGER).select(*CONTENT)
+    batch = ingest.import_csv_rows(upload_files_from_folder(spark, str(landing)), inv, 1).select(*CONTENT)
+    assert appended.count() == batch.count() > 0
+    assert appended.exceptAll(batch).count() == 0

@@ -135,3 +135,19 @@ def test_long_quoted_notes_parse(spark):
     body = f"date,server,cpu,ram,storage,note\n2024-01-05,web-01,4,8,100,{note}\n2024-01-06,web-02,1,1,1,short\n"
     rows = read_event_uploads(_files(spark, [body])).collect()
     assert [(r.line_no, r.server, r.cpu) for r in rows] == [(1, "web-01", "4"), (2, "web-02", "1")]
+
+
+def test_csv_files_in_a_folder_parse_like_the_table(spark, sf001, tmp_path):
+    from capspark.sources.uploads import upload_files_from_folder
+    files = spark.read.parquet(os.path.join(sf001, "upload_files.parquet")).orderBy("upload_id").limit(12).collect()
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for f in files:
+        (folder / f"u{f.upload_id}.csv").write_bytes(f.body.encode("utf-8"))
+    from_folder = upload_files_from_folder(spark, str(folder))
+    by_name = {r.file_name: r.upload_id for r in from_folder.select("file_name", "upload_id").collect()}
+    got = sorted((int(name[1:-4]), *r[1:]) for r in read_event_uploads(from_folder).collect()
+                 for name, uid in by_name.items() if uid == r.upload_id)
+    table = spark.createDataFrame([(f.upload_id, f.file_name, f.uploaded_at, f.body) for f in files], UPLOAD_FILES)
+    want = sorted(tuple(r) for r in read_event_uploads(table).collect())
+    assert got == want
