@@ -28,7 +28,9 @@ def plain(v: Column, pattern: str) -> Column:
 
 
 def resource_amount(resource: Column, v: Column) -> Column:
-    """KPI card text: cores as an integer, RAM in GB, storage (stored in GB) in TB."""
+    """KPI card text: cores as an integer, RAM in GB, storage (stored in GB) in TB;
+    a missing value prints as zero."""
+    v = F.coalesce(v, F.lit(0.0))
     return (
         F.when(resource == "CPU", F.concat(grouped(v, 0), F.lit(" cores")))
         .when(resource == "RAM", F.concat(grouped(v, 2), F.lit(" GB")))
