@@ -43,7 +43,7 @@ def lenient_size(c) -> Column:
     return F.coalesce(F.when(is_plain_decimal(text), text.try_cast(DELTA)), F.lit(0).cast(DELTA))
 
 
-def size_problem(c, in_scope_hint: Column | None = None) -> Column:
+def size_problem(c) -> Column:
     """Classify one size text: 'null', 'blank', 'malformed', 'padded' or NULL (clean)."""
     raw = _col(c)
     spaced = F.trim(raw)

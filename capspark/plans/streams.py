@@ -10,15 +10,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capspark.plans.capacity import open_tables
-from capspark.schemas import INVENTORY, LEDGER_COLUMNS, MANUAL_REQUESTS, UPLOAD_FILES
+from capspark.schemas import LEDGER, LEDGER_COLUMNS, MARKS
 from capspark.session import new_run_dir
 from capspark.sources.store import LedgerStore
-from capspark.sources.tables import table_path
+from capspark.sources.tables import stream_table, table_path
 from capspark.streaming import jobs
 
 ONCE = {"availableNow": True}
+# Store batches carry bookkeeping columns beside the ledger's own.
+MANUAL_BATCH = T.StructType([T.StructField("request_id", T.LongType()), *LEDGER.fields])
+MARK_BATCH = T.StructType([*MARKS.fields, T.StructField("assetuniquename", T.StringType())])
 
 
 def _store(spark: SparkSession, root: str, job: str) -> tuple[LedgerStore, str]:
@@ -34,51 +39,41 @@ def _finish(query) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
+def _written(store: LedgerStore, kind: str, schema: T.StructType) -> DataFrame:
+    rows = store.read(kind, schema)
+    return rows if rows is not None else store.spark.createDataFrame([], schema)
+
+
 def run_stream_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-ingest")
-    uploads = jobs.file_stream(spark, root, UPLOAD_FILES, "upload_files.parquet")
+    uploads = stream_table(spark, root, "upload_files")
     _finish(jobs.stream_event_ingest(uploads, store, lambda: t.inventory, checkpoint, ONCE))
-    appended = store.read("capacity_events", _ledger_schema())
-    return appended.select(*LEDGER_COLUMNS) if appended is not None else store.ledger().limit(0)
+    return _written(store, "capacity_events", LEDGER).select(*LEDGER_COLUMNS)
 
 
 def run_stream_manual_events(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-manual")
-    requests = jobs.file_stream(spark, root, MANUAL_REQUESTS, "manual_requests.parquet")
+    requests = stream_table(spark, root, "manual_requests")
     _finish(jobs.stream_manual_events(requests, store, lambda: t.inventory, checkpoint, ONCE))
-    appended = store.read("capacity_events", _ledger_schema(with_request=True))
-    return appended.select("request_id", *LEDGER_COLUMNS)
+    return _written(store, "capacity_events", MANUAL_BATCH).select("request_id", *LEDGER_COLUMNS)
 
 
 def run_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-reconcile")
-    inventory = jobs.file_stream(spark, root, INVENTORY, "inventory.parquet")
-    _finish(jobs.stream_reconcile(inventory, store, checkpoint, ONCE))
-    from capspark.schemas import MARKS
-    from pyspark.sql import types as T
-    schema = T.StructType([*MARKS.fields, T.StructField("assetuniquename", T.StringType())])
-    marks = store.read("reconcile_marks", schema)
-    return marks.select("id", "assetuniquename", "reconciled_at", "reconciled_by")
+    _finish(jobs.stream_reconcile(stream_table(spark, root, "inventory"), store, checkpoint, ONCE))
+    return _written(store, "reconcile_marks", MARK_BATCH).select("id", "assetuniquename", "reconciled_at",
+                                                                 "reconciled_by")
 
 
 def run_stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-kpi")
-    changes = jobs.change_signals(spark, root, "capacity_events.parquet", "reconcile_marks.parquet",
-                                  "inventory.parquet")
+    changes = (stream_table(spark, root, "capacity_events").select(F.lit("ledger").alias("kind"))
+               .unionByName(stream_table(spark, root, "reconcile_marks").select(F.lit("marks").alias("kind")))
+               .unionByName(stream_table(spark, root, "inventory").select(F.lit("inventory").alias("kind"))))
     _finish(jobs.stream_kpi_refresh(changes, store, lambda: t.inventory, lambda: t.config, checkpoint, ONCE))
     snapshots = spark.read.option("recursiveFileLookup", "true").parquet(store.dataset("kpi_snapshots"))
-    latest = snapshots.agg({"refreshed_at": "max"}).withColumnRenamed("max(refreshed_at)", "refreshed_at")
+    latest = snapshots.agg(F.max("refreshed_at").alias("refreshed_at"))
     return snapshots.join(latest, "refreshed_at").drop("refreshed_at")
-
-
-def _ledger_schema(with_request: bool = False):
-    from pyspark.sql import types as T
-    from capspark.schemas import LEDGER
-    fields = list(LEDGER.fields)
-    if with_request:
-        fields = [T.StructField("request_id", T.LongType())] + fields
-    return T.StructType(fields)

@@ -32,6 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def create_marker(spark: SparkSession, path: str, stale_after_seconds: int | None = None) -> bool:
     """Atomically create an empty file; False when it already exists.
 

@@ -23,6 +23,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of ``root`` as a stream of the Parquet files arriving in it.
+
+    A table stored as a folder streams that folder; a table stored as a single
+    file streams ``root`` restricted to that file name.
+    """
+    from capspark.sources.store import is_directory
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+
+
 class Tables:
     """Lazy accessors for the tables under one folder."""
 

@@ -6,7 +6,6 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from capspark.functions.clock import ntz, utc_now
@@ -16,24 +15,13 @@ from capspark.operators.ledger import recent_events, without_marked
 from capspark.operators.trends import capacity_trend_from
 from capspark.plans.ingestion import import_uploads, submit_requests
 from capspark.plans.maintenance import reconcile_store
-from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, LEDGER, MARKS, Scope
+from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, Scope
 from capspark.sources.store import LedgerStore
 
 RECONCILE_INTERVAL = "300 seconds"
 REFRESH_INTERVAL = "300 seconds"
 
 
-def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder`` (optionally only names matching ``glob``)."""
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
     return (stream.writeStream.queryName(name).foreachBatch(handler)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -139,15 +127,5 @@ def stream_kpi_refresh(changes: DataFrame, store: LedgerStore, inventory: Callab
     return _start(changes, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL}, "kpi_refresh")
 
 
-def change_signals(spark: SparkSession, folder: str, ledger_glob: str, marks_glob: str,
-                   inventory_glob: str) -> DataFrame:
-    """One stream of change notices from ledger, mark and inventory arrivals."""
-    return (
-        file_stream(spark, folder, LEDGER, ledger_glob).select(F.lit("ledger").alias("kind"))
-        .unionByName(file_stream(spark, folder, MARKS, marks_glob).select(F.lit("marks").alias("kind")))
-        .unionByName(file_stream(spark, folder, INVENTORY, inventory_glob).select(F.lit("inventory").alias("kind")))
-    )
-
-
-__all__ = ["file_stream", "stream_event_ingest", "stream_manual_events", "stream_reconcile", "stream_kpi_refresh",
-           "change_signals", "refresh_snapshot", "every", "reconcile_every", "refresh_every"]
+__all__ = ["stream_event_ingest", "stream_manual_events", "stream_reconcile", "stream_kpi_refresh",
+           "refresh_snapshot", "every", "reconcile_every", "refresh_every"]
