@@ -61,6 +61,9 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     fs.delete(p, False)
 
 
+HIGH_WATER = T.StructType([T.StructField("batch", T.StringType()), T.StructField("max_id", T.LongType())])
+
+
 class LedgerStore:
     """Ledger rows and marks under ``root``, on top of optional read-only base tables."""
 
@@ -70,6 +73,7 @@ class LedgerStore:
         self.root = root
         self.base_ledger = base_ledger
         self.base_marks = base_marks
+        self._base_max_id: int | None = None
 
     def dataset(self, kind: str) -> str:
         return os.path.join(self.root, kind)
@@ -89,8 +93,28 @@ class LedgerStore:
         if self.committed(kind, name):
             return False
         rows.write.mode("overwrite").parquet(self.batch_path(kind, name))
+        if kind == "capacity_events":
+            self._record_high_water(name)
         return True
 
+    def batches(self, kind: str) -> list[str]:
+        """Names of the committed batches of ``kind`` (a directory listing, no data read)."""
+        fs, p = _fs_path(self.spark, self.dataset(kind))
+        if not fs.exists(p):
+            return []
+        names = []
+        for status in fs.listStatus(p):
+            leaf = status.getPath().getName()
+            if status.isDirectory() and leaf.startswith("batch=") and self.committed(kind, leaf[len("batch="):]):
+                names.append(leaf[len("batch="):])
+        return names
+
+    def _record_high_water(self, name: str) -> None:
+        """Remember the largest id of a ledger batch, read from that batch alone."""
+        batch = self.spark.read.schema(LEDGER).parquet(self.batch_path("capacity_events", name))
+        high = batch.agg(F.max("id").alias("max_id")).select(F.lit(name).alias("batch"), "max_id")
+        high.write.mode("overwrite").parquet(self.batch_path("id_high_water", name))
+
     def read(self, kind: str, schema: T.StructType) -> DataFrame | None:
         """All committed batches of ``kind`` with ``schema``; None when nothing was written."""
         if not path_exists(self.spark, self.dataset(kind)):
@@ -124,8 +148,31 @@ class LedgerStore:
         return apply_marks(self.ledger(), self.marks())
 
     def next_id(self) -> int:
-        """The first id above every committed ledger id (one scalar to the driver)."""
-        return int(self.ledger().agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0])
+        """The first id above every committed ledger id.
+
+        The read-only base is scanned once per store object; each appended batch
+        leaves a one-row high-water record, so later calls read those records and
+        scan only batches whose record is missing (a write that stopped between
+        the two).  One scalar reaches the driver.
+        """
+        if self._base_max_id is None:
+            base = 0
+            if self.base_ledger is not None:
+                base = self.spark.read.schema(LEDGER).parquet(self.base_ledger).agg(F.max("id")).first()[0] or 0
+            self._base_max_id = int(base)
+        high = self._base_max_id
+        recorded = self.read("id_high_water", HIGH_WATER)
+        seen = set()
+        if recorded is not None:
+            rows = recorded.groupBy("batch").agg(F.max("max_id").alias("max_id"))
+            best = rows.agg(F.max("max_id"), F.collect_set("batch")).first()
+            high = max(high, int(best[0] or 0))
+            seen = set(best[1] or [])
+        for name in self.batches("capacity_events"):
+            if name not in seen:
+                batch = self.spark.read.schema(LEDGER).parquet(self.batch_path("capacity_events", name))
+                high = max(high, int(batch.agg(F.max("id")).first()[0] or 0))
+        return high + 1
 
     def keys_in(self, kind: str, column: str, dtype: str = "bigint") -> DataFrame:
         """Distinct values of a bookkeeping column carried by the batches of ``kind``."""

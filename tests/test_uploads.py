@@ -151,3 +151,19 @@ def test_csv_files_in_a_folder_parse_like_the_table(spark, sf001, tmp_path):
     table = spark.createDataFrame([(f.upload_id, f.file_name, f.uploaded_at, f.body) for f in files], UPLOAD_FILES)
     want = sorted(tuple(r) for r in read_event_uploads(table).collect())
     assert got == want
+
+
+def test_next_id_uses_high_water_records(spark, tmp_path):
+    base = str(tmp_path / "base.parquet")
+    spark.createDataFrame([(40, "x", None, None, None, "CSV", None, False, False, None, None)], LEDGER) \
+        .write.parquet(base)
+    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=base)
+    assert store.next_id() == 41
+    rows = spark.createDataFrame([(i, "y", None, None, None, "CSV", None, False, False, None, None)
+                                  for i in (41, 42, 57)], LEDGER)
+    store.append("capacity_events", "one", rows)
+    assert store.batches("capacity_events") == ["one"]
+    assert store.next_id() == 58
+    # A batch committed without its record (a stop between the two writes) is scanned.
+    rows.withColumn("id", rows.id + 100).write.parquet(store.batch_path("capacity_events", "two"))
+    assert store.next_id() == 158
