@@ -17,6 +17,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_PLAIN = sql_literal(PLAIN_DECIMAL)
+_OUTER_WS = sql_literal(OUTER_WHITESPACE)
+
+
 def strip_whitespace(c) -> Column:
     """Remove surrounding whitespace of any kind."""
     return F.regexp_replace(_col(c), OUTER_WHITESPACE, "")
@@ -26,39 +35,39 @@ def is_plain_decimal(c) -> Column:
     return _col(c).rlike(PLAIN_DECIMAL)
 
 
-def strict_size(c, label: str) -> Column:
+# The per-row size and number rules below are written as SQL expressions over a
+# column name: one expression object instead of a dozen, which keeps building
+# the plans of the many jobs that use them cheap on the driver.
+
+def strict_size(name: str, label: str) -> Column:
     """Size text for capacity sums: trimmed of spaces, blank or NULL is NULL, a
     decimal number is its value, anything else fails the job."""
-    text = F.trim(_col(c))
-    return (
-        F.when(text.isNull() | (text == ""), F.lit(None).cast(DELTA))
-        .when(is_plain_decimal(text), text.cast(DELTA))
-        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {label} in scope: '"), text, F.lit("'"))).cast(DELTA))
-    )
+    t = f"trim(`{name}`)"
+    message = sql_literal(f"malformed {label} in scope: '")
+    return F.expr(
+        f"CASE WHEN {t} IS NULL OR {t} = '' THEN CAST(NULL AS DECIMAL(20,4)) "
+        f"WHEN {t} RLIKE {_PLAIN} THEN CAST({t} AS DECIMAL(20,4)) "
+        f"ELSE CAST(raise_error(concat({message}, {t}, {sql_literal(chr(39))})) AS DECIMAL(20,4)) END")
 
 
-def lenient_size(c) -> Column:
+def lenient_size(name: str) -> Column:
     """Size text for matching: a plain decimal number after trimming whitespace, else 0."""
-    text = strip_whitespace(c)
-    return F.coalesce(F.when(is_plain_decimal(text), text.try_cast(DELTA)), F.lit(0).cast(DELTA))
+    t = f"regexp_replace(`{name}`, {_OUTER_WS}, '')"
+    return F.expr(f"coalesce(CASE WHEN {t} RLIKE {_PLAIN} THEN try_cast({t} AS DECIMAL(20,4)) END, "
+                  f"CAST(0 AS DECIMAL(20,4)))")
 
 
-def size_problem(c) -> Column:
+def size_problem(name: str) -> Column:
     """Classify one size text: 'null', 'blank', 'malformed', 'padded' or NULL (clean)."""
-    raw = _col(c)
-    spaced = F.trim(raw)
-    return (
-        F.when(raw.isNull(), F.lit("null"))
-        .when(spaced == "", F.lit("blank"))
-        .when(~is_plain_decimal(spaced), F.lit("malformed"))
-        .when(spaced != raw, F.lit("padded"))
-    )
+    raw, t = f"`{name}`", f"trim(`{name}`)"
+    return F.expr(f"CASE WHEN {raw} IS NULL THEN 'null' WHEN {t} = '' THEN 'blank' "
+                  f"WHEN NOT {t} RLIKE {_PLAIN} THEN 'malformed' WHEN {t} != {raw} THEN 'padded' END")
 
 
-def lenient_number(c) -> Column:
+def lenient_number(name: str) -> Column:
     """An uploaded number: plain decimal text after trimming, as a double; else 0."""
-    text = strip_whitespace(c)
-    return F.coalesce(F.when(is_plain_decimal(text), text.try_cast("double")), F.lit(0.0))
+    t = f"regexp_replace(`{name}`, {_OUTER_WS}, '')"
+    return F.expr(f"coalesce(CASE WHEN {t} RLIKE {_PLAIN} THEN try_cast({t} AS DOUBLE) END, CAST(0 AS DOUBLE))")
 
 
 # Accepted upload dates: ISO dates or date-times, and month/day/year with an

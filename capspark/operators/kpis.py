@@ -68,18 +68,14 @@ def config_row(cfg: DataFrame) -> DataFrame:
     cols = []
     for r in RESOURCES:
         scale = 1024.0 if r == "STORAGE" else 1.0
-        cols.append((F.coalesce(F.max(F.when(F.col("resource") == r, F.col("total"))), F.lit(0.0)) * scale)
-                    .alias(f"{r}_total"))
-        cols.append(F.coalesce(F.max(F.when(F.col("resource") == r, F.col("reserved_fraction"))), F.lit(0.0))
-                    .alias(f"{r}_fraction"))
+        cols.append(F.expr(f"coalesce(max(CASE WHEN resource = '{r}' THEN total END), 0D) * {scale}D AS {r}_total"))
+        cols.append(F.expr(f"coalesce(max(CASE WHEN resource = '{r}' THEN reserved_fraction END), 0D) AS {r}_fraction"))
     return cfg.agg(*cols)
 
 
-def _per_resource(prefix_col: str):
-    expr = F.lit(None).cast("double")
-    for r in RESOURCES:
-        expr = F.when(F.col("resource") == r, F.col(f"{r}_{prefix_col}")).otherwise(expr)
-    return expr
+def _per_resource(suffix: str):
+    arms = " ".join(f"WHEN '{r}' THEN {r}_{suffix}" for r in RESOURCES)
+    return F.expr(f"CASE resource {arms} END")
 
 
 def config_totals(cfg: DataFrame) -> DataFrame:
