@@ -167,3 +167,46 @@ def test_next_id_uses_high_water_records(spark, tmp_path):
     # A batch committed without its record (a stop between the two writes) is scanned.
     rows.withColumn("id", rows.id + 100).write.parquet(store.batch_path("capacity_events", "two"))
     assert store.next_id() == 158
+
+
+def _random_body(rng) -> str:
+    """A made-up upload: shuffled and extra headers, quoted fields with commas and
+    doubled quotes, CRLF or LF, blank lines, short rows and sometimes a long row."""
+    names = ["date", "server", "cpu", "ram", "storage"]
+    extra = rng.sample(["note", "ticket", "Requested By"], rng.randint(0, 2))
+    header = [n.upper() if rng.random() < 0.3 else n for n in names + extra]
+    if rng.random() < 0.1:
+        header.remove(rng.choice(header))
+    rng.shuffle(header)
+
+    def field():
+        kind = rng.random()
+        if kind < 0.15:
+            return ""
+        if kind < 0.3:
+            return '"' + rng.choice(["a, b", 'say ""hi""', "x", ""]) + '"'
+        return rng.choice(["2026-01-05", "7/8/2026 6:36", "web-01", " 4 ", "abc", "1,5"]).replace(",", "")
+
+    lines = [",".join(header)]
+    for _ in range(rng.randint(0, 6)):
+        width = len(header) - (1 if rng.random() < 0.15 else 0) + (1 if rng.random() < 0.05 else 0)
+        lines.append(",".join(field() for _ in range(width)))
+        if rng.random() < 0.1:
+            lines.append("")
+    sep = "\r\n" if rng.random() < 0.4 else "\n"
+    return sep.join(lines) + (sep if rng.random() < 0.5 else "")
+
+
+def test_random_uploads_match_python_csv(spark):
+    import random
+    rng = random.Random(20260109)
+    bodies = [_random_body(rng) for _ in range(80)]
+    expected, reasons = [], {}
+    for i, body in enumerate(bodies, start=1):
+        reason, recs = python_records(i, body)
+        reasons[i] = reason
+        expected += recs
+    files = _files(spark, bodies)
+    got = [tuple(r) for r in read_event_uploads(files).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert {r.upload_id: r.reason for r in ingest.upload_validation(files).collect()} == reasons
