@@ -90,7 +90,7 @@ def run_inventory_size_quality(spark: SparkSession, root: str, scope: Scope = DE
     return inv_ops.inventory_size_quality(open_tables(spark, root).inventory, scope)
 
 
-# Reference SQL (DuckDB, tables as views under their names, default parameters)
+# Expected-result SQL (DuckDB, tables as views under their names, default parameters)
 # stating what each job above returns; the tests compare the jobs with it.
 
 _SCOPE = ("assetstatus IN ('Running', 'Running/Not in Production') AND assetlocation = 'NJ Datacenter' "

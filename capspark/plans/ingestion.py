@@ -97,7 +97,7 @@ def run_submit_manual_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select("request_id", *LEDGER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the jobs above that need no CSV parsing.
+# Expected-result SQL (DuckDB) for the jobs above that need no CSV parsing.
 
 VALIDATE_MANUAL_EVENTS_SQL = """
 SELECT request_id, server,

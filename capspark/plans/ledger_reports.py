@@ -112,7 +112,7 @@ def run_reconcile_history_daily(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return audits.reconcile_history_daily(ledger.ledger_current_state(t.ledger, t.marks))
 
-# Reference SQL (DuckDB, default parameters) stating what the jobs above return.
+# Expected-result SQL (DuckDB, default parameters) stating what the jobs above return.
 
 EVENTS_IN_RANGE_SQL = """
 SELECT * FROM capacity_events

@@ -56,7 +56,7 @@ def run_capacity_kpis_after_reconcile(spark: SparkSession, root: str, now: dt.da
     return capacity_kpis(t.inventory, without_marked(t.ledger, all_marks), t.config, scope, "infer")
 
 
-# Reference SQL (DuckDB, default thresholds, ram_unit 'infer') stating what the jobs above return.
+# Expected-result SQL (DuckDB, default thresholds, ram_unit 'infer') stating what the jobs above return.
 
 _PLAIN = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
 

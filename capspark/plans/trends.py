@@ -71,7 +71,7 @@ def run_trend_kpi_gap(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
                                              (F.col("kpi_used") - F.col("trend_used")).alias("gap"))
 
 
-# Reference SQL (DuckDB, as_of 2026-12-31, 30 days) stating what the jobs above return.
+# Expected-result SQL (DuckDB, as_of 2026-12-31, 30 days) stating what the jobs above return.
 
 _OPEN_DAYS = """
 SELECT CAST(event_time AS DATE) AS d,

@@ -75,7 +75,7 @@ def read_event_uploads(files: DataFrame) -> DataFrame:
     """One row per data record of an accepted file: upload_id, 1-based line_no
     and the five required fields as raw text (NULL where empty or missing)."""
     # Rejected files explode to nothing.  A filter on ``accepted`` would be pushed
-    # below the parsing projection and re-run the tokenizer once per reference.
+    # below the parsing projection and re-run the tokenizer once per use.
     kept = F.when(F.col("accepted"), F.col("records")).otherwise(F.array().cast("array<array<string>>"))
     exploded = parse_uploads(files).select("upload_id", *[f"_pos_{n}" for n in REQUIRED_FIELDS],
                                            F.posexplode(kept).alias("_i", "_rec"))

@@ -1,4 +1,4 @@
-"""Ledger listings, audits and review reports against their reference SQL."""
+"""Ledger listings, audits and review reports against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     root = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, root), sql, root)
 

@@ -20,7 +20,7 @@ REQUIRED = ("date", "server", "cpu", "ram", "storage")
 
 
 def python_records(upload_id: int, body: str):
-    """The contract read with Python's csv module, one line at a time."""
+    """The upload rules applied with Python's csv module, one line at a time."""
     lines = [ln for ln in re.split(r"\r?\n", body) if ln != ""]
     if not lines:
         return "empty_file", []
