@@ -81,6 +81,7 @@ def test_manual_requests(spark):
 
 
 def _event(i, when):
+    """A made-up ledger row for the test."""
     return (i, "s", Decimal(1), Decimal(1), Decimal(1), "CSV", when, False, False, None, None)
 
 
@@ -97,6 +98,7 @@ def test_recent_events_limit_and_day_bounds(spark):
 
 
 def test_inventory_listing_values(spark):
+    # Made-up inventory rows for the test, with blank and NULL texts.
     rows = [("b", None, "4", "128", "10", "Running", "NJ Datacenter", "Server/VM"),
             ("a", "", None, "  ", None, "Running", "NJ Datacenter", "Server/VM"),
             (None, "10.0.0.1", "2", "2048", "5", "Running", "NJ Datacenter", "Server/VM")]
@@ -107,6 +109,7 @@ def test_inventory_listing_values(spark):
 
 
 def test_malformed_size_in_scope_fails(spark):
+    # A made-up in-scope row with deliberately malformed size text.
     rows = [("a", None, "8 vCPU", "1024", "10", "Running", "NJ Datacenter", "Server/VM")]
     with pytest.raises(Exception, match="malformed servercores"):
         inventory.inventory_baseline(spark.createDataFrame(rows, INVENTORY)).collect()

@@ -70,6 +70,7 @@ def test_marks_apply_once(spark, sf001):
 
 
 def test_earliest_mark_wins(spark):
+    # Made-up ledger row and marks for the test.
     ev = spark.createDataFrame([(1, "a", None, None, None, "CSV", None, True, False, None, None)], LEDGER)
     marks = spark.createDataFrame([(1, dt.datetime(2026, 1, 2), "AUTO"), (1, dt.datetime(2026, 1, 1), "zed"),
                                    (1, dt.datetime(2026, 1, 1), "bob"), (9, dt.datetime(2026, 1, 1), "AUTO")], MARKS)

@@ -39,10 +39,12 @@ def test_matches_expected_sql(spark, data_dir, folder, name, job, sql):
 
 
 def _inv(rows):
+    """Made-up in-scope inventory rows for the test."""
     return [(n, "10.0.0.1", c, m, d, "Running", "NJ Datacenter", "Server/VM") for n, c, m, d in rows]
 
 
 def _ev(i, name, cpu, ram, disk):
+    """A made-up pending ledger row for the test."""
     t = dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)
     return (i, name, cpu, ram, disk, "MANUAL", t, True, False, None, None)
 

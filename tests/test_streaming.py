@@ -69,6 +69,7 @@ def test_stream_manual_events_equals_batch(spark, sf001, tmp_path):
 
 
 def test_stream_reconcile_marks_a_server_that_arrives_later(spark, tmp_path):
+    # Made-up ledger and inventory rows for the test.
     ledger_path = str(tmp_path / "ledger.parquet")
     spark.createDataFrame([(1, "late-01", 4, 8192, 100, "CSV", dt.datetime(2026, 1, 1), True, False, None, None),
                            (2, "never", 4, 8192, 100, "CSV", dt.datetime(2026, 1, 1), True, False, None, None)],
@@ -100,6 +101,7 @@ def test_stream_reconcile_marks_a_server_that_arrives_later(spark, tmp_path):
 
 
 def test_timer_retries_without_new_files(spark, tmp_path):
+    # Made-up ledger and inventory rows for the test.
     ledger_path = str(tmp_path / "ledger.parquet")
     spark.createDataFrame([(1, "srv-a", 4, 8192, 100, "CSV", dt.datetime(2026, 1, 1), True, False, None, None)],
                           "id bigint, assetuniquename string, cpu_delta int, ram_delta_gb int, storage_delta_gb int, "

@@ -54,6 +54,7 @@ def test_read_event_uploads_matches_python_csv(spark, data_dir, folder):
 
 
 def _files(spark, bodies):
+    """Upload rows built by the test around the given bodies."""
     rows = [(i + 1, f"f{i}.csv", dt.datetime(2026, 1, 1), b) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, UPLOAD_FILES)
 
@@ -154,6 +155,7 @@ def test_csv_files_in_a_folder_parse_like_the_table(spark, sf001, tmp_path):
 
 
 def test_next_id_uses_high_water_records(spark, tmp_path):
+    # Made-up ledger rows for the test.
     base = str(tmp_path / "base.parquet")
     spark.createDataFrame([(40, "x", None, None, None, "CSV", None, False, False, None, None)], LEDGER) \
         .write.parquet(base)
