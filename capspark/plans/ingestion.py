@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capspark.operators import ingest
 from capspark.plans.capacity import open_tables
@@ -45,6 +46,18 @@ def run_flag_pending_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flag_pending_inventory(t.manual_requests.select("request_id", "server"), t.inventory, "server")
 
 
+def _handled(store: LedgerStore, report_kind: str, key: str, batch: str) -> DataFrame:
+    """Keys already handled by earlier batches: in the ledger, or reported by
+    another batch (rejected inputs never reach the ledger).  The current batch's
+    own report is left out so a replay after a stop still sees its inputs."""
+    in_ledger = store.keys_in("capacity_events", key)
+    reported = store.read(report_kind, T.StructType([T.StructField(key, T.LongType()),
+                                                     T.StructField("batch", T.StringType())]))
+    if reported is None:
+        return in_ledger
+    return in_ledger.unionByName(reported.filter(F.col("batch") != batch).select(key)).distinct()
+
+
 def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
     """Import every not yet imported file into ``store`` as one batch.
 
@@ -53,26 +66,23 @@ def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame, b
     file lands whole or not at all.  Returns the batch name and whether it was written.
     """
     batch = batch or f"csv-{uuid.uuid4().hex}"
-    done = store.keys_in("capacity_events", "upload_id")
-    todo = files.join(done, "upload_id", "left_anti")
-    report = ingest.upload_validation(todo)
+    todo = files.join(_handled(store, "import_reports", "upload_id", batch), "upload_id", "left_anti")
+    # The report goes first: if a run stops between the two writes, its replay
+    # finds the report committed and still sees the same files as not imported.
+    store.append("import_reports", batch, ingest.upload_validation(todo).withColumn("batch", F.lit(batch)))
     rows = ingest.import_csv_rows(todo, inventory, store.next_id())
     wrote = store.append("capacity_events", batch, rows)
-    if wrote:
-        store.append("import_reports", batch, report.withColumn("batch", F.lit(batch)))
     return {"batch": batch, "written": wrote}
 
 
 def submit_requests(store: LedgerStore, requests: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
     """Append valid requests as MANUAL rows; rejected ones go to a rejects table with their reason."""
     batch = batch or f"manual-{uuid.uuid4().hex}"
-    done = store.keys_in("capacity_events", "request_id")
-    todo = requests.join(done, "request_id", "left_anti")
-    rows = ingest.submit_manual_events(todo, inventory, store.next_id())
+    todo = requests.join(_handled(store, "rejected_requests", "request_id", batch), "request_id", "left_anti")
     rejected = ingest.validate_manual_events(todo).filter(F.col("reject_reason").isNotNull())
+    store.append("rejected_requests", batch, rejected.withColumn("batch", F.lit(batch)))
+    rows = ingest.submit_manual_events(todo, inventory, store.next_id())
     wrote = store.append("capacity_events", batch, rows)
-    if wrote:
-        store.append("rejected_requests", batch, rejected)
     return {"batch": batch, "written": wrote}
 
 

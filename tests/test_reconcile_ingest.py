@@ -83,3 +83,21 @@ def test_wider_tolerance_never_loses_a_match(spark, sf001):
     counts = [r.matched_count for r in R.run_reconcile_threshold_sweep(spark, sf001).orderBy("pct_tolerance").collect()]
     assert counts == sorted(counts)
     assert counts[4] == R.run_reconcile_matches(spark, sf001).count()
+
+
+def test_resubmitting_requests_adds_nothing(spark, sf001, tmp_path):
+    from capspark.sources.store import LedgerStore
+    from capspark.sources.tables import read_table, table_path
+    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
+    requests = read_table(spark, sf001, "manual_requests")
+    inv = read_table(spark, sf001, "inventory")
+    I.submit_requests(store, requests, inv)
+    rows, rejected = store.ledger().count(), store.read("rejected_requests", _rejected_schema()).count()
+    I.submit_requests(store, requests, inv)
+    assert store.ledger().count() == rows
+    assert store.read("rejected_requests", _rejected_schema()).count() == rejected > 0
+
+
+def _rejected_schema():
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reject_reason", T.StringType())])

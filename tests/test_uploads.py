@@ -126,6 +126,8 @@ def test_import_is_all_or_nothing_per_run_and_not_repeated(spark, tmp_path):
     first = store.ledger().count()
     I.import_uploads(store, files, inv)
     assert first == 5 and store.ledger().count() == 5
+    reports = spark.read.option("recursiveFileLookup", "true").parquet(store.dataset("import_reports"))
+    assert sorted(r.reason or "" for r in reports.collect()) == ["", "missing_headers"]
     ids = [r.id for r in store.ledger().collect()]
     assert len(set(ids)) == len(ids) and min(i for i in ids if i != 7) == 8
 
