@@ -246,3 +246,34 @@ SELECT row_number() OVER (ORDER BY assetuniquename ASC NULLS LAST, assetipaddres
        COALESCE(totaldisk, 'N/A') AS storage_gb, COALESCE(assetstatus, 'N/A') AS status
 FROM inventory WHERE {_SCOPE}
 """
+
+INVENTORY_BASELINE_BY_LOCATION_SQL = f"""
+SELECT assetlocation, COUNT(*) AS assets,
+       CAST(SUM({_lenient('servercores')}) AS DOUBLE) AS cpu,
+       CAST(SUM({_lenient('servermemory')}) AS DOUBLE) / 1024.0 AS ram_gb,
+       CAST(SUM({_lenient('totaldisk')}) AS DOUBLE) AS storage_gb,
+       SUM((CASE WHEN regexp_replace(servercores, '^\\s+|\\s+$', '', 'g') <> ''
+                  AND NOT regexp_matches(regexp_replace(servercores, '^\\s+|\\s+$', '', 'g'), {_PLAIN}) THEN 1 ELSE 0 END)
+         + (CASE WHEN regexp_replace(servermemory, '^\\s+|\\s+$', '', 'g') <> ''
+                  AND NOT regexp_matches(regexp_replace(servermemory, '^\\s+|\\s+$', '', 'g'), {_PLAIN}) THEN 1 ELSE 0 END)
+         + (CASE WHEN regexp_replace(totaldisk, '^\\s+|\\s+$', '', 'g') <> ''
+                  AND NOT regexp_matches(regexp_replace(totaldisk, '^\\s+|\\s+$', '', 'g'), {_PLAIN}) THEN 1 ELSE 0 END))
+         AS unusable_sizes
+FROM inventory
+WHERE assetstatus IN ('Running', 'Running/Not in Production') AND assettype = 'Server/VM'
+GROUP BY assetlocation
+"""
+
+
+def _card(value: str) -> str:
+    return (f"CASE resource WHEN 'CPU' THEN format('{{:,.0f}}', {value}) || ' cores' "
+            f"WHEN 'RAM' THEN format('{{:,.2f}}', {value}) || ' GB' "
+            f"ELSE format('{{:,.2f}}', {value} / 1024.0) || ' TB' END")
+
+
+KPI_REPORT_SQL = f"""
+SELECT resource, {_card('used')} AS used_text, {_card('total')} AS total_text, {_card('reserved')} AS reserved_text,
+       {_card('usable')} AS usable_text, {_card('available')} AS available_text,
+       printf('%.1f', pct) || '%' AS pct_text
+FROM ({CAPACITY_KPIS_SQL})
+"""

@@ -183,3 +183,17 @@ SELECT s.resource, s.d, GREATEST(bl.baseline + s.run, 0) AS used, c.usable,
        CASE WHEN c.usable > 0 THEN GREATEST(bl.baseline + s.run, 0) / c.usable * 100 ELSE 0 END AS pct
 FROM s JOIN bl ON s.resource = bl.resource LEFT JOIN c ON s.resource = c.resource
 """
+
+
+def _trend_kpi_gap_sql() -> str:
+    from capspark.plans.capacity import CAPACITY_KPIS_SQL
+    return f"""
+WITH k AS ({CAPACITY_KPIS_SQL}), t AS ({CAPACITY_TREND_SQL})
+SELECT k.resource, k.used AS kpi_used,
+       t.used * CASE WHEN k.resource = 'STORAGE' THEN 1024.0 ELSE 1.0 END AS trend_used,
+       k.used - t.used * CASE WHEN k.resource = 'STORAGE' THEN 1024.0 ELSE 1.0 END AS gap
+FROM k JOIN t ON k.resource = t.resource AND t.d = DATE '2026-12-31'
+"""
+
+
+TREND_KPI_GAP_SQL = _trend_kpi_gap_sql()

@@ -26,6 +26,8 @@ CASES = [
     ("inventory_duplicate_names", C.run_inventory_duplicate_names, C.INVENTORY_DUPLICATE_NAMES_SQL),
     ("inventory_size_quality", C.run_inventory_size_quality, C.INVENTORY_SIZE_QUALITY_SQL),
     ("inventory_listing", C.run_inventory_listing, C.INVENTORY_LISTING_SQL),
+    ("inventory_baseline_by_location", C.run_inventory_baseline_by_location, C.INVENTORY_BASELINE_BY_LOCATION_SQL),
+    ("kpi_report", C.run_kpi_report, C.KPI_REPORT_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     ("capacity_trend", T.run_capacity_trend, T.CAPACITY_TREND_SQL),
     ("headroom_runway", T.run_headroom_runway, T.HEADROOM_RUNWAY_SQL),
     ("kpi_backfill_daily", T.run_kpi_backfill_daily, T.KPI_BACKFILL_DAILY_SQL),
+    ("trend_kpi_gap", T.run_trend_kpi_gap, T.TREND_KPI_GAP_SQL),
 ]
 
 
