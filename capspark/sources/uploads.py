@@ -44,7 +44,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     names compare case-insensitively but untrimmed, so a leading space or a
     byte-order mark rejects the file.
     """
-    lines = F.filter(F.split(F.col("body"), _LINE_BREAK), lambda ln: ln != "")
+    lines = F.filter(F.split(F.coalesce(F.col("body"), F.lit("")), _LINE_BREAK), lambda ln: ln != "")
     parsed = files.select("upload_id", "file_name", F.transform(lines, _tokens).alias("_rows"))
     header = F.transform(F.element_at(F.col("_rows"), 1), lambda h: F.lower(h))
     has_header = F.size("_rows") > 0
