@@ -104,3 +104,14 @@ def test_second_reconcile_run_adds_nothing(spark, sf001, tmp_path):
     second = PM.reconcile_store(store, inv)
     assert n_first > 0
     assert spark.read.parquet(store.batch_path("reconcile_marks", second)).count() == 0
+
+
+def test_identical_rows_spread_over_range_partitions(spark):
+    # Made-up rows: a third of them identical copies of one key.
+    df = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    numbered = with_consecutive_ids(df, "pos", order=[F.col("k")], partitions=6)
+    sizes = [r.n for r in numbered.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) < 1000
+    got = sorted((r.k, r.pos) for r in numbered.collect())
+    assert [p for _, p in got] == list(range(1, 3001))
