@@ -115,3 +115,29 @@ def test_identical_rows_spread_over_range_partitions(spark):
     assert max(sizes) < 1000
     got = sorted((r.k, r.pos) for r in numbered.collect())
     assert [p for _, p in got] == list(range(1, 3001))
+
+
+def test_dashboard_refresh_writes_four_outputs(spark, sf001, tmp_path):
+    from capspark.sources.tables import Tables
+    t = Tables(spark, sf001)
+    folder = PM.refresh_dashboard(t.inventory, t.ledger, t.config, str(tmp_path / "refresh"),
+                                  refreshed_at=dt.datetime(2027, 1, 1))
+    kpis = spark.read.parquet(os.path.join(folder, "kpis"))
+    assert sorted(r.resource for r in kpis.collect()) == ["CPU", "RAM", "STORAGE"]
+    assert spark.read.parquet(os.path.join(folder, "trend")).count() == 93
+    assert spark.read.parquet(os.path.join(folder, "recent_events")).count() == 200
+    assert spark.read.parquet(os.path.join(folder, "inventory_listing")).count() == \
+        t.inventory.filter("assetstatus IN ('Running', 'Running/Not in Production') AND "
+                           "assetlocation = 'NJ Datacenter' AND assettype = 'Server/VM'").count()
+
+
+def test_snapshot_history_accumulates(spark, sf001, tmp_path):
+    from capspark.sources.store import LedgerStore
+    from capspark.sources.tables import Tables, table_path
+    t = Tables(spark, sf001)
+    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"),
+                        base_marks=table_path(sf001, "reconcile_marks"))
+    PM.append_kpi_snapshot(store, t.inventory, t.config, dt.datetime(2027, 1, 1))
+    history = PM.append_kpi_snapshot(store, t.inventory, t.config, dt.datetime(2027, 1, 2))
+    assert history.count() == 6
+    assert history.select("refreshed_at").distinct().count() == 2

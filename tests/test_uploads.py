@@ -214,3 +214,57 @@ def test_random_uploads_match_python_csv(spark):
     got = [tuple(r) for r in read_event_uploads(files).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert {r.upload_id: r.reason for r in ingest.upload_validation(files).collect()} == reasons
+
+
+_ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?)?$")
+_US = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$")
+_PLAIN = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+
+
+def python_time(text):
+    """The upload date rule in plain Python."""
+    if text is None:
+        return None
+    t = text.strip(" ")
+    for pattern, order in ((_ISO, (0, 1, 2)), (_US, (2, 0, 1))):
+        m = pattern.match(t)
+        if m:
+            g = m.groups()
+            try:
+                frac = int((g[6] or "0").ljust(6, "0")[:6]) if pattern is _ISO else 0
+                return dt.datetime(int(g[order[0]]), int(g[order[1]]), int(g[order[2]]), int(g[3] or 0),
+                                   int(g[4] or 0), int(g[5] or 0), frac)
+            except ValueError:
+                return None
+    return None
+
+
+def python_number(text):
+    t = (text or "").strip()
+    return float(t) if _PLAIN.match(t) else 0.0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_and_issues_match_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    raw = I.run_read_event_uploads(spark, root).collect()
+    want_clean, want_issues = [], []
+    for r in raw:
+        when = python_time(r.date)
+        if when is not None:
+            want_clean.append((r.upload_id, r.line_no, when, r.server, python_number(r.cpu), python_number(r.ram),
+                               python_number(r.storage)))
+        else:
+            want_issues.append((r.upload_id, r.line_no, "date", "bad_date", r.date))
+        if r.server is None:
+            want_issues.append((r.upload_id, r.line_no, "server", "blank", None))
+        for name in ("cpu", "ram", "storage"):
+            v = getattr(r, name)
+            if v is None or v.strip() == "":
+                want_issues.append((r.upload_id, r.line_no, name, "blank", v))
+            elif not _PLAIN.match(v.strip()):
+                want_issues.append((r.upload_id, r.line_no, name, "bad_number", v))
+    got_clean = [tuple(r) for r in I.run_clean_csv_events(spark, root).collect()]
+    got_issues = [tuple(r) for r in I.run_upload_row_issues(spark, root).collect()]
+    assert sorted(got_clean, key=str) == sorted(want_clean, key=str)
+    assert sorted(got_issues, key=str) == sorted(want_issues, key=str)
