@@ -88,16 +88,17 @@ def reconcile_every(spark: SparkSession, store: LedgerStore, checkpoint: str, in
 def refresh_every(spark: SparkSession, store: LedgerStore, inventory: Callable[[], DataFrame],
                   config: Callable[[], DataFrame], checkpoint: str, interval: str = REFRESH_INTERVAL,
                   as_of: Callable[[], dt.date] = lambda: utc_now().date()) -> StreamingQuery:
-    """Recompute the KPI and trend snapshot every ``interval``, moving the trend window with the date."""
+    """Rerun the full dashboard refresh every ``interval``, moving the trend window with the date."""
     def action(batch_id: int) -> None:
-        refresh_snapshot(store, inventory(), config(), f"tick-refresh-{batch_id}", as_of())
+        refresh_snapshot(store, inventory(), config(), f"tick-refresh-{batch_id}", as_of(), listings=True)
     return every(spark, interval, action, checkpoint, "kpi_refresh_timer")
 
 
 def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame, name: str,
-                     as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE) -> str:
-    """Write one dashboard refresh as batch ``name``: KPI rows (marks applied)
-    with bands and alerts, the trend, the recent events and the inventory listing.
+                     as_of: dt.date = DEFAULT_AS_OF, scope: Scope = DEFAULT_SCOPE, listings: bool = False) -> str:
+    """Write one refresh as batch ``name``: KPI rows (marks applied) with bands
+    and alerts and the trend; with ``listings`` also the recent events and the
+    inventory listing, as a full dashboard refresh does.
 
     The ledger and marks are listed once and shared by all four outputs, so they
     describe the same table contents.  KPIs and trend read only open events, so
@@ -109,8 +110,9 @@ def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame
     kpis = with_bands_and_alerts(capacity_kpis(inventory, open_view, config, scope))
     store.append("kpi_snapshots", name, kpis.withColumn("refreshed_at", ntz(utc_now())))
     store.append("trend_snapshots", name, capacity_trend_from(inventory, open_view, config, as_of, scope))
-    store.append("recent_snapshots", name, recent_events(ledger, as_of))
-    store.append("listing_snapshots", name, inventory_listing(inventory, scope))
+    if listings:
+        store.append("recent_snapshots", name, recent_events(ledger, as_of))
+        store.append("listing_snapshots", name, inventory_listing(inventory, scope))
     return store.batch_path("kpi_snapshots", name)
 
 
