@@ -74,6 +74,6 @@ def run_stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
                .unionByName(stream_table(spark, root, "reconcile_marks").select(F.lit("marks").alias("kind")))
                .unionByName(stream_table(spark, root, "inventory").select(F.lit("inventory").alias("kind"))))
     _finish(jobs.stream_kpi_refresh(changes, store, lambda: t.inventory, lambda: t.config, checkpoint, ONCE))
-    snapshots = spark.read.option("recursiveFileLookup", "true").parquet(store.dataset("kpi_snapshots"))
+    snapshots = store.read("kpi_snapshots")
     latest = snapshots.agg(F.max("refreshed_at").alias("refreshed_at"))
     return snapshots.join(latest, "refreshed_at").drop("refreshed_at")

@@ -115,11 +115,15 @@ class LedgerStore:
         high = batch.agg(F.max("id").alias("max_id")).select(F.lit(name).alias("batch"), "max_id")
         high.write.mode("overwrite").parquet(self.batch_path("id_high_water", name))
 
-    def read(self, kind: str, schema: T.StructType) -> DataFrame | None:
-        """All committed batches of ``kind`` with ``schema``; None when nothing was written."""
-        if not path_exists(self.spark, self.dataset(kind)):
+    def read(self, kind: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The committed batches of ``kind`` (those holding ``_SUCCESS``), with
+        ``schema`` when given; None when nothing was committed.  A batch caught
+        half-way through its commit is never read."""
+        paths = [self.batch_path(kind, name) for name in self.batches(kind)]
+        if not paths:
             return None
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.dataset(kind))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     def _with_base(self, kind: str, schema: T.StructType, base: str | None) -> DataFrame:
         parts = []
