@@ -108,15 +108,16 @@ FROM inventory WHERE {_SCOPE}
 """
 
 
-def _lenient(col: str) -> str:
+def lenient_size_sql(col: str) -> str:
+    """The lenient size rule as DuckDB SQL over one column."""
     text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (f"CASE WHEN regexp_matches({text}, {_PLAIN}) THEN CAST({text} AS DECIMAL(20,4)) "
             f"ELSE CAST(0 AS DECIMAL(20,4)) END")
 
 
 INVENTORY_SIZES_LENIENT_SQL = f"""
-SELECT assetuniquename, {_lenient('servercores')} AS cores, {_lenient('servermemory')} AS memory_mb,
-       {_lenient('totaldisk')} AS disk_gb
+SELECT assetuniquename, {lenient_size_sql('servercores')} AS cores, {lenient_size_sql('servermemory')} AS memory_mb,
+       {lenient_size_sql('totaldisk')} AS disk_gb
 FROM inventory
 """
 
@@ -249,9 +250,9 @@ FROM inventory WHERE {_SCOPE}
 
 INVENTORY_BASELINE_BY_LOCATION_SQL = f"""
 SELECT assetlocation, COUNT(*) AS assets,
-       CAST(SUM({_lenient('servercores')}) AS DOUBLE) AS cpu,
-       CAST(SUM({_lenient('servermemory')}) AS DOUBLE) / 1024.0 AS ram_gb,
-       CAST(SUM({_lenient('totaldisk')}) AS DOUBLE) AS storage_gb,
+       CAST(SUM({lenient_size_sql('servercores')}) AS DOUBLE) AS cpu,
+       CAST(SUM({lenient_size_sql('servermemory')}) AS DOUBLE) / 1024.0 AS ram_gb,
+       CAST(SUM({lenient_size_sql('totaldisk')}) AS DOUBLE) AS storage_gb,
        SUM((CASE WHEN regexp_replace(servercores, '^\\s+|\\s+$', '', 'g') <> ''
                   AND NOT regexp_matches(regexp_replace(servercores, '^\\s+|\\s+$', '', 'g'), {_PLAIN}) THEN 1 ELSE 0 END)
          + (CASE WHEN regexp_replace(servermemory, '^\\s+|\\s+$', '', 'g') <> ''

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capspark.operators import reconcile
 from capspark.operators.kpis import capacity_kpis
 from capspark.operators.ledger import without_marked
-from capspark.plans.capacity import open_tables
+from capspark.plans.capacity import lenient_size_sql, open_tables
 from capspark.schemas import DEFAULT_NOW, DEFAULT_SCOPE, Scope, Thresholds
 
 
@@ -58,15 +58,6 @@ def run_capacity_kpis_after_reconcile(spark: SparkSession, root: str, now: dt.da
 
 # Expected-result SQL (DuckDB, default thresholds, ram_unit 'infer') stating what the jobs above return.
 
-_PLAIN = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
-
-
-def _lenient(col: str) -> str:
-    text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
-    return (f"CASE WHEN regexp_matches({text}, {_PLAIN}) THEN CAST({text} AS DECIMAL(20,4)) "
-            f"ELSE CAST(0 AS DECIMAL(20,4)) END")
-
-
 _CHOSEN = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY assetuniquename ORDER BY assetipaddress ASC NULLS LAST,
@@ -94,8 +85,8 @@ def _compared(unmarked_only: bool) -> str:
     return f"""
 SELECT e.id, e.assetuniquename, e.event_time, s.cpu AS event_cpu, s.ram_mb AS event_ram_mb,
        s.storage_gb AS event_storage_gb, i.assetuniquename IS NOT NULL AS has_inventory,
-       {_lenient('i.servercores')} AS inv_cpu, {_lenient('i.servermemory')} AS inv_ram_mb,
-       {_lenient('i.totaldisk')} AS inv_storage_gb
+       {lenient_size_sql('i.servercores')} AS inv_cpu, {lenient_size_sql('i.servermemory')} AS inv_ram_mb,
+       {lenient_size_sql('i.totaldisk')} AS inv_storage_gb
 FROM capacity_events e JOIN ({EVENT_SIZES_MB_SQL}) s ON e.id = s.id
 LEFT JOIN ({_CHOSEN}) i ON e.assetuniquename = i.assetuniquename
 WHERE e.pending_inventory AND NOT e.reconciled{extra}
