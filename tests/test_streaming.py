@@ -136,3 +136,26 @@ def test_stream_ingest_from_landed_csv_files(spark, sf001, tmp_path):
     batch = ingest.import_csv_rows(upload_files_from_folder(spark, str(landing)), inv, 1).select(*CONTENT)
     assert appended.count() == batch.count() > 0
     assert appended.exceptAll(batch).count() == 0
+
+
+def test_stream_manual_events_in_several_batches(spark, sf001, tmp_path):
+    requests = read_table(spark, sf001, "manual_requests")
+    inv = read_table(spark, sf001, "inventory")
+    landing = str(tmp_path / "landing")
+    for i in range(3):
+        requests.filter(F.col("request_id") % 3 == i).coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
+    stream = spark.readStream.schema(MANUAL_REQUESTS).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(landing)
+    _run(jobs.stream_manual_events(stream, store, lambda: inv, str(tmp_path / "ckpt"), ONCE))
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("request_id", T.LongType()), *LEDGER.fields])
+    got = store.read("capacity_events", schema)
+    batch = ingest.submit_manual_events(requests, inv, 1)
+    cols = ["request_id", *CONTENT]
+    assert got.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    ids = [r.id for r in got.select("id").collect()]
+    first = read_table(spark, sf001, "capacity_events").agg(F.max("id")).first()[0] + 1
+    assert len(set(ids)) == len(ids) and min(ids) == first and max(ids) == first + len(ids) - 1
+    assert len(store.batches("capacity_events")) == 3
