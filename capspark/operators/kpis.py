@@ -111,16 +111,18 @@ def capacity_kpis(inv: DataFrame, ev: DataFrame, cfg: DataFrame, scope: Scope =
     return headroom(used_capacity(inv, ev, scope, ram_unit), cfg)
 
 
-def utilization_bands(kpis: DataFrame) -> DataFrame:
-    """Band 'danger' above 90, 'warning' above 80, else 'primary'; progress capped at 100."""
-    return kpis.select("resource", "pct", band_column().alias("band"), F.least(F.col("pct"), F.lit(100.0)).alias("progress"))
-
-
 def band_column():
+    """'danger' above 90 percent, 'warning' above 80, else 'primary' (exactly 90 is a warning)."""
     pct = F.col("pct")
     return F.when(pct > 90, F.lit("danger")).when(pct > 80, F.lit("warning")).otherwise(F.lit("primary"))
 
 
+def utilization_bands(kpis: DataFrame) -> DataFrame:
+    """Band and progress value (percent capped at 100) per resource."""
+    return kpis.select("resource", "pct", band_column().alias("band"),
+                       F.least(F.col("pct"), F.lit(100.0)).alias("progress"))
+
+
 def utilization_alerts(kpis: DataFrame) -> DataFrame:
     """One alert per resource above 90 percent."""
     return kpis.filter(F.col("pct") > 90).select(
