@@ -49,3 +49,18 @@ def test_broken_ledger_is_refused(spark, sf001):
     with pytest.raises(LedgerIntegrityError) as err:
         validated_ledger(bad)
     assert "id_unique" in str(err.value) and "id_not_null" in str(err.value) and "flags_not_null" in str(err.value)
+
+
+@pytest.mark.parametrize("resource,measure", [("RAM", "ram_sum_raw"), ("STORAGE", "storage_sum")])
+def test_top_growth_for_other_resources(spark, sf001, resource, measure):
+    sql = (f"SELECT CAST(row_number() OVER (ORDER BY {measure} DESC, assetuniquename ASC NULLS LAST) AS INTEGER) "
+           f"AS rank, assetuniquename, open_events, cpu_sum, ram_sum_raw, storage_sum "
+           f"FROM ({L.SERVER_OPEN_TOTALS_SQL}) ORDER BY {measure} DESC, assetuniquename ASC NULLS LAST LIMIT 5")
+    assert_same_rows(L.run_top_growth_servers(spark, sf001, resource, 5), sql, sf001) == 5
+
+
+def test_unknown_resource_is_an_error(spark, sf001):
+    with pytest.raises(ValueError):
+        L.run_top_growth_servers(spark, sf001, "GPU")
+    with pytest.raises(ValueError):
+        L.run_resource_deltas(spark, sf001, ["CPU", "DISK"])
