@@ -50,11 +50,14 @@ def event_sizes_mb(ev: DataFrame, ram_unit: str = "infer") -> DataFrame:
     )
 
 
-def _within(event: Column, inventory: Column, abs_tol: Decimal, pct: Column | Decimal) -> Column:
-    """|event - inventory| <= max(abs_tol, pct * max(1, inventory)), exactly."""
-    pct_col = pct if isinstance(pct, Column) else F.lit(pct)
-    limit = F.greatest(F.lit(abs_tol), pct_col * F.greatest(F.lit(Decimal(1)), inventory))
-    return F.abs(event - inventory) <= limit
+def _within(event: str, inventory: str, abs_tol: Decimal, pct: Decimal) -> Column:
+    """|event - inventory| <= max(abs_tol, pct * max(1, inventory)), exactly.
+
+    Written as one SQL expression with decimal literals: the sweep builds 33 of
+    these, and one expression object each keeps plan building cheap.
+    """
+    tol, rel = format(Decimal(abs_tol), "f"), format(Decimal(pct), "f")
+    return F.expr(f"abs({event} - {inventory}) <= greatest({tol}BD, {rel}BD * greatest(1BD, {inventory}))")
 
 
 def compared(pending: DataFrame, inv: DataFrame, ram_unit: str = "infer") -> DataFrame:
@@ -81,9 +84,9 @@ def compared(pending: DataFrame, inv: DataFrame, ram_unit: str = "infer") -> Dat
 def _oks(t: Thresholds, pct=None) -> tuple[Column, Column, Column]:
     pct = t.pct_tolerance if pct is None else pct
     return (
-        _within(F.col("event_cpu"), F.col("inv_cpu"), t.cpu_abs, pct),
-        _within(F.col("event_ram_mb"), F.col("inv_ram_mb"), t.ram_mb_abs, pct),
-        _within(F.col("event_storage_gb"), F.col("inv_storage_gb"), t.storage_gb_abs, pct),
+        _within("event_cpu", "inv_cpu", t.cpu_abs, pct),
+        _within("event_ram_mb", "inv_ram_mb", t.ram_mb_abs, pct),
+        _within("event_storage_gb", "inv_storage_gb", t.storage_gb_abs, pct),
     )
 
 
