@@ -73,8 +73,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
     ``docs`` needs ``doc_id`` (long, unique), ``source`` and ``text``; other columns are ignored.  Returns two tables.
     The sizes: ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words to take from the source).  The mix:
-    ``shard``, ``slot``, ``doc_id``, ``start`` and ``words``, one row for each document's part of a block that was
-    taken.  A null source is a source; null and wordless texts have size 0 and are never taken; an empty table gives
+    ``shard``, ``slot``, ``pass`` (how often the source has been used up), ``doc_id``, ``start`` and ``words``, one row
+    for each document's part of a block that was taken.  A null source is a source; null and wordless texts have size 0 and are never taken; an empty table gives
     two empty ones.  The same input and parameters give the same mix.
 
     Each source's words lie end to end in blocks of ``block``.  Every shard of ``shard`` blocks draws how many each
@@ -109,5 +109,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     slots = (running_total(drawn, "number", F.expr(f"shard div {_STRETCH}"), "shard", "count", "before")
              .withColumn("slot", F.explode(F.expr("sequence(before, before + count - 1)")))
              .withColumn("again", F.expr("slot div blocks")).where(F.col("again") < int(most)))
-    chosen = slots.select("number", "shard", "slot", F.expr(_shuffled("(slot % blocks)", "blocks", f"{seed}, number, again")).alias("block"))
-    return sized.drop("number"), chosen.join(parts, ["number", "block"]).select("shard", "slot", "doc_id", "start", "words")
+    chosen = slots.select("number", "shard", "slot", F.col("again").alias("pass"), F.expr(_shuffled("(slot % blocks)", "blocks", f"{seed}, number, again")).alias("block"))
+    return sized.drop("number"), chosen.join(parts, ["number", "block"]).select("shard", "slot", "pass", "doc_id", "start", "words")
+
+
+def mixed_texts(docs: DataFrame, **settings: object) -> DataFrame:
+    """The texts of ``mix_sources``: the rows of ``docs`` with what is taken of each ``text``.
+
+    A document comes once for each run of words without a gap, in each pass over its source, so wholly taken texts come
+    back unchanged.  Other columns are carried along; ``settings`` go to ``mix_sources``.
+    """
+    _, mix = mix_sources(docs, **settings)
+    joined = """aggregate(parts, cast(array() as array<struct<start: bigint, end: bigint>>), (runs, s) ->
+        if(size(runs) > 0 and element_at(runs, -1).end = s.start,
+           concat(slice(runs, 1, size(runs) - 1), array(struct(element_at(runs, -1).start as start, s.start + s.words as end))),
+           concat(runs, array(struct(s.start as start, s.start + s.words as end)))))"""
+    passes = mix.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"))
+    runs = passes.withColumn("_runs", F.expr(joined)).groupBy("doc_id").agg(F.flatten(F.collect_list("_runs")).alias("_runs"))
+    # Each word with the white space after it; the first also has what comes before it.
+    word = rf"(?:^[{SPACE}]*+)?[^{SPACE}]++[{SPACE}]*+".replace("\\", "\\\\")
+    pieces = f"""transform(_runs, r -> if(r.start = 0 and r.end = size(_words), text,
+        array_join(slice(_words, cast(r.start + 1 as int), cast(r.end - r.start as int)), '')))"""
+    return (docs.join(runs, "doc_id").withColumn("_words", F.expr(f"regexp_extract_all(text, '{word}', 0)"))
+            .withColumn("text", F.explode(F.expr(pieces))).select(docs.columns))

@@ -49,7 +49,7 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document by heuristics that vote."""
-    return quality_scores(_table(spark, folder, "documents"))
+    return quality_scores(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

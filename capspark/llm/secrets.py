@@ -74,3 +74,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             .withColumn("_fixed", F.expr(fixed)).withColumn("_strings", F.expr(_found("_text", CANDIDATE, 3, "true")))
             .withColumn("secrets", F.expr(f"transform(array_sort(concat(_fixed, {random})), s -> struct(s.start as start, {named} as kind, s.end as end))"))
             .drop("_text", "_fixed", "_strings"))
+
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by its kind in brackets, overlapping ones by that of the first."""
+    hidden = """aggregate(_found.secrets, struct('' as text, 0 as at),
+        (a, s) -> if(s.start < a.at, struct(a.text as text, greatest(a.at, s.end) as at),
+                     struct(concat(a.text, substr(text, a.at + 1, s.start - a.at), '[', s.kind, ']') as text, s.end as at)),
+        a -> concat(a.text, substr(text, a.at + 1)))"""
+    names = docs.columns
+    found = find_secrets(docs.select(F.struct(*names).alias("_row"), "text")).select("_row", F.struct("secrets").alias("_found"))
+    found = found.select("_row.*", "_found")
+    return found.withColumn("text", F.expr(f"if(size(_found.secrets) > 0, {hidden}, text)")).select(names)

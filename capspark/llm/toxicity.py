@@ -119,11 +119,12 @@ def learned_toxicity(texts: list[bytes], toxic: np.ndarray, groups: tuple[tuple[
     x = features(np.concatenate(marks), len(texts))
     others = [(i, other) for i, text in enumerate(texts) for other in swapped(text, groups)]
     pairs = x[[i for i, _ in others]] - features(_marks(Texts.of([t for _, t in others])), len(others)) if others else None
-    weights, offset = fit(x, toxic, pairs=pairs, penalty=penalty)
+    again = np.repeat(np.arange(len(x)), np.where(toxic == 1, max(1, n[0] // n[1]), 1))  # both labels weigh alike
+    weights, offset = fit(x[again], toxic[again], pairs=pairs, penalty=penalty)
     return ToxicityModel(places, weights, offset)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = 4000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = 3000) -> DataFrame:
     """``doc_id`` and ``score``, the probability that the document is toxic, from its whole text alone.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``labels`` needs ``doc_id`` and ``toxic`` (1, 0 or null), of which up

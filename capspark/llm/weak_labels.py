@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from capspark.llm.linear import TextScorer, chance, sampled_texts
 from capspark.llm.textbytes import Texts, sliced
@@ -62,17 +63,17 @@ def _voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def quality_scores(docs: DataFrame, most: int = 8000, least: float = 0.5) -> DataFrame:
-    """The probability that each document is of good quality, and whether it is ``least`` or more.
+    """``docs`` with ``quality``, the probability that a document is of good quality, and ``kept``, ``least`` or more.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.  Returns ``doc_id``, ``quality`` and
-    ``kept``.  Null and empty texts hold nothing to keep: probability 0.  Repeated rows are scored each; an empty table
-    gives no rows.
+    Needs ``doc_id`` and ``text``; other columns are carried along, but those two names are replaced.  Null and empty
+    texts hold nothing to keep: probability 0.  Repeated rows are scored each; an empty table gives no rows.
 
     All documents vote, and only the count of each pattern of votes, at most 729, reaches the driver.  The patterns'
     posteriors label a sample of ``most`` documents, from which the scorer learns.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = docs.select("text").mapInArrow(_voted, "votes long").groupBy("votes").count().toPandas().sort_values("votes")
+    docs = docs.drop("quality", "kept")
+    text = F.col("text").cast("string").alias("text")
+    counts = docs.select(text).mapInArrow(_voted, "votes long").groupBy("votes").count().toPandas().sort_values("votes")
     codes = counts["votes"].to_numpy(np.int64)
     patterns = codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3
     good = dict(zip(codes.tolist(), posteriors(patterns, counts["count"].to_numpy(float)))) if len(codes) else {}
@@ -84,6 +85,9 @@ def quality_scores(docs: DataFrame, most: int = 8000, least: float = 0.5) -> Dat
         for batch in batches:
             for part, texts in sliced(batch, "text"):
                 full = np.bincount(texts.words[2], minlength=len(texts)) > 0
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.where(full, chance(scorer.scores(texts)), 0.0))], names=["doc_id", "quality"])
+                quality = pa.array(np.where(full, chance(scorer.scores(texts)), 0.0))
+                yield pa.RecordBatch.from_arrays([*part.columns, quality], names=[*part.schema.names, "quality"])
 
-    return docs.mapInArrow(run, "doc_id long, quality double").withColumn("kept", F.col("quality") >= least)
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    schema = StructType([*docs.schema.fields, StructField("quality", DoubleType())])
+    return docs.mapInArrow(run, schema).withColumn("kept", F.col("quality") >= least)
