@@ -106,11 +106,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         return f"({whole} + if(pmod(xxhash64({seed}, shard, {whole}), 1048576) / 1048576D < {edge} * size - {whole}, 1, 0))"
 
     drawn = drawn.withColumn("count", F.expr(f"{below('high')} - {below('low')}")).where("count > 0")
+    # A few rows become all slots here: they are dealt out first, and their size before that mustn't choose the join.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (running_total(drawn, "number", F.expr(f"shard div {_STRETCH}"), "shard", "count", "before")
-             .withColumn("slot", F.explode(F.expr("sequence(before, before + count - 1)")))
+             .repartition(tasks, "number", "shard").withColumn("slot", F.explode(F.expr("sequence(before, before + count - 1)")))
              .withColumn("again", F.expr("slot div blocks")).where(F.col("again") < int(most)))
     chosen = slots.select("number", "shard", "slot", F.col("again").alias("pass"), F.expr(_shuffled("(slot % blocks)", "blocks", f"{seed}, number, again")).alias("block"))
-    return sized.drop("number"), chosen.join(parts, ["number", "block"]).select("shard", "slot", "pass", "doc_id", "start", "words")
+    return sized.drop("number"), chosen.join(parts.hint("merge"), ["number", "block"]).select("shard", "slot", "pass", "doc_id", "start", "words")
 
 
 def mixed_texts(docs: DataFrame, **settings: object) -> DataFrame:
