@@ -112,7 +112,36 @@ def _verified(width: int, percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 32, rows: int = 5) -> DataFrame:
+def _linked_in_tiles(width: int, percent: int):
+    """Links between components among the members of one bucket, or of two of its tiles."""
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        bucket, low, high = (k.as_py() for k in key)
+        ids, groups, tile = (table.column(c).to_numpy() for c in ("doc_id", "component", "tile"))
+        found: list[tuple[int, int]] = []
+        if len(np.unique(groups)) > 1:
+            bands = np.vstack(table.column("bands").to_numpy())
+            band = np.argmax(bands == bucket, axis=1)[0]
+            unpacker = zstandard.ZstdDecompressor()
+            items, bounds = shingle_sets(Texts.of([unpacker.decompress(x) for x in table.column("body").to_pylist()]), width)
+            sizes, order = np.diff(bounds), np.argsort(items, kind="stable")
+            owners, items_sorted = np.repeat(np.arange(len(ids)), sizes)[order], items[order]
+            begin, end = np.searchsorted(items_sorted, items, "left"), np.searchsorted(items_sorted, items, "right")
+            for i in np.flatnonzero(tile == low).tolist():
+                # Compared where both first meet: other bands that they share have a bucket of their own.
+                other = (groups != groups[i]) & (tile == high) & ((ids > ids[i]) | (low != high)) & ~(bands[:, :band] == bands[i, :band]).any(1)
+                other &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+                if not other.any():
+                    continue
+                a, count = begin[bounds[i]:bounds[i + 1]], (end - begin)[bounds[i]:bounds[i + 1]]
+                at = np.repeat(a - np.cumsum(count) + count, count) + np.arange(count.sum())
+                both = np.bincount(owners[at], minlength=len(ids))
+                for j in np.flatnonzero(other & (100 * both >= percent * (sizes + sizes[i] - both))).tolist():
+                    found.append((int(ids[i]), int(ids[j])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return run
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = 32, rows: int = 5, tile: int = 1024) -> DataFrame:
     """Groups of documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` (long, unique) and ``text``; other columns are ignored.  Returns ``doc_id``,
@@ -120,9 +149,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     smallest id).  Null, empty and wordless texts have no shingles and stay alone; an empty table gives no rows.
 
     Documents with equal sets are one node from the start.  Nodes that share a band of their sketches are candidates.
-    Each band bucket first compares its members with its smallest one only; afterwards, members that are still in
-    another component than that one are compared with every member outside their own component.  So each candidate
-    pair is either compared on its full sets or already connected, without all pairs of a large group.  A pair at the
+    Each band bucket first compares its members with its smallest one only.  Buckets that still hold several components
+    then compare members of different ones, in groups of two tiles of about ``tile`` members, and report only links.  So
+    each candidate pair is either compared on its full sets or already connected, and no table ever holds all pairs.  A pair at the
     threshold misses all bands with a probability of about ``(1 - 0.8 ** rows) ** bands``, 3 in a million.
     """
     every = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).mapInArrow(
@@ -149,12 +178,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
         .join(groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component")), "lead", "left")
         .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"),
                 F.coalesce("lead_component", "lead").alias("lead_component")), "members")
-    apart = known.where("component <> lead_component").select("bucket", F.col("doc_id").alias("x"), F.col("component").alias("own"))
-    rest = (apart.join(known, "bucket").where("component <> own")
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
-            .join(first.select("a", "b"), ["a", "b"], "left_anti"))
-    second = compared(saved(rest, "pairs"))
-    groups = connected_components(first.union(second).where("linked"))
+    mixed = (known.groupBy("bucket").agg(F.max((F.col("component") != F.col("lead_component")).cast("int")).alias("open"), F.ceil(F.count("*") / tile).alias("tiles"))
+             .where("open = 1").drop("open"))
+    texts = saved(known.join(mixed.hint("rebalance"), "bucket").select("bucket", "doc_id", "component", "tiles"), "members")
+    dealt = (texts.join(every.select("doc_id", "bands", "body"), "doc_id").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+             .select("bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "doc_id", "component", "tile", "bands", "body"))
+    second = saved(dealt.groupBy("bucket", "low", "high").applyInArrow(_linked_in_tiles(width, percent), "a long, b long"), "links")
+    groups = connected_components(first.where("linked").select("a", "b").union(second))
     classes = nodes.join(groups, "node", "left").select(*keys, F.coalesce("component", "node").alias("component"))
     return (every.select("doc_id", *keys).join(classes, keys, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

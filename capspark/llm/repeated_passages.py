@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from capspark.llm.storage import saved
 from capspark.llm.textbytes import U64, Texts, sliced
 
-_DIGIT = 16  # bytes of a suffix that the first pass orders by
+_DIGIT = 24  # bytes of a suffix that the first pass orders by
 _FLUSH = 24 << 20  # bytes of text whose suffixes a task groups before it sends them on
 _MANY = 16  # different surroundings of one digit that a task sends on
 
@@ -103,10 +103,10 @@ def _sent(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.Reco
         done = rows_of[repeated[rows_of] | crowded[rows_of]]
         told = rows_of[~repeated[rows_of] & ~(crowded[rows_of] & (rank[rows_of] >= _MANY))]
         rows[0].append(b)
-        rows[1].append(_pack(np.diff(doc[told], prepend=0), first[told].astype(np.uint32), (last - first)[told].astype(np.uint32),
+        rows[1].append(_pack(np.diff(doc[told], prepend=0), np.diff(first[told], prepend=0).astype(np.int32), (last - first)[told].astype(np.uint32),
                              digit[told].astype(np.uint32), around[told].astype(np.uint32), (around[told] >> U64(32)).astype(np.uint16),
                              crowded[told]))
-        rows[2].append(_pack(np.diff(doc[done], prepend=0), first[done].astype(np.uint32), last[done].astype(np.uint32), repeated[done]))
+        rows[2].append(_pack(np.diff(doc[done], prepend=0), np.diff(first[done], prepend=0).astype(np.int32), (last - first)[done].astype(np.uint32), repeated[done]))
     yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())],
                                      names=["bucket", "told", "done"])
 
@@ -117,19 +117,22 @@ _FOUND = "doc_id long, first long, last long, repeated boolean"
 
 def _found(table: pa.Table) -> pa.Table:
     """All suffixes of one bucket: those with an earlier copy, and those whose digit has other surroundings too."""
-    def docs(packed: list[bytes]) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unpack([x], [np.int64])[0]) for x in packed)])
+    def places(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and first places, which each task has written as differences."""
+        parts = [_unpack([x], [np.int64, np.int32]) for x in packed]
+        return tuple(np.concatenate([np.zeros(0, np.int64), *(np.cumsum(p[i], dtype=np.int64) for p in parts)]) for i in (0, 1))
 
     told, done = table.column("told").to_pylist(), table.column("done").to_pylist()
-    doc = docs(told)
-    _, first, length, digit, low, high, crowded = _unpack(told, [np.int64, np.uint32, np.uint32, np.uint32, np.uint32, np.uint16, bool])
+    doc, first = places(told)
+    _, _, length, digit, low, high, crowded = _unpack(told, [np.int64, np.int32, np.uint32, np.uint32, np.uint32, np.uint16, bool])
     repeated, kinds, _ = _settle(digit, low.astype(U64) | (high.astype(U64) << U64(32)), doc)
     out = (repeated | (kinds > 1)) & ~crowded  # the task that found a digit crowded has reported its suffixes itself
-    more = _unpack(done, [np.int64, np.uint32, np.uint32, bool])
+    more_doc, more_first = places(done)
+    _, _, more_length, more_repeated = _unpack(done, [np.int64, np.int32, np.uint32, bool])
     return pa.table({
-        "doc_id": np.concatenate([doc[out], docs(done)]), "first": np.concatenate([first[out], more[1]]).astype(np.int64),
-        "last": np.concatenate([first[out].astype(np.int64) + length[out], more[2]]).astype(np.int64),
-        "repeated": np.concatenate([repeated[out], more[3]])})
+        "doc_id": np.concatenate([doc[out], more_doc]), "first": np.concatenate([first[out], more_first]),
+        "last": np.concatenate([first[out] + length[out], more_first + more_length]),
+        "repeated": np.concatenate([repeated[out], more_repeated])})
 
 
 def _first_pass(width: int, buckets: int):
@@ -204,7 +207,7 @@ def without_repeats(docs: DataFrame, width: int = 50, buckets: int | None = None
     empty, and texts shorter than ``width`` stay whole.
 
     Suffixes are ordered by their first ``width`` bytes only, the most significant digit first.  The first pass orders
-    the suffixes at anchors, one for about 18 bytes: most digits occur in one document, and where whole surroundings
+    the suffixes at anchors, one for about 14 bytes: most digits occur in one document, and where whole surroundings
     repeat, all their windows do.  Only windows whose digit occurs in different surroundings are ordered by all bytes.
     ``buckets`` is the number of groups that suffixes are dealt to, by default four for each shuffle partition.
     """
