@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = available[args.job](spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -136,7 +136,7 @@ def server_open_totals(ev: DataFrame, inv: DataFrame) -> DataFrame:
 
 def pending_orphans(ev: DataFrame, inv: DataFrame) -> DataFrame:
     """Pending events whose name no inventory row carries, per name (NULL as one group)."""
-    orphans = pending_events(ev).join(inventory_names(inv), "assetuniquename", "left_anti")
+    orphans = pending_events(ev).join(inventory_names(inv).hint("rebalance"), "assetuniquename", "left_anti")
     return orphans.groupBy("assetuniquename").agg(
         F.count(F.lit(1)).cast("bigint").alias("event_count"),
         F.min("event_time").alias("first_event_time"),
@@ -213,7 +213,7 @@ def pending_age_report(ev: DataFrame, inv: DataFrame, as_of: dt.date = DEFAULT_A
     for days, label in AGE_BUCKETS:
         bucket = bucket.when(age <= days, F.lit(label))
     bucket = bucket.otherwise(F.lit(">90d"))
-    flagged = pending_events(ev).join(inventory_names(inv), "assetuniquename", "left")
+    flagged = pending_events(ev).join(inventory_names(inv).hint("rebalance"), "assetuniquename", "left")
     return flagged.groupBy(bucket.alias("age_bucket"),
                            F.coalesce(F.col("in_inventory"), F.lit(False)).alias("in_inventory")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),

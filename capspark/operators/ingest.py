@@ -102,7 +102,7 @@ def to_ledger_units(requests: DataFrame) -> DataFrame:
 def flag_pending_inventory(rows: DataFrame, inv: DataFrame, name_col: str = "server") -> DataFrame:
     """Add ``pending_inventory``: true when no inventory row, in scope or not,
     has exactly this name (NULL is always pending).  The row count never changes."""
-    names = inventory_names(inv).withColumnRenamed("assetuniquename", "_inv_name")
+    names = inventory_names(inv).withColumnRenamed("assetuniquename", "_inv_name").hint("rebalance")
     joined = rows.join(names, F.col(name_col) == F.col("_inv_name"), "left")
     return joined.withColumn("pending_inventory", F.col("in_inventory").isNull()).drop("_inv_name", "in_inventory")
 

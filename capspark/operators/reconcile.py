@@ -35,7 +35,8 @@ def candidates(ev: DataFrame, marks: DataFrame | None = None) -> DataFrame:
 def lookup_inventory(pending: DataFrame, inv: DataFrame) -> DataFrame:
     """Each candidate joined to the one inventory row its exact name points to;
     candidates without one are left out."""
-    chosen = chosen_inventory_rows(inv)
+    # Spark splits a server with very many events only if this side is dealt anew after its aggregation.
+    chosen = chosen_inventory_rows(inv).hint("rebalance")
     return pending.select("id", "assetuniquename").join(chosen, "assetuniquename").select(
         "id", "assetuniquename", "servercores", "servermemory", "totaldisk")
 
@@ -64,7 +65,7 @@ def compared(pending: DataFrame, inv: DataFrame, ram_unit: str = "infer") -> Dat
     """Candidates with event and inventory sizes side by side (left join: NULL
     inventory sizes when the name is unknown)."""
     check_ram_unit(ram_unit)
-    chosen = chosen_inventory_rows(inv).select(
+    chosen = chosen_inventory_rows(inv).hint("rebalance").select(
         "assetuniquename",
         F.lit(True).alias("has_inventory"),
         lenient_size("servercores").alias("inv_cpu"),

@@ -153,7 +153,7 @@ def kpi_backfill_daily(inv: DataFrame, ev: DataFrame, cfg: DataFrame, start: dt.
 
 def headroom_runway(trend: DataFrame, as_of: dt.date, days: int = TREND_DAYS) -> DataFrame:
     """Least-squares line through each resource's trend and the days until usage
-    reaches usable capacity along it."""
+    reaches usable capacity along it.  ``full_date`` is NULL past the last date there is."""
     i = F.datediff(F.col("d"), F.lit(as_of - dt.timedelta(days=days))).cast("double")
     fit = trend.groupBy("resource").agg(
         F.first("unit").alias("unit"),
@@ -170,4 +170,5 @@ def headroom_runway(trend: DataFrame, as_of: dt.date, days: int = TREND_DAYS) ->
     )
     return fit.select("resource", "unit", "slope_per_day", "intercept", "used_now", "usable",
                       days_to_full.alias("days_to_full")).withColumn(
-        "full_date", F.date_add(F.lit(as_of), F.ceil(F.col("days_to_full")).cast("int")))
+        "full_date", F.when(F.col("days_to_full") <= (dt.date.max - as_of).days,
+                            F.date_add(F.lit(as_of), F.ceil(F.col("days_to_full")).cast("int"))))

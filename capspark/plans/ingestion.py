@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from capspark.operators import ingest
 from capspark.plans.capacity import open_tables
@@ -46,16 +46,21 @@ def run_flag_pending_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flag_pending_inventory(t.manual_requests.select("request_id", "server"), t.inventory, "server")
 
 
-def _handled(store: LedgerStore, report_kind: str, key: str, batch: str) -> DataFrame:
-    """Keys already handled by earlier batches: in the ledger, or reported by
-    another batch (rejected inputs never reach the ledger).  The current batch's
-    own report is left out so a replay after a stop still sees its inputs."""
-    in_ledger = store.keys_in("capacity_events", key)
-    reported = store.read(report_kind, T.StructType([T.StructField(key, T.LongType()),
-                                                     T.StructField("batch", T.StringType())]))
-    if reported is None:
-        return in_ledger
-    return in_ledger.unionByName(reported.filter(F.col("batch") != batch).select(key)).distinct()
+def _append_new(store: LedgerStore, inputs: DataFrame, key: str, report_kind: str, batch: str,
+                report: Callable[[DataFrame], DataFrame], rows: Callable[[DataFrame, int], DataFrame]) -> dict:
+    """Append the ledger rows of inputs not handled yet, then their report.
+
+    The rows go first: an input counts as handled once the ledger holds it or a
+    report names it, so a run that stops between the two writes loses nothing,
+    and its rerun adds no row twice and writes the missing report.
+    """
+    reported = store.keys_in(report_kind, key)
+    unreported = inputs.join(reported, key, "left_anti")
+    todo = unreported.join(store.keys_in("capacity_events", key), key, "left_anti")
+    with store.numbering():
+        wrote = store.append("capacity_events", batch, rows(todo, store.next_id()))
+    store.append(report_kind, batch, report(unreported).withColumn("batch", F.lit(batch)))
+    return {"batch": batch, "written": wrote}
 
 
 def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
@@ -66,24 +71,16 @@ def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame, b
     file lands whole or not at all.  Returns the batch name and whether it was written.
     """
     batch = batch or f"csv-{uuid.uuid4().hex}"
-    todo = files.join(_handled(store, "import_reports", "upload_id", batch), "upload_id", "left_anti")
-    # The report goes first: if a run stops between the two writes, its replay
-    # finds the report committed and still sees the same files as not imported.
-    store.append("import_reports", batch, ingest.upload_validation(todo).withColumn("batch", F.lit(batch)))
-    rows = ingest.import_csv_rows(todo, inventory, store.next_id())
-    wrote = store.append("capacity_events", batch, rows)
-    return {"batch": batch, "written": wrote}
+    return _append_new(store, files, "upload_id", "import_reports", batch, ingest.upload_validation,
+                       lambda todo, first_id: ingest.import_csv_rows(todo, inventory, first_id))
 
 
 def submit_requests(store: LedgerStore, requests: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
     """Append valid requests as MANUAL rows; rejected ones go to a rejects table with their reason."""
     batch = batch or f"manual-{uuid.uuid4().hex}"
-    todo = requests.join(_handled(store, "rejected_requests", "request_id", batch), "request_id", "left_anti")
-    rejected = ingest.validate_manual_events(todo).filter(F.col("reject_reason").isNotNull())
-    store.append("rejected_requests", batch, rejected.withColumn("batch", F.lit(batch)))
-    rows = ingest.submit_manual_events(todo, inventory, store.next_id())
-    wrote = store.append("capacity_events", batch, rows)
-    return {"batch": batch, "written": wrote}
+    return _append_new(store, requests, "request_id", "rejected_requests", batch,
+                       lambda new: ingest.validate_manual_events(new).filter(F.col("reject_reason").isNotNull()),
+                       lambda todo, first_id: ingest.submit_manual_events(todo, inventory, first_id))
 
 
 def _store_over(spark: SparkSession, root: str, job: str) -> LedgerStore:

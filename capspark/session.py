@@ -24,16 +24,19 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "capspark",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "capspark",
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings above; for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the settings above; master and shuffle partitions stay as submitted unless given."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_CONF)
     conf.update({
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     })
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -45,13 +48,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a local
-    run or a test) is a fresh local folder made and registered.
+    Read from ``spark.checkpoint.dir``.  A local run or a test without one gets a
+    fresh local folder; on a cluster that would lose data, so it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="capspark-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
         spark.conf.set("spark.checkpoint.dir", configured)

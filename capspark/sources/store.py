@@ -12,8 +12,13 @@ ledger is the rows with the marks applied on read.
 from __future__ import annotations
 
 import os
+import threading
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,28 +42,80 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def create_marker(spark: SparkSession, path: str, stale_after_seconds: int | None = None) -> bool:
-    """Atomically create an empty file; False when it already exists.
+HEARTBEAT_SECONDS = 20
+#: A lock that missed this many seconds of heartbeats was left by a run that died.
+DEAD_AFTER_SECONDS = 120
 
-    With ``stale_after_seconds``, a marker older than that (left by a run that
-    died) is replaced, so one lost driver cannot block later runs for ever.
+
+@contextmanager
+def lock(spark: SparkSession, path: str, wait: bool = True) -> Iterator[bool]:
+    """Hold the lock file at ``path``; yields False when another run has it and ``wait`` is off.
+
+    The holder touches the file while it lives, however long it runs, and only the
+    holder removes it: the file names its owner.
     """
     fs, p = _fs_path(spark, path)
-    if fs.createNewFile(p):
-        return True
-    if stale_after_seconds is None or not fs.exists(p):
-        return False
-    age_ms = time.time() * 1000 - fs.getFileStatus(p).getModificationTime()
-    if age_ms < stale_after_seconds * 1000:
-        return False
-    fs.delete(p, False)
-    return bool(fs.createNewFile(p))
+    owner = uuid.uuid4().hex
 
+    def owned() -> bool:
+        return read_line(spark, path) == owner
 
-def remove_marker(spark: SparkSession, path: str) -> None:
-    """Remove a marker file made by ``create_marker`` in this run."""
+    def take() -> bool:
+        if write_line(spark, path, owner):
+            return True
+        if not fs.exists(p) or time.time() * 1000 - fs.getFileStatus(p).getModificationTime() < DEAD_AFTER_SECONDS * 1000:
+            return False
+        write_line(spark, path, owner, replace=True)
+        time.sleep(2)  # of several that take over at once, the last to write has it
+        return owned()
+
+    while not take():
+        if not wait:
+            yield False
+            return
+        time.sleep(1)
+    done = threading.Event()
+
+    def beat() -> None:
+        while not done.wait(HEARTBEAT_SECONDS):
+            if owned():
+                fs.setTimes(p, int(time.time() * 1000), -1)
+
+    pulse = threading.Thread(target=beat, daemon=True)
+    pulse.start()
+    try:
+        yield True
+    finally:
+        done.set()
+        pulse.join()
+        if owned():
+            fs.delete(p, False)
+
+
+def write_line(spark: SparkSession, path: str, line: str, replace: bool = False) -> bool:
+    """Create a file holding ``line``; False when there is one already and it isn't to be replaced."""
     fs, p = _fs_path(spark, path)
-    fs.delete(p, False)
+    try:
+        out = fs.create(p, replace)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    out.writeBytes(line + "\n")
+    out.close()
+    return True
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The line ``write_line`` put there, or None without such a file."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    opened = fs.open(p)
+    try:
+        return opened.readLine()
+    finally:
+        opened.close()
 
 
 HIGH_WATER = T.StructType([T.StructField("batch", T.StringType()), T.StructField("max_id", T.LongType())])
@@ -97,6 +154,10 @@ class LedgerStore:
             self._record_high_water(name)
         return True
 
+    def numbering(self) -> AbstractContextManager[bool]:
+        """Hold this while taking ``next_id`` and appending rows with ids from it on, so that no two writers share ids."""
+        return lock(self.spark, os.path.join(self.root, "_numbering.lock"))
+
     def batches(self, kind: str) -> list[str]:
         """Names of the committed batches of ``kind`` (a directory listing, no data read)."""
         fs, p = _fs_path(self.spark, self.dataset(kind))

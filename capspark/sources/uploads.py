@@ -99,12 +99,13 @@ def upload_files_from_folder(spark, folder: str, glob: str = "*.csv") -> DataFra
 
 def as_upload_rows(raw: DataFrame) -> DataFrame:
     """Binary-file rows (path, modificationTime, content) as upload rows; a
-    leading byte-order mark is kept so the header rule can reject it."""
+    leading byte-order mark is kept so the header rule can reject it.  A file that
+    isn't UTF-8 has a NULL body, which the import report rejects."""
     return raw.select(
         F.xxhash64("path").alias("upload_id"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from capspark.operators.trends import capacity_trend_from
 from capspark.plans.ingestion import import_uploads, submit_requests
 from capspark.plans.maintenance import reconcile_store
 from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, Scope
-from capspark.sources.store import LedgerStore
+from capspark.sources.store import LedgerStore, read_line, write_line
 
 RECONCILE_INTERVAL = "300 seconds"
 REFRESH_INTERVAL = "300 seconds"
@@ -27,20 +29,35 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict, name: str
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+def _token(spark: SparkSession, checkpoint: str) -> str:
+    """A name for this stream, kept in its checkpoint folder.
+
+    Batch numbers start at 0 with every new checkpoint; with the token in front, a
+    batch name means the same batch of the same stream for ever.
+    """
+    path = os.path.join(checkpoint, "stream_token")
+    write_line(spark, path, uuid.uuid4().hex[:12])
+    return read_line(spark, path)
+
+
 def stream_event_ingest(uploads: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Import each arriving change file: cleaned, flagged against inventory as it
     is when the batch runs, appended whole, with a per-file import report."""
+    token = _token(store.spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        import_uploads(store, batch, inventory(), batch=f"stream-csv-{batch_id}")
+        import_uploads(store, batch, inventory(), batch=f"stream-csv-{token}-{batch_id}")
     return _start(uploads, handle, checkpoint, trigger or {"processingTime": "30 seconds"}, "event_ingest")
 
 
 def stream_manual_events(requests: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving form requests; append valid ones, keep rejects with reasons."""
+    token = _token(store.spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        submit_requests(store, batch, inventory(), batch=f"stream-manual-{batch_id}")
+        submit_requests(store, batch, inventory(), batch=f"stream-manual-{token}-{batch_id}")
     return _start(requests, handle, checkpoint, trigger or {"processingTime": "30 seconds"}, "manual_events")
 
 
@@ -53,10 +70,12 @@ def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint:
     compares every unmarked candidate with all of it; matches become marks once.
     The first batch runs at start-up, later ones every ``RECONCILE_INTERVAL``.
     """
+    token = _token(store.spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append("inventory_seen", f"inv-{batch_id}", batch)
+        store.append("inventory_seen", f"inv-{token}-{batch_id}", batch)
         seen = store.read("inventory_seen", INVENTORY)
-        reconcile_store(store, seen, now(), thresholds, batch=f"stream-reconcile-{batch_id}")
+        reconcile_store(store, seen, now(), thresholds, batch=f"stream-reconcile-{token}-{batch_id}", wait=True)
     return _start(inventory_rows, handle, checkpoint, trigger or {"processingTime": RECONCILE_INTERVAL}, "reconcile")
 
 
@@ -78,10 +97,12 @@ def every(spark: SparkSession, interval: str, action: Callable[[int], None], che
 def reconcile_every(spark: SparkSession, store: LedgerStore, checkpoint: str, interval: str = RECONCILE_INTERVAL,
                     now: Callable[[], dt.datetime] = utc_now, thresholds: dict | None = None) -> StreamingQuery:
     """Retry all pending events against all inventory seen so far every ``interval``."""
+    token = _token(spark, checkpoint)
+
     def action(batch_id: int) -> None:
         seen = store.read("inventory_seen", INVENTORY)
         if seen is not None:
-            reconcile_store(store, seen, now(), thresholds, batch=f"tick-reconcile-{batch_id}")
+            reconcile_store(store, seen, now(), thresholds, batch=f"tick-reconcile-{token}-{batch_id}", wait=True)
     return every(spark, interval, action, checkpoint, "reconcile_timer")
 
 
@@ -89,8 +110,10 @@ def refresh_every(spark: SparkSession, store: LedgerStore, inventory: Callable[[
                   config: Callable[[], DataFrame], checkpoint: str, interval: str = REFRESH_INTERVAL,
                   as_of: Callable[[], dt.date] = lambda: utc_now().date()) -> StreamingQuery:
     """Rerun the full dashboard refresh every ``interval``, moving the trend window with the date."""
+    token = _token(spark, checkpoint)
+
     def action(batch_id: int) -> None:
-        refresh_snapshot(store, inventory(), config(), f"tick-refresh-{batch_id}", as_of(), listings=True)
+        refresh_snapshot(store, inventory(), config(), f"tick-refresh-{token}-{batch_id}", as_of(), listings=True)
     return every(spark, interval, action, checkpoint, "kpi_refresh_timer")
 
 
@@ -118,14 +141,16 @@ def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame
 
 def stream_kpi_refresh(changes: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
                        config: Callable[[], DataFrame], checkpoint: str, trigger: dict | None = None,
-                       as_of: dt.date = DEFAULT_AS_OF) -> StreamingQuery:
+                       as_of: Callable[[], dt.date] = lambda: utc_now().date()) -> StreamingQuery:
     """Recompute the KPI, alert and trend snapshot after every batch of changes.
 
     Nothing is kept incrementally: a mark can lower usage and the largest RAM
     delta cannot be retracted, so each refresh recomputes from the current tables.
     """
+    token = _token(store.spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_snapshot(store, inventory(), config(), f"refresh-{batch_id}", as_of)
+        refresh_snapshot(store, inventory(), config(), f"refresh-{token}-{batch_id}", as_of())
     return _start(changes, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL}, "kpi_refresh")
 
 
