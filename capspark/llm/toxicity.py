@@ -106,7 +106,7 @@ def learned_toxicity(texts: list[bytes], toxic: np.ndarray, groups: tuple[tuple[
     shares, every = seen / n[:, None], (seen.sum(0) + 1) / (n.sum() + 2)
     clear = (shares[1] - shares[0]) / np.sqrt(every * (1 - every) * (1 / n).sum())
     places = np.sort(np.argsort(-clear, kind="stable")[:most])
-    places = places[clear[places] > 4]
+    places = places[(clear[places] > 5) & (shares[1][places] > 3 * shares[0][places])]  # else long texts gather chance hits
     column = np.full(_TABLE, -1)
     column[places] = np.arange(len(places))
 
