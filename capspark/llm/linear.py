@@ -31,24 +31,25 @@ def fit(x: np.ndarray, y: np.ndarray, keep_small: float = 1e-3, pairs: np.ndarra
     ``keep_small`` weighs the squared weights.  ``penalty`` weighs the mean squared change of the score over ``pairs``,
     rows of feature differences between texts that ought to score alike.
     """
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float32)
-    y = y.astype(np.float32)
-    small = np.full(x.shape[1], keep_small, np.float32)
-    small[-1] = 0
+    x, y = x.astype(np.float32, copy=False), y.astype(np.float32)
+    small = np.append(np.full(x.shape[1], keep_small, np.float32), np.float32(0))  # the last weight is the offset
     pairs = None if pairs is None or not len(pairs) else np.hstack([pairs, np.zeros((len(pairs), 1))]).astype(np.float32)
 
+    def back(errors: np.ndarray) -> np.ndarray:
+        return np.append(x.T @ errors, errors.sum())
+
     def curved(v: np.ndarray) -> np.ndarray:
-        out = x.T @ (x @ v) / (4 * len(x)) + small * v
+        out = back(x @ v[:-1] + v[-1]) / (4 * len(x)) + small * v
         return out if pairs is None else out + penalty * (pairs.T @ (pairs @ v)) / len(pairs)
 
-    v = np.ones(x.shape[1], np.float32)
+    v = np.ones(len(small), np.float32)
     for _ in range(20):
         v = curved(v / np.linalg.norm(v))
     rate = 1 / (1.1 * np.linalg.norm(v) + 1e-9)
-    w = before = np.zeros(x.shape[1], np.float32)
+    w = before = np.zeros(len(small), np.float32)
     for step in range(steps):
         ahead = w + step / (step + 3) * (w - before)
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / len(x) + small * ahead
+        slope = back(1 / (1 + np.exp(-np.clip(x @ ahead[:-1] + ahead[-1], -30, 30))) - y) / len(x) + small * ahead
         if pairs is not None:
             slope += penalty * (pairs.T @ (pairs @ ahead)) / len(pairs)
         w, before = ahead - rate * slope, w
@@ -97,8 +98,10 @@ class TextScorer:
         """From texts and the chance that each belongs to class 1."""
         if not texts:
             return cls(np.zeros(size), 0.0)
-        x = np.vstack([cls.shares(Texts.of(texts[i:i + 256]), size) for i in range(0, len(texts), 256)])
-        spread = np.sqrt((x ** 2).mean(0))
+        x = np.empty((len(texts), size), np.float32)  # the driver's largest array; filled and scaled in place
+        for i in range(0, len(texts), 256):
+            x[i:i + 256] = cls.shares(Texts.of(texts[i:i + 256]), size)
+        spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x))
         scale = (1 / (spread + spread.mean())).astype(np.float32)
         x *= scale
         weights, offset = fit(x, y)
