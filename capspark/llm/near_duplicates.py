@@ -164,24 +164,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(members.join(buckets.hint("rebalance"), "bucket"), "buckets")
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        texts = saved(every.select("doc_id", "body").join(ids, "doc_id", "left_semi"), "candidates")
-        both = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("body").alias("body_b")), "b")
-                .join(texts.select(F.col("doc_id").alias("a"), F.col("body").alias("body_a")), "a"))
-        return saved(both.select("a", "b", "body_a", "body_b").mapInArrow(_verified(width, percent), "a long, b long, linked boolean"), "links")
-
-    first = compared(saved(members.where("doc_id <> lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs"))
+    # Both sides of the joins below grow with the documents, so neither is ever broadcast.  A document has a lead for each
+    # band at most, and travels once to meet them all and then once to each of them.
+    leads = members.groupBy("doc_id").agg(F.collect_set("lead").alias("leads"))
+    candidates = saved(every.select("doc_id", "bands", "body").join(leads.hint("merge"), "doc_id"), "candidates")
+    lower = candidates.where("array_contains(leads, doc_id)").select(F.col("doc_id").alias("a"), F.col("body").alias("body_a"))
+    upper = candidates.select(F.explode(F.array_remove("leads", F.col("doc_id"))).alias("a"), F.col("doc_id").alias("b"), F.col("body").alias("body_b"))
+    first = saved(upper.join(lower.hint("merge"), "a").select("a", "b", "body_a", "body_b")
+                  .mapInArrow(_verified(width, percent), "a long, b long, linked boolean"), "links")
     groups = connected_components(first.where("linked"))
     known = saved(
-        members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component")), "lead", "left")
+        members.join(groups.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
+        .join(groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component")).hint("merge"), "lead", "left")
         .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"),
                 F.coalesce("lead_component", "lead").alias("lead_component")), "members")
     mixed = (known.groupBy("bucket").agg(F.max((F.col("component") != F.col("lead_component")).cast("int")).alias("open"), F.ceil(F.count("*") / tile).alias("tiles"))
              .where("open = 1").drop("open"))
     texts = saved(known.join(mixed.hint("rebalance"), "bucket").select("bucket", "doc_id", "component", "tiles"), "members")
-    dealt = (texts.join(every.select("doc_id", "bands", "body"), "doc_id").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    dealt = (texts.join(candidates.select("doc_id", "bands", "body").hint("merge"), "doc_id").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
              .select("bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "doc_id", "component", "tile", "bands", "body"))
     second = saved(dealt.groupBy("bucket", "low", "high").applyInArrow(_linked_in_tiles(width, percent), "a long, b long"), "links")
