@@ -157,6 +157,8 @@ def _second_pass(width: int, buckets: int):
         parts, size = [], 0
         for batch in batches:
             for doc, body, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "spans"))):
+                if not spans:
+                    continue
                 texts = Texts.of([zstandard.decompress(body)])
                 first = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
                 whole = texts.hashes(first, first + width)
@@ -221,7 +223,8 @@ def without_repeats(docs: DataFrame, width: int = 50, buckets: int | None = None
     found = saved(settled(docs.mapInArrow(_first_pass(width, buckets), _SENT)), "passages")
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
     open_spans = found.where("not repeated").groupBy("doc_id").agg(spans)
-    rest = settled(bodies.join(open_spans, "doc_id").select("doc_id", "body", "spans").mapInArrow(_second_pass(width, buckets), _SENT))
+    # A left join like the one below, so that Spark packs and shuffles the bodies once for both.
+    rest = settled(bodies.join(open_spans, "doc_id", "left").select("doc_id", "body", "spans").mapInArrow(_second_pass(width, buckets), _SENT))
     repeats = found.union(rest).where("repeated").groupBy("doc_id").agg(spans)
     return (bodies.join(repeats, "doc_id", "left").select("doc_id", "body", "spans")
             .mapInArrow(_cut(width), "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"))
