@@ -14,7 +14,7 @@ from capspark.llm.storage import saved
 from capspark.llm.textbytes import U64, Texts, sliced
 
 _DIGIT = 24  # bytes of a suffix that the first pass orders by
-_FLUSH = 24 << 20  # bytes of text whose suffixes a task groups before it sends them on
+_FLUSH = 12 << 20  # bytes of text whose suffixes a task groups before it sends them on
 _MANY = 16  # different surroundings of one digit that a task sends on
 
 
@@ -152,17 +152,49 @@ def _first_pass(width: int, buckets: int):
     return run
 
 
+def _covered(spans: pa.ListArray, more: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal runs that a row's spans cover, each from ``first`` up to ``last + more``: row, start and end, in order."""
+    flat = spans.flatten()
+    if not len(flat):
+        return (np.zeros(0, np.int64),) * 3
+    row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    first = flat.field("first").to_numpy() + (row << 40)  # places of different rows are far apart
+    order = np.argsort(first)
+    start, end = first[order], np.maximum.accumulate((flat.field("last").to_numpy() + (row << 40) + more)[order])
+    new = np.r_[True, start[1:] > end[:-1]]
+    start, end = start[new], end[np.r_[new[1:], True]]
+    row = start >> 40
+    return row, start - (row << 40), end - (row << 40)
+
+
+def _bodies(batch: pa.RecordBatch, rows: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, Texts]]:
+    """The texts of the given rows, about ``size`` bytes at a time."""
+    taken, texts, held = [], [], 0
+    for row in rows.tolist():
+        taken.append(row)
+        texts.append(zstandard.decompress(batch.column("body")[row].as_py()))
+        held += len(texts[-1])
+        if held >= size:
+            yield np.array(taken), Texts.of(texts)
+            taken, texts, held = [], [], 0
+    if taken:
+        yield np.array(taken), Texts.of(texts)
+
+
 def _second_pass(width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            for doc, body, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "spans"))):
-                if not spans:
-                    continue
-                texts = Texts.of([zstandard.decompress(body)])
-                first = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
-                whole = texts.hashes(first, first + width)
-                parts.append((np.full(len(first), doc), first, first, whole, whole))
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            row, start, end = _covered(batch.column("spans"), 1)
+            for rows, texts in _bodies(batch, np.unique(row)):
+                runs = slice(*np.searchsorted(row, [rows[0], rows[-1] + 1]))
+                count = (end - start)[runs]
+                first = np.repeat(start[runs] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                text = np.repeat(np.searchsorted(rows, row[runs]), count)
+                at = texts.offsets[text] + first
+                whole = texts.hashes(at, at + width)
+                parts.append((docs[rows][text], first, first, whole, whole))
                 size += len(first)
                 if size >= _FLUSH // 16:
                     yield from _sent(buckets, parts)
@@ -182,21 +214,16 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, body, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "body", "spans"))):
-                text, runs = zstandard.decompress(body), []
-                for first, last in sorted((s["first"], s["last"] + width) for s in spans or ()):
-                    if runs and first <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], last)
-                    else:
-                        runs.append([first, last])
-                edges = [0, *(x for run in runs for x in run), len(text)]
-                kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc, len(text), runs, kept))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                pa.array([[{"start": a, "end": b} for a, b in r[2]] for r in rows], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                pa.array([r[3] for r in rows], pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+            row, start, end = _covered(batch.column("spans"), width)
+            bounds = np.searchsorted(row, np.arange(len(batch) + 1))
+            lengths, kept = [], []
+            for i, body in enumerate(batch.column("body")):
+                text, runs = zstandard.decompress(body.as_py()), slice(bounds[i], bounds[i + 1])
+                lengths.append(len(text))
+                kept.append(b"".join(text[a:b] for a, b in zip([0, *end[runs].tolist()], [*start[runs].tolist(), len(text)])))
+            removed = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), removed),
+                                              pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
     return run
 
 
