@@ -67,14 +67,19 @@ def _settle(digit: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.
 
     Returns both in the order given, with the rank of a suffix's surroundings within its digit.
     """
+    repeated, kinds, rank = np.zeros(len(doc), bool), np.ones(len(doc), np.int64), np.zeros(len(doc), np.int64)
     if not len(doc):
-        return np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    order = np.lexsort((doc, around, digit))
+        return repeated, kinds, rank
+    order = np.argsort(digit)
+    same = digit[order[1:]] == digit[order[:-1]]
+    order = order[np.r_[same, False] | np.r_[False, same]]  # most digits occur once and need no more
+    if not len(order):
+        return repeated, kinds, rank
+    order = order[np.lexsort((doc[order], around[order], digit[order]))]
     d, a, o = digit[order], around[order], doc[order]
     new_digit = np.r_[True, d[1:] != d[:-1]]
     new = new_digit | np.r_[True, a[1:] != a[:-1]]
     group = np.cumsum(new) - 1
-    repeated, kinds, rank = np.empty(len(doc), bool), np.empty(len(doc), np.int64), np.empty(len(doc), np.int64)
     repeated[order] = o > o[new][group]
     at = np.cumsum(new_digit) - 1
     rank[order] = group - group[new_digit][at]
@@ -94,19 +99,27 @@ def _sent(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.Reco
     doc, first, last, digit, around = (np.concatenate(x) for x in zip(*parts))
     repeated, kinds, rank = _settle(digit, around, doc)
     crowded = ~repeated & (kinds > _MANY)
-    bucket = ((digit >> U64(32)) % U64(buckets)).astype(np.int64)
+    bucket = ((digit >> U64(32)) % U64(buckets)).astype(np.min_scalar_type(buckets))  # small numbers sort faster
     order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    done = order[(repeated | crowded)[order]]
+    told = order[~(repeated | (crowded & (rank >= _MANY)))[order]]
+    edges = np.arange(buckets + 1)
+    done_cuts, told_cuts = np.searchsorted(bucket[done], edges), np.searchsorted(bucket[told], edges)
+    length = (last - first).astype(np.uint32)
+    done_columns = doc[done], first[done], length[done], repeated[done]
+    told_columns = (doc[told], first[told], length[told], digit[told].astype(np.uint32), around[told].astype(np.uint32),
+                    (around[told] >> U64(32)).astype(np.uint16), crowded[told])
+
+    def packed(columns: tuple[np.ndarray, ...], begin: int, end: int) -> bytes:
+        """Documents and first places are written as differences."""
+        docs, places, *others = (c[begin:end] for c in columns)
+        return _pack(np.diff(docs, prepend=0), np.diff(places, prepend=0).astype(np.int32), *others)
+
     rows: list[list] = [[], [], []]
-    for b in np.flatnonzero(np.diff(cuts)).tolist():
-        rows_of = order[cuts[b]:cuts[b + 1]]
-        done = rows_of[repeated[rows_of] | crowded[rows_of]]
-        told = rows_of[~repeated[rows_of] & ~(crowded[rows_of] & (rank[rows_of] >= _MANY))]
+    for b in np.flatnonzero(np.diff(done_cuts) + np.diff(told_cuts)).tolist():
         rows[0].append(b)
-        rows[1].append(_pack(np.diff(doc[told], prepend=0), np.diff(first[told], prepend=0).astype(np.int32), (last - first)[told].astype(np.uint32),
-                             digit[told].astype(np.uint32), around[told].astype(np.uint32), (around[told] >> U64(32)).astype(np.uint16),
-                             crowded[told]))
-        rows[2].append(_pack(np.diff(doc[done], prepend=0), np.diff(first[done], prepend=0).astype(np.int32), (last - first)[done].astype(np.uint32), repeated[done]))
+        rows[1].append(packed(told_columns, *told_cuts[b:b + 2]))
+        rows[2].append(packed(done_columns, *done_cuts[b:b + 2]))
     yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())],
                                      names=["bucket", "told", "done"])
 
