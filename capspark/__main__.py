@@ -2,6 +2,7 @@
 
     python -m capspark capacity_kpis /data/capacity --show 20
     python -m capspark capacity_trend /data/capacity --output /shared/out/trend
+    python -m capspark import_csv_uploads /data/capacity --store /shared/capacity/store
 
 The job name is any ``run_<name>`` function of the ``capspark.plans`` modules;
 its result is shown or written as Parquet (a new folder; an existing one is an error).
@@ -10,6 +11,7 @@ its result is shown or written as Parquet (a new folder; an existing one is an e
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from capspark.plans import capacity, ingestion, ledger_reports, maintenance, reconciliation, streams, trends
 from capspark.session import build_session
@@ -34,9 +36,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--store", help="folder of a lasting ledger store, for jobs that add to the ledger")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    if args.store and "store_folder" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} adds nothing to a ledger store")
     spark = build_session(args.master)
-    result = available[args.job](spark, args.folder)
+    result = job(spark, args.folder, **({"store_folder": args.store} if args.store else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

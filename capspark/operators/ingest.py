@@ -85,9 +85,10 @@ def validate_manual_events(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "server", reject_reason().alias("reject_reason"))
 
 
-def to_ledger_units(requests: DataFrame) -> DataFrame:
+def to_ledger_units(requests: DataFrame, *more: Column) -> DataFrame:
     """Form values in ledger units: RAM GB to MB, NULL as 0, four decimals
-    (a value too large for the ledger's decimal becomes NULL rather than failing the batch)."""
+    (a value too large for the ledger's decimal becomes NULL rather than failing the batch).
+    ``more`` columns are carried along."""
     def delta(c: Column) -> Column:
         return F.coalesce(c, F.lit(0.0)).try_cast(DELTA)
     return requests.select(
@@ -96,6 +97,7 @@ def to_ledger_units(requests: DataFrame) -> DataFrame:
         delta(F.col("cpu")).alias("cpu_delta"),
         delta(F.col("ram") * 1024.0).alias("ram_delta_gb"),
         delta(F.col("storage")).alias("storage_delta_gb"),
+        *more,
     )
 
 
@@ -126,8 +128,7 @@ def _ledger_rows(df: DataFrame, source: str, keep: tuple[str, ...] = ()) -> Data
 def submit_manual_events(requests: DataFrame, inv: DataFrame, first_id: int) -> DataFrame:
     """Accepted requests as MANUAL ledger rows (request_id first), ids in submit order."""
     accepted = requests.filter(reject_reason().isNull())
-    units = to_ledger_units(accepted).join(
-        accepted.select("request_id", F.col("submitted_at").alias("event_time")), "request_id")
+    units = to_ledger_units(accepted, F.col("submitted_at").alias("event_time"))
     flagged = flag_pending_inventory(units, inv, "assetuniquename")
     with_ids = with_new_ids(flagged, first_id, order=[F.col("event_time").asc_nulls_last(), F.col("request_id")])
     return _ledger_rows(with_ids, "MANUAL", keep=("request_id",))

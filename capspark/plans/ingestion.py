@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from capspark.operators import ingest
 from capspark.plans.capacity import open_tables
 from capspark.schemas import LEDGER_COLUMNS
-from capspark.session import new_run_dir
 from capspark.sources.store import LedgerStore
-from capspark.sources.tables import table_path
 from capspark.sources.uploads import read_event_uploads
 
 
@@ -47,16 +45,18 @@ def run_flag_pending_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _append_new(store: LedgerStore, inputs: DataFrame, key: str, report_kind: str, batch: str,
-                report: Callable[[DataFrame], DataFrame], rows: Callable[[DataFrame, int], DataFrame]) -> dict:
+                report: Callable[[DataFrame], DataFrame], rows: Callable[[DataFrame, int], DataFrame],
+                all_reported: bool = False) -> dict:
     """Append the ledger rows of inputs not handled yet, then their report.
 
     The rows go first: an input counts as handled once the ledger holds it or a
     report names it, so a run that stops between the two writes loses nothing,
-    and its rerun adds no row twice and writes the missing report.
+    and its rerun adds no row twice and writes the missing report.  Where reports
+    name every input (``all_reported``), only ledger batches without one are searched.
     """
     reported = store.keys_in(report_kind, key)
     unreported = inputs.join(reported, key, "left_anti")
-    todo = unreported.join(store.keys_in("capacity_events", key), key, "left_anti")
+    todo = unreported.join(store.keys_in("capacity_events", key, without=report_kind if all_reported else None), key, "left_anti")
     with store.numbering():
         wrote = store.append("capacity_events", batch, rows(todo, store.next_id()))
     store.append(report_kind, batch, report(unreported).withColumn("batch", F.lit(batch)))
@@ -72,7 +72,7 @@ def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame, b
     """
     batch = batch or f"csv-{uuid.uuid4().hex}"
     return _append_new(store, files, "upload_id", "import_reports", batch, ingest.upload_validation,
-                       lambda todo, first_id: ingest.import_csv_rows(todo, inventory, first_id))
+                       lambda todo, first_id: ingest.import_csv_rows(todo, inventory, first_id), all_reported=True)
 
 
 def submit_requests(store: LedgerStore, requests: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
@@ -83,23 +83,20 @@ def submit_requests(store: LedgerStore, requests: DataFrame, inventory: DataFram
                        lambda todo, first_id: ingest.submit_manual_events(todo, inventory, first_id))
 
 
-def _store_over(spark: SparkSession, root: str, job: str) -> LedgerStore:
-    return LedgerStore(spark, new_run_dir(spark, job), base_ledger=table_path(root, "capacity_events"),
-                       base_marks=table_path(root, "reconcile_marks"))
-
-
-def run_import_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Import all uploads of ``root`` into a fresh store beside it; returns the appended rows."""
+def run_import_csv_uploads(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Import all uploads of ``root`` that the store in ``store_folder``, by default a fresh one, doesn't have yet;
+    returns the appended rows."""
     t = open_tables(spark, root)
-    store = _store_over(spark, root, "import-csv")
+    store = LedgerStore.over(spark, root, "import-csv", store_folder)
     result = import_uploads(store, t.upload_files, t.inventory)
     return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select(*LEDGER_COLUMNS)
 
 
-def run_submit_manual_events(spark: SparkSession, root: str) -> DataFrame:
-    """Submit all form requests of ``root`` into a fresh store; returns the appended rows."""
+def run_submit_manual_events(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Submit all form requests of ``root`` that the store in ``store_folder``, by default a fresh one, doesn't have yet;
+    returns the appended rows."""
     t = open_tables(spark, root)
-    store = _store_over(spark, root, "submit-manual")
+    store = LedgerStore.over(spark, root, "submit-manual", store_folder)
     result = submit_requests(store, t.manual_requests, t.inventory)
     return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select("request_id", *LEDGER_COLUMNS)
 

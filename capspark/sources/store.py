@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capspark.schemas import LEDGER, LEDGER_COLUMNS, MARKS
+from capspark.session import new_run_dir
+from capspark.sources.tables import table_path
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -132,6 +134,12 @@ class LedgerStore:
         self.base_marks = base_marks
         self._base_max_id: int | None = None
 
+    @classmethod
+    def over(cls, spark: SparkSession, tables: str, job: str, folder: str | None = None) -> LedgerStore:
+        """The store in ``folder``, or a new one for this run of ``job``, on top of the ledger and marks in ``tables``."""
+        return cls(spark, folder or new_run_dir(spark, job), base_ledger=table_path(tables, "capacity_events"),
+                   base_marks=table_path(tables, "reconcile_marks"))
+
     def dataset(self, kind: str) -> str:
         return os.path.join(self.root, kind)
 
@@ -176,11 +184,15 @@ class LedgerStore:
         high = batch.agg(F.max("id").alias("max_id")).select(F.lit(name).alias("batch"), "max_id")
         high.write.mode("overwrite").parquet(self.batch_path("id_high_water", name))
 
-    def read(self, kind: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def read(self, kind: str, schema: T.StructType | None = None, without: str | None = None) -> DataFrame | None:
         """The committed batches of ``kind`` (those holding ``_SUCCESS``), with
         ``schema`` when given; None when nothing was committed.  A batch caught
-        half-way through its commit is never read."""
-        paths = [self.batch_path(kind, name) for name in self.batches(kind)]
+        half-way through its commit is never read, nor is one whose name ``without``,
+        another kind, has too."""
+        names = self.batches(kind)
+        if without:
+            names = sorted(set(names) - set(self.batches(without)))
+        paths = [self.batch_path(kind, name) for name in names]
         if not paths:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -239,10 +251,10 @@ class LedgerStore:
                 high = max(high, int(batch.agg(F.max("id")).first()[0] or 0))
         return high + 1
 
-    def keys_in(self, kind: str, column: str, dtype: str = "bigint") -> DataFrame:
-        """Distinct values of a bookkeeping column carried by the batches of ``kind``."""
+    def keys_in(self, kind: str, column: str, dtype: str = "bigint", without: str | None = None) -> DataFrame:
+        """Distinct values of a bookkeeping column carried by the batches of ``kind`` (see ``read`` for ``without``)."""
         written = self.read(kind, T.StructType([T.StructField(column, T.LongType() if dtype == "bigint"
-                                                              else T.StringType())]))
+                                                              else T.StringType())]), without)
         if written is None:
             return self.spark.createDataFrame([], f"{column} {dtype}")
         return written.filter(F.col(column).isNotNull()).distinct()

@@ -142,7 +142,7 @@ def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame
 def stream_kpi_refresh(changes: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
                        config: Callable[[], DataFrame], checkpoint: str, trigger: dict | None = None,
                        as_of: Callable[[], dt.date] = lambda: utc_now().date()) -> StreamingQuery:
-    """Recompute the KPI, alert and trend snapshot after every batch of changes.
+    """Rerun the full dashboard refresh after every batch of changes.
 
     Nothing is kept incrementally: a mark can lower usage and the largest RAM
     delta cannot be retracted, so each refresh recomputes from the current tables.
@@ -150,7 +150,7 @@ def stream_kpi_refresh(changes: DataFrame, store: LedgerStore, inventory: Callab
     token = _token(store.spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_snapshot(store, inventory(), config(), f"refresh-{token}-{batch_id}", as_of())
+        refresh_snapshot(store, inventory(), config(), f"refresh-{token}-{batch_id}", as_of(), listings=True)
     return _start(changes, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL}, "kpi_refresh")
 
 

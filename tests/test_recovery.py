@@ -10,7 +10,8 @@ import pytest
 from capspark.operators import ingest, maintenance
 from capspark.operators.trends import headroom_runway
 from capspark.plans.ingestion import import_uploads
-from capspark.plans.maintenance import migrate_table, reconcile_store
+from capspark.plans.ingestion import run_import_csv_uploads, run_submit_manual_events
+from capspark.plans.maintenance import migrate_table, reconcile_store, run_auto_reconcile, run_capacity_snapshot_history
 from capspark.schemas import INVENTORY
 from capspark.session import shared_dir
 from capspark.sources.store import LedgerStore, lock, read_line
@@ -117,3 +118,24 @@ def test_cluster_needs_a_shared_folder():
         conf = {}
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(Session())
+
+
+def test_jobs_keep_a_ledger(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "store")
+    for job in (run_import_csv_uploads, run_submit_manual_events, run_auto_reconcile):
+        assert job(spark, sf0001, store_folder=folder).count() > 0
+        assert job(spark, sf0001, store_folder=folder).count() == 0
+    run_capacity_snapshot_history(spark, sf0001, store_folder=folder)
+    history = run_capacity_snapshot_history(spark, sf0001, store_folder=folder)
+    assert history.select("refreshed_at").distinct().count() == 2
+    ledger = LedgerStore.over(spark, sf0001, "read", folder).ledger()
+    assert ledger.count() == ledger.select("id").distinct().count()
+
+
+def test_reported_batches_are_not_searched_again(spark, tmp_path, inventory):
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    for i in (1, 2):
+        import_uploads(store, _files(spark, i), inventory)
+    assert store.read("capacity_events", without="import_reports") is None
+    import_uploads(store, _files(spark, 1, 2), inventory)
+    assert store.ledger().count() == 2
