@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,16 @@ _SLOTS = 1 << 18
 _RUNS = (5, 4, 3, 2, 1)
 
 
+def _tally(texts: list[bytes], hashed: Callable[[Texts], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes that ``hashed`` finds in the texts and how often each occurs, counted a few texts at a time."""
+    keys, times = np.zeros(0, U64), np.zeros(0, np.int64)
+    for i in range(0, len(texts), 256):
+        more, n = np.unique(hashed(Texts.of(texts[i:i + 256]).lowered()), return_counts=True)
+        keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
+        times = np.bincount(place, np.concatenate([times, n]), len(keys)).astype(np.int64)
+    return keys, times
+
+
 @dataclass
 class Frequencies:
     """Log frequency of hashed words or runs in each language, less its mean over the languages."""
@@ -25,23 +35,23 @@ class Frequencies:
     logs: np.ndarray
 
     @classmethod
-    def counted(cls, hashes: list[np.ndarray], most: int, least: int) -> Frequencies:
-        """From the hashes seen in each language: the ``most`` frequent of those seen ``least`` times or more.
+    def counted(cls, hashes: list[tuple[np.ndarray, np.ndarray]], most: int, least: int) -> Frequencies:
+        """From the hashes seen in each language, with their counts: the ``most`` frequent of those seen ``least`` times or more.
 
         Each has a slot of its own in a table; of several that want one slot, the most frequent gets it.
         """
-        every, total = np.unique(np.concatenate(hashes), return_counts=True)
+        every, place = np.unique(np.concatenate([known for known, _ in hashes]), return_inverse=True)
+        total = np.bincount(place, np.concatenate([times for _, times in hashes]), len(every)).astype(np.int64)
         chosen = np.argsort(-total, kind="stable")[:most]
         chosen = every[chosen[total[chosen] >= least]]
         slots = (chosen % U64(_SLOTS)).astype(np.int64)
         _, first = np.unique(slots, return_index=True)
         keys, slots = chosen[first], slots[first]
         counts = np.zeros((len(keys), len(hashes)))
-        for j, seen in enumerate(hashes):
-            known, times = np.unique(seen, return_counts=True)
+        for j, (known, times) in enumerate(hashes):
             at = np.searchsorted(known, keys)
             at[at == len(known)] = 0
-            counts[:, j] = np.log((np.where(known[at] == keys, times[at], 0) + 0.1 if len(known) else 0.1) / (len(seen) + 1))
+            counts[:, j] = np.log((np.where(known[at] == keys, times[at], 0) + 0.1 if len(known) else 0.1) / (times.sum() + 1))
         table = np.zeros(_SLOTS, U64)
         table[slots] = keys
         logs = np.zeros((_SLOTS, len(hashes)), np.float32)
@@ -75,9 +85,9 @@ class LanguageModel:
         languages = sorted(texts)
         if not languages:
             return cls([], None, {})
-        flat = [Texts.of(texts[name]).lowered() for name in languages]
-        words = Frequencies.counted([t.hashes(*t.words[:2]) for t in flat], 1 << 16, 2)
-        return cls(languages, words, {n: Frequencies.counted([_runs(t, *t.words[:2], n)[0] for t in flat], 1 << 16, 2) for n in _RUNS})
+        every = [texts[name] for name in languages]
+        words = Frequencies.counted([_tally(t, lambda x: x.hashes(*x.words[:2])) for t in every], 1 << 16, 2)
+        return cls(languages, words, {n: Frequencies.counted([_tally(t, lambda x: _runs(x, *x.words[:2], n)[0]) for t in every], 1 << 16, 2) for n in _RUNS})
 
     def scores(self, texts: Texts) -> np.ndarray:
         """One row per text with the chance of each language.
