@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Runs of at least 20 characters of keys and tokens that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Runs of at least 20 characters of keys and tokens.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
-#: Character classes, each with the entropy in bits that a window of a random string of that class reaches.
-CLASSES = (("^[0-9A-Fa-f-]+$", 3.0), ("", 3.9))
-#: Known forms that look random but aren't secret: numbers and dates, identifiers in the 8-4-4-4-12 form, words joined by
-#: signs with at most a short number.
-ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^([A-Za-z]*[+/_=-])*[A-Za-z]*[0-9]{0,4}([+/_=-][A-Za-z]*)*$")
+#: Known forms that look random but aren't secret: numbers and dates, identifiers in the 8-4-4-4-12 form, words of the
+#: letters a to f joined by dashes with at most a short number.
+ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^([A-Fa-f]*-)*[A-Fa-f]*[0-9]{0,4}(-[A-Fa-f]*)*$")
+#: Strings of this class hold too few letters to tell words by; 20 random characters have at least so many bits of entropy.
+HEXADECIMAL, HEXADECIMAL_BITS = r"^[0-9A-Fa-f-]+$", 3.0
+#: Other classes, by 20 characters in a row: the entropy in bits that 99 % of random ones reach, and the largest share of
+#: neighbours that are usual in words.  Of the latter, 98 % of random ones have less.  Letters of one case alone are mostly
+#: words, so they must look less like any.
+CLASSES = (("[a-z].*[A-Z]|[A-Z].*[a-z]", 3.5, 0.4), ("[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", 3.25, 0.4), ("[A-Za-z]", 3.25, 0.3))
+#: Places where two letters begin that often stand together in words of European languages, and where any two neighbours
+#: begin that aren't both digits.
+USUAL = (r"(?=[a-z]{2}|[A-Z]{2}|[A-Z][a-z])(?i)(?=a[bcdgiklmnrstu]|b[aeil]|c[aehiot]|d[aeiou]|e[acdfgiklmnprstx]|f[io]|g[eu]|h[aeo]"
+         r"|i[abcdefgklmnorstv]|k[aeo]|l[aeilotu]|m[aeiops]|n[acdegiostuv]|o[cdlmnprstu]|p[aelor]|qu|r[adegimostu]|s[aceiopstu]"
+         r"|t[aehiorstu]|u[eilmnrst]|v[aei]|xt|ze)")
+NEIGHBOURS = r"(?=[A-Za-z0-9]{2})(?![0-9]{2})"
 
 
 def _found(text: str, pattern: str, kind: int, holds: str) -> str:
@@ -35,22 +45,20 @@ def _found(text: str, pattern: str, kind: int, holds: str) -> str:
         else {nothing} end"""
 
 
-def top_entropy(word: str, window: int = 20) -> str:
-    """SQL for the highest Shannon entropy, in bits, of ``window`` characters in a row of the ASCII string ``word``.
+def _entropy(word: str) -> str:
+    """SQL for the Shannon entropy, in bits, of the characters of ``word``."""
+    others = f"length(replace({word}, c, ''))"
+    return f"log2(length({word})) - aggregate(regexp_extract_all({word}, '.', 0), 0D, (a, c) -> a + log2(length({word}) - {others})) / length({word})"
 
-    Keeps the count of each character in the window and the sum of n * log2(n) over them.  Each step adds one
-    character and drops one, and corrects the sum by those two counts.
+
+def _some_window(word: str, holds: str) -> str:
+    """SQL for whether ``holds`` is true of any 20 characters ``w`` in a row of ``word``.
+
+    Long strings are gone through in pieces that overlap, so that time and memory don't grow with the square of their length.
     """
-    g = lambda n: f"if({n} > 1, ({n}) * log2({n}), 0D)"
-    new, old = f"ascii(substr({word}, i, 1))", f"if(i > {window}, ascii(substr({word}, i - {window}, 1)), -1)"
-    counts = "transform(a.n, (v, k) -> v + if(k = c.new, 1, 0) - if(k = c.old, 1, 0))"
-    total = f"""a.total + if(c.new = c.old, 0D, {g('a.n[c.new] + 1')} - {g('a.n[c.new]')}
-        + if(c.old < 0, 0D, {g('a.n[greatest(c.old, 0)] - 1')} - {g('a.n[greatest(c.old, 0)]')}))"""
-    return f"""aggregate(transform(sequence(1, length({word})), i -> struct(i as i, {new} as new, {old} as old)),
-        struct(array_repeat(0, 128) as n, 0D as total, 0D as top),
-        (a, c) -> struct({counts} as n, {total} as total,
-            if(c.i >= {window}, greatest(a.top, log2({window}) - ({total}) / {window}), a.top) as top),
-        a -> a.top)"""
+    piece = "(.{1,1000})(?=(.{0,19}))"
+    pieces = f"zip_with(regexp_extract_all({word}, '{piece}', 1), regexp_extract_all({word}, '{piece}', 2), (a, b) -> concat(a, b))"
+    return f"exists({pieces}, p -> exists(regexp_extract_all(p, '(?=(.{{20}}))', 1), w -> {holds}))"
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -59,16 +67,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Places are code points, ``end`` exclusive; ``kind`` is one of ``KINDS``.  Null and empty texts have none.  Every row
     stays, repeated ones too, and other columns are carried along; one named ``secrets`` is replaced.
 
-    Kinds with a fixed form may overlap one another.  A random string counts where it overlaps none of those, some
-    window of it has the entropy of its character class, and it has no allowed form.
+    Kinds with a fixed form may overlap one another.  A random string counts where it overlaps none of those, has no
+    allowed form, and 20 characters of it in a row have the entropy of their character class and don't look like words.
     """
     quoted = lambda pattern: pattern.replace("\\", "\\\\").replace("'", "\\'")
     grouped = f"length(regexp_extract(m[i], '{quoted(ASSIGN)}', 2)) >= 6"
     fixed = f"concat({_found('_text', ASSIGN, 0, grouped)}, {_found('_text', ACCESS, 1, 'true')}, {_found('_text', HEX, 2, 'true')})"
     allowed = " or ".join(f"s.match rlike '{quoted(form)}'" for form in ALLOWED)
-    least = "case " + " ".join(f"when s.match rlike '{quoted(form)}' then {bits}D" for form, bits in CLASSES) + " end"
+    unusual = "case " + " ".join(f"when w rlike '{form}' then regexp_count(w, '{USUAL}') <= {most}D * regexp_count(w, '{NEIGHBOURS}') and {_entropy('w')} >= {bits}D" for form, bits, most in CLASSES) + " else false end"
     random = f"""filter(_strings, s -> not exists(_fixed, f -> f.start < s.end and s.start < f.end) and not ({allowed})
-        and {top_entropy('s.match')} >= {least})"""
+        and if(s.match rlike '{HEXADECIMAL}', {_some_window('s.match', f"{_entropy('w')} >= {HEXADECIMAL_BITS}D")}, {_some_window('s.match', unusual)}))"""
     named = "element_at(array({}), s.kind + 1)".format(", ".join(f"'{k}'" for k in KINDS))
     return (docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
             .withColumn("_fixed", F.expr(fixed)).withColumn("_strings", F.expr(_found("_text", CANDIDATE, 3, "true")))

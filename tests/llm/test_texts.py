@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -132,6 +133,29 @@ def test_secrets(docs, spark):
     assert find_secrets(docs).count() == docs.count()
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase + digits, ascii_uppercase + digits, ascii_uppercase + "234567", ascii_letters + digits, ascii_letters + digits + "+/", ascii_letters])
+@pytest.mark.parametrize("length", [20, 32])
+def test_random_tokens_of_each_class_are_found(spark, alphabet, length):
+    r = random.Random(7)
+    tokens = ["".join(r.choices(alphabet, k=length)) for _ in range(1000)]  # made up for the test
+    rows = [(i, f"see {token} there") for i, token in enumerate(tokens)]
+    found = [[(s.start, s.end) for s in row.secrets] for row in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert found.count([(4, 4 + length)]) >= 960
+
+
+def test_words_are_no_random_tokens(spark):
+    words = ["state-of-the-art-information-system", "Donaudampfschifffahrtsgesellschaft", "getElementsByTagNameAndAttribute", "/2024/01/15/how-to-write-better-reports",
+             "reports/2023/summary_of_results_2", "x" * 3000, "ab-" * 2000, "=" * 50, "INTERNATIONAL_ORGANIZATION_2019", "build-20240115-103045-1234"]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")).collect()
+    assert [words[r.doc_id] for r in rows if r.secrets] == []
+
+
+def test_a_random_token_far_inside_a_long_string_is_found(spark):
+    token = "k3v9x0q7z2m5w8h1j4t6"  # made up for the test
+    rows = [(i, "ab-" * 330 + "-" * i + token + "-ab" * 400) for i in range(0, 40, 3)]
+    assert all(len(r.secrets) == 1 for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
 def test_packing_round_trip(docs, texts):
     rows = sorted(pack_documents(docs).collect(), key=lambda r: (r.sequence_id, r.offset))
     plain, ids, end = Tokenizer.from_file(tokenizer_path()), {}, {}
