@@ -93,6 +93,9 @@ def _sent(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.Reco
     A suffix whose surroundings an earlier document of this task has is settled here.  Of a digit with very many
     surroundings all suffixes go to the next pass at once, and only a few are sent on, so that a phrase which many
     documents share doesn't fill a bucket.
+
+    Half of the digit's hash is sent, and all of that of the surroundings: together with the bucket over 96 bits, so that
+    different strings don't pass for equal among billions.
     """
     if not parts:
         return
@@ -107,8 +110,7 @@ def _sent(buckets: int, parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.Reco
     done_cuts, told_cuts = np.searchsorted(bucket[done], edges), np.searchsorted(bucket[told], edges)
     length = (last - first).astype(np.uint32)
     done_columns = doc[done], first[done], length[done], repeated[done]
-    told_columns = (doc[told], first[told], length[told], digit[told].astype(np.uint32), around[told].astype(np.uint32),
-                    (around[told] >> U64(32)).astype(np.uint16), crowded[told])
+    told_columns = (doc[told], first[told], length[told], digit[told].astype(np.uint32), around[told], crowded[told])
 
     def packed(columns: tuple[np.ndarray, ...], begin: int, end: int) -> bytes:
         """Documents and first places are written as differences."""
@@ -137,8 +139,8 @@ def _found(table: pa.Table) -> pa.Table:
 
     told, done = table.column("told").to_pylist(), table.column("done").to_pylist()
     doc, first = places(told)
-    _, _, length, digit, low, high, crowded = _unpack(told, [np.int64, np.int32, np.uint32, np.uint32, np.uint32, np.uint16, bool])
-    repeated, kinds, _ = _settle(digit, low.astype(U64) | (high.astype(U64) << U64(32)), doc)
+    _, _, length, digit, around, crowded = _unpack(told, [np.int64, np.int32, np.uint32, np.uint32, U64, bool])
+    repeated, kinds, _ = _settle(digit, around, doc)
     out = (repeated | (kinds > 1)) & ~crowded  # the task that found a digit crowded has reported its suffixes itself
     more_doc, more_first = places(done)
     _, _, more_length, more_repeated = _unpack(done, [np.int64, np.int32, np.uint32, bool])
@@ -206,8 +208,7 @@ def _second_pass(width: int, buckets: int):
                 first = np.repeat(start[runs] - np.cumsum(count) + count, count) + np.arange(count.sum())
                 text = np.repeat(np.searchsorted(rows, row[runs]), count)
                 at = texts.offsets[text] + first
-                whole = texts.hashes(at, at + width)
-                parts.append((docs[rows][text], first, first, whole, whole))
+                parts.append((docs[rows][text], first, first, texts.hashes(at, at + width), texts.hashes(at, at + width, other=True)))
                 size += len(first)
                 if size >= _FLUSH // 16:
                     yield from _sent(buckets, parts)

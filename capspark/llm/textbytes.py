@@ -11,7 +11,8 @@ import pyarrow as pa
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_CODES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=U64) * U64(2) + U64(1)
+#: Two numbers for each byte, for two hashes that don't depend on one another.
+_CODES, _OTHER_CODES = (np.random.default_rng(seed).integers(0, 1 << 63, 256, dtype=U64) * U64(2) + U64(1) for seed in (5, 6))
 #: Space and the control characters tab to carriage return separate words; every other byte belongs to one.
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -52,15 +53,22 @@ class Texts:
         """With A-Z in lower case."""
         return Texts(_LOWER[self.data], self.offsets)
 
-    @cached_property
-    def _prefix(self) -> np.ndarray:
+    def _sums(self, codes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.data) + 1, U64)
-        np.cumsum(_CODES[self.data] * _powers(_BASE, len(self.data)), out=out[1:])
+        np.cumsum(codes[self.data] * _powers(_BASE, len(self.data)), out=out[1:])
         return out
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the bytes from each start to its end; equal bytes hash alike anywhere."""
-        total = (self._prefix[ends] - self._prefix[starts]) * _powers(_INVERSE, len(self.data) + 1)[starts]
+    @cached_property
+    def _prefix(self) -> np.ndarray:
+        return self._sums(_CODES)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, other: bool = False) -> np.ndarray:
+        """A 64-bit hash of the bytes from each start to its end; equal bytes hash alike anywhere.
+
+        With ``other``, a second hash: different bytes that agree in one agree in the other only by a new chance.
+        """
+        prefix = self._sums(_OTHER_CODES) if other else self._prefix
+        total = (prefix[ends] - prefix[starts]) * _powers(_INVERSE, len(self.data) + 1)[starts]
         return mix(total + (ends - starts).astype(U64))
 
     def windows(self, width: int) -> np.ndarray:

@@ -97,6 +97,15 @@ def test_repeated_passages(docs, texts):
         seen |= {data[p:p + 50] for p in range(len(data) - 49)}
 
 
+def test_passages_with_similar_hashes_are_no_repeats(spark):
+    """Each pair's hashes agree in 48 bits, and parts of all texts occur elsewhere, so that whole passages are compared."""
+    pair = ["hkfdbjmvegjgryqstxgtthgblvvvvmbkpjliwdbcfmwqhkjzrw", "spwvnibvtihjzjlbsdbsoswvfyubazjwjyazpehyskrogwycek"]
+    other = ["rtfozjmpyeyyhneczozokcftgcgqzivthmugxduruayrmppjrh", "qrjisbbszqsvkephalbqucktcqiwesvqducqkpddlhlydbhvkl"]
+    texts = [*pair, *other, *("1" * 25 + text[1:] for text in pair + other), *(text[:-1] + "2" * 25 for text in pair + other)]
+    rows = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), buckets=1).collect()
+    assert [bytes(r.kept).decode() for r in sorted(rows, key=lambda r: r.doc_id)] == texts
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates(docs, texts, width):
     sets, group = {}, {i: i for i in texts}
