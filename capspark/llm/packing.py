@@ -8,13 +8,14 @@ from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +36,8 @@ class Encoder(dict):
     """Token ids of texts, as little-endian unsigned 32-bit numbers, by a byte-level BPE vocabulary file.
 
     A space before a word always opens a new piece, so a text's ids are those of its words joined, and each word is
-    encoded once.  Texts with other white space beside a space are encoded whole.
+    encoded once.  Texts with other white space beside a space are encoded whole.  Texts that contain one of the file's
+    added tokens, such as an end marker, go through the slower ``tokenizers``, which gives those tokens their own ids.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,10 +47,14 @@ class Encoder(dict):
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         with open(vocabulary, encoding="utf-8") as file:
             data = json.load(file)
-        special = {t["content"] for t in data["added_tokens"]}
-        ranks = {bytes(byte[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in special}
+        self.vocabulary, self.added = vocabulary, [t["content"] for t in data["added_tokens"]]
+        ranks = {bytes(byte[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in self.added}
         self.whole = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.vocabulary)
+
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Unsafe
@@ -58,6 +64,8 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *words = text.split(" ")
         try:
             return array("I", self.whole(first)).tobytes() + b"".join(map(self.__getitem__, words))

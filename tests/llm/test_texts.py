@@ -26,7 +26,7 @@ from capspark.llm.toxicity import learned_toxicity, toxicity_scores
 from capspark.llm.weak_labels import quality_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD = [None, "", " \n\t", "a", "é ß 漢字 \U0001f600", "x" * 3000, "one two three  four \n five ", " lead", "tail ", "a\n\nb\n\na\n\nb"]
+ODD = [None, "", " \n\t", "a", "é ß 漢字 \U0001f600", "x" * 3000, "one two three  four \n five ", " lead", "tail ", "a\n\nb\n\na\n\nb", "one<|endoftext|>two", "<|endoftext|> a  <|endoftext|><|endoftext|>\n b <|endoftext"]
 
 
 def _prose(seed: int, n: int, letters: str = "abcdefgh") -> str:
