@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capspark.llm.linear import sampled_texts
@@ -121,14 +121,13 @@ def languages_of(docs: DataFrame, labelled: DataFrame, most: int = 8000) -> Data
     """``doc_id``, ``language`` and ``score``, its probability, from each document's whole text alone.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``labelled`` needs ``doc_id`` and ``lang``, of which up to ``most``
-    rows are learned from, the same number of each language as far as they go.  Null texts and those without a letter
+    rows are learned from, the same number of each language as far as they go.  Texts over 50,000 bytes are learned from
+    by passages, and only where a language has too few shorter ones.  Null texts and those without a letter
     are ``und`` with score 0, and so is every text if no row has a language.  Repeated rows are scored each.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= most)
-    chosen = rows.orderBy("turn", "lang").limit(most).select("doc_id", "lang")
+    rows = labelled.where(F.col("lang").isNotNull()).select("doc_id", "lang")
     texts: dict[str, list[bytes]] = {}
-    for _, lang, text in sampled_texts(docs, chosen, most):
+    for _, lang, text in sampled_texts(docs, rows, most, each="lang"):
         texts.setdefault(lang, []).append(text)
     model = LanguageModel.learned(texts)
 

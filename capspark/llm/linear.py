@@ -5,21 +5,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capspark.llm.textbytes import U64, Texts
 
 
-def sampled_texts(docs: DataFrame, rows: DataFrame, most: int, longest: int = 50_000) -> list[tuple]:
+def sampled_texts(docs: DataFrame, rows: DataFrame, most: int, longest: int = 50_000, each: str | None = None) -> list[tuple]:
     """Up to ``most`` rows of ``rows`` (``doc_id`` and others) with their document's text, as (others ..., text as bytes).
 
-    Takes those whose hashed ids come first, so that the choice doesn't depend on how the tables are stored.  Texts of
-    more than ``longest`` bytes are left out; so the driver never holds more than ``most * longest`` bytes.
+    Takes those whose hashed ids come first, so that the choice doesn't depend on how the tables are stored; with
+    ``each``, the same number for each value of that column as far as they go.  Texts of more than ``longest`` bytes
+    come after all others, and five passages from all over such a text stand for it; so the driver never holds more than
+    ``most * longest`` bytes, and what only long texts show is learned too.
     """
-    chosen = rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(most)
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text")).where(F.octet_length("_text") <= longest)
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", *(c for c in rows.columns if c != "doc_id"), F.encode("_text", "UTF-8").alias("_text"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    long = docs.where(F.octet_length(text) > longest).select("doc_id").distinct().withColumn("_long", F.lit(True))
+    ranked, order = rows.join(long, "doc_id", "left"), [F.col("_long").isNotNull(), F.xxhash64("doc_id"), *rows.columns]
+    if each:
+        turn = F.row_number().over(Window.partitionBy(each).orderBy(*order))
+        ranked, order = ranked.withColumn("_turn", turn).where(F.col("_turn") <= most), ["_turn", each]
+    chosen = ranked.orderBy(*order).limit(most).select(rows.columns)
+    size = longest // 20 - 1  # characters of up to four bytes
+    passages = f"concat_ws('\n', transform(sequence(0, 4), i -> substr(_text, cast(1 + i * (length(_text) - {size}) div 4 as int), {size})))"
+    found = (docs.select("doc_id", text.alias("_text")).join(F.broadcast(chosen), "doc_id")
+             .withColumn("_text", F.expr(f"encode(if(octet_length(_text) > {longest}, {passages}, _text), 'UTF-8')"))
+             .select("doc_id", *(c for c in rows.columns if c != "doc_id"), "_text"))
     table = found.toArrow().to_pydict()
     return sorted(zip(*table.values()), key=lambda row: (row[0], str(row[1:-1])))
 

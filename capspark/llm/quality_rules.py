@@ -43,7 +43,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, least_words: int = 50,
     ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (see ``text_stats``); ``quality``, the
     probability; ``base_failed``, fewer than ``least_words`` words or more than ``most_repeated`` percent of them in
     repeated runs; and ``kept``, not failed and a probability of ``least`` or more.  Null texts are empty: no words, so
-    they fail.  Repeated rows are judged each; without labels only the counts decide.
+    they fail.  Repeated rows are judged each; without labels only the counts decide.  Texts over 50,000 bytes are learned
+    from by passages, and only where a label has too few shorter ones.
     """
     scorer, slope, offset = learned_quality(docs, labels)
 

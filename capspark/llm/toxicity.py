@@ -128,7 +128,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = 3000) -> Dat
     """``doc_id`` and ``score``, the probability that the document is toxic, from its whole text alone.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; ``labels`` needs ``doc_id`` and ``toxic`` (1, 0 or null), of which up
-    to ``most`` rows of each value are learned from.  Null and empty texts get the score of a text without any known
+    to ``most`` rows of each value are learned from.  Texts over 50,000 bytes are learned from by passages, and only where
+    a value has too few shorter ones.  Null and empty texts get the score of a text without any known
     run.  Repeated rows are scored each; without labels of both kinds all scores are alike.
     """
     rows = [row for label in (0, 1) for row in sampled_texts(docs, labels.where(F.col("toxic") == label).select("doc_id", "toxic"), most)]

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from capspark.llm.embeddings import near_vectors
 from capspark.llm.language import languages_of
+from capspark.llm.linear import sampled_texts
 from capspark.llm.mixing import mix_sources, mixed_texts
 from capspark.llm.near_duplicates import near_duplicates, shingle_sets, sketches
 from capspark.llm.packing import fillings, pack_documents, tokenizer_path
@@ -212,6 +213,18 @@ def test_language_backs_off_to_letters(spark):
     assert all(got[i][0] == lang for i, _, lang in rows) and all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_what_only_long_texts_show_is_learned(spark):
+    rows = [(i, "one two three four " * (i + 5), "aa", 0, 1) for i in range(20)] + [(i, "uno dos idiots cuatro " * 4000, "zz", 1, 0) for i in range(20, 32)]
+    new = [(100, "one two three four", None, None, None), (101, "uno dos idiots cuatro", None, None, None)]
+    table = spark.createDataFrame(rows + new, "doc_id long, text string, lang string, toxic int, quality int")
+    assert {r.doc_id: r.language for r in languages_of(table, table).where("doc_id >= 100").collect()} == {100: "aa", 101: "zz"}
+    for scores in (toxicity_scores(table, table).select("doc_id", "score"), quality_verdicts(table, table).select("doc_id", F.expr("1 - quality"))):
+        score = dict(map(tuple, scores.where("doc_id >= 100").collect()))
+        assert score[100] < 0.5 < score[101]
+    sample = sampled_texts(table, table.where("doc_id < 100").select("doc_id", "lang"), 25)
+    assert [len(text) <= 50_000 for *_, text in sample] == [True] * 25 and [lang for _, lang, _ in sample].count("aa") == 20
+
+
 def test_toxicity_ignores_which_group_is_named():
     r = random.Random(1)
     texts, toxic = [], []
