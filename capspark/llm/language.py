@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capspark.llm.linear import sampled_texts
+from capspark.llm.linear import runs_of, sampled_texts
 from capspark.llm.textbytes import U64, Texts, sliced
 
 _SLOTS = 1 << 18
@@ -20,8 +20,8 @@ _RUNS = (5, 4, 3, 2, 1)
 def _tally(texts: list[bytes], hashed: Callable[[Texts], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes that ``hashed`` finds in the texts and how often each occurs, counted a few texts at a time."""
     keys, times = np.zeros(0, U64), np.zeros(0, np.int64)
-    for i in range(0, len(texts), 256):
-        more, n = np.unique(hashed(Texts.of(texts[i:i + 256]).lowered()), return_counts=True)
+    for run in runs_of(texts, 1 << 20):
+        more, n = np.unique(hashed(Texts.of(texts[run]).lowered()), return_counts=True)
         keys, place = np.unique(np.concatenate([keys, more]), return_inverse=True)
         times = np.bincount(place, np.concatenate([times, n]), len(keys)).astype(np.int64)
     return keys, times

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,18 @@ def sampled_texts(docs: DataFrame, rows: DataFrame, most: int, longest: int = 50
     return sorted(zip(*table.values()), key=lambda row: (row[0], str(row[1:-1])))
 
 
+def runs_of(texts: list[bytes], size: int = 1 << 18) -> Iterator[slice]:
+    """Runs of texts with about ``size`` bytes each; working memory is many times that of the texts at hand."""
+    first = held = 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield slice(first, i)
+            first, held = i, 0
+        held += len(text)
+    if first < len(texts):
+        yield slice(first, len(texts))
+
+
 def fit(x: np.ndarray, y: np.ndarray, keep_small: float = 1e-3, pairs: np.ndarray | None = None, penalty: float = 0.0,
         steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic regression of ``y`` (0 to 1) on the rows of ``x``, by accelerated gradient steps.
@@ -110,8 +123,8 @@ class TextScorer:
         if not texts:
             return cls(np.zeros(size), 0.0)
         x = np.empty((len(texts), size), np.float32)  # the driver's largest array; filled and scaled in place
-        for i in range(0, len(texts), 256):
-            x[i:i + 256] = cls.shares(Texts.of(texts[i:i + 256]), size)
+        for run in runs_of(texts):
+            x[run] = cls.shares(Texts.of(texts[run]), size)
         spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x))
         scale = (1 / (spread + spread.mean())).astype(np.float32)
         x *= scale

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict
@@ -19,6 +20,7 @@ from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{9999}")  # the fast encoder fails on a million of them
 _TOKENS = 1 << 22  # tokens that a task holds back to choose from
 _WORDS = 1 << 19  # words whose ids a worker remembers
 
@@ -37,7 +39,8 @@ class Encoder(dict):
 
     A space before a word always opens a new piece, so a text's ids are those of its words joined, and each word is
     encoded once.  Texts with other white space beside a space are encoded whole.  Texts that contain one of the file's
-    added tokens, such as an end marker, go through the slower ``tokenizers``, which gives those tokens their own ids.
+    added tokens, such as an end marker, go through the slower ``tokenizers``, which gives those tokens their own ids;
+    so do texts with very long white space.
     """
 
     def __init__(self, vocabulary: str):
@@ -64,7 +67,7 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if any(token in text for token in self.added):
+        if any(token in text for token in self.added) or _LONG_SPACE.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *words = text.split(" ")
         try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from pyspark.sql import functions as F
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
+#: Randomness is judged by so many characters in a row.
+WINDOW = 20
 #: Runs of at least 20 characters of keys and tokens.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 #: Known forms that look random but aren't secret: numbers and dates, identifiers in the 8-4-4-4-12 form, words of the
-#: letters a to f joined by dashes with at most a short number.
-ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^([A-Fa-f]*-)*[A-Fa-f]*[0-9]{0,4}(-[A-Fa-f]*)*$")
+#: letters a to f joined by dashes with at most a short number.  No group repeats without a limit in any pattern here: Java
+#: would go one call deeper each time, and a long text would end the JVM.
+ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[A-Fa-f-]*+[0-9]{0,4}(-[A-Fa-f-]*+)?$")
 #: Strings of this class hold too few letters to tell words by; 20 random characters have at least so many bits of entropy.
 HEXADECIMAL, HEXADECIMAL_BITS = r"^[0-9A-Fa-f-]+$", 3.0
 #: Other classes, by 20 characters in a row: the entropy in bits that 99 % of random ones reach, and the largest share of
@@ -45,20 +50,30 @@ def _found(text: str, pattern: str, kind: int, holds: str) -> str:
         else {nothing} end"""
 
 
-def _entropy(word: str) -> str:
-    """SQL for the Shannon entropy, in bits, of the characters of ``word``."""
-    others = f"length(replace({word}, c, ''))"
-    return f"log2(length({word})) - aggregate(regexp_extract_all({word}, '.', 0), 0D, (a, c) -> a + log2(length({word}) - {others})) / length({word})"
+#: What the n-th copy of a character adds to the sum of n log2 n over the counts of a window.
+_GAINS = "array({})".format(", ".join(f"{n * log2(n) - (n and (n - 1) * log2(max(n - 1, 1)))!r}D" for n in range(1, WINDOW + 1)))
+#: The entropy in bits of the window behind the current place, whose sum is ``a.weight``.
+ENTROPY = f"({log2(WINDOW)!r}D - a.weight / {WINDOW})"
 
 
 def _some_window(word: str, holds: str) -> str:
-    """SQL for whether ``holds`` is true of any 20 characters ``w`` in a row of ``word``.
+    """SQL for whether ``holds`` is true of any window ``w``, that many characters in a row of ``word``.
 
-    Long strings are gone through in pieces that overlap, so that time and memory don't grow with the square of their length.
+    ``holds`` may compare ``ENTROPY``.  As the window moves, only the counts of the character that leaves and of the one
+    that enters change, so each step costs the same.  Long strings are gone through in pieces that overlap.
     """
-    piece = "(.{1,1000})(?=(.{0,19}))"
+    piece = f"(.{{1,1000}})(?=(.{{0,{WINDOW - 1}}}))"
     pieces = f"zip_with(regexp_extract_all({word}, '{piece}', 1), regexp_extract_all({word}, '{piece}', 2), (a, b) -> concat(a, b))"
-    return f"exists({pieces}, p -> exists(regexp_extract_all(p, '(?=(.{{20}}))', 1), w -> {holds}))"
+    window, full = f"substr(p, greatest(i - {WINDOW - 1}, 1), least(i, {WINDOW}))", f"i >= {WINDOW}"
+    first, new = f"substr(p, i - {WINDOW - 1}, 1)", "substr(p, i + 1, 1)"
+
+    def copies(letter: str) -> str:
+        return f"(length({window}) - length(replace({window}, {letter}, '')))"
+
+    left = f"if({full}, element_at({_GAINS}, {copies(first)}), 0D)"
+    entered = f"if(i < length(p), element_at({_GAINS}, {copies(new)} + if({full} and {first} = {new}, 0, 1)), 0D)"
+    return f"""exists({pieces}, p -> aggregate(sequence(0, length(p)), struct(0D as weight, false as found),
+        (a, i) -> if(a.found, a, struct(a.weight - {left} + {entered} as weight, {full} and {holds.replace('(w,', f'({window},').replace(' w ', f' {window} ')} as found)), a -> a.found))"""
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -74,9 +89,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     grouped = f"length(regexp_extract(m[i], '{quoted(ASSIGN)}', 2)) >= 6"
     fixed = f"concat({_found('_text', ASSIGN, 0, grouped)}, {_found('_text', ACCESS, 1, 'true')}, {_found('_text', HEX, 2, 'true')})"
     allowed = " or ".join(f"s.match rlike '{quoted(form)}'" for form in ALLOWED)
-    unusual = "case " + " ".join(f"when w rlike '{form}' then regexp_count(w, '{USUAL}') <= {most}D * regexp_count(w, '{NEIGHBOURS}') and {_entropy('w')} >= {bits}D" for form, bits, most in CLASSES) + " else false end"
+    unusual = f"{ENTROPY} >= {min(bits for _, bits, _ in CLASSES)}D and case " + " ".join(f"when w rlike '{form}' then {ENTROPY} >= {bits}D and regexp_count(w, '{USUAL}') <= {most}D * regexp_count(w, '{NEIGHBOURS}')" for form, bits, most in CLASSES) + " else false end"
     random = f"""filter(_strings, s -> not exists(_fixed, f -> f.start < s.end and s.start < f.end) and not ({allowed})
-        and if(s.match rlike '{HEXADECIMAL}', {_some_window('s.match', f"{_entropy('w')} >= {HEXADECIMAL_BITS}D")}, {_some_window('s.match', unusual)}))"""
+        and if(s.match rlike '{HEXADECIMAL}', {_some_window('s.match', f"{ENTROPY} >= {HEXADECIMAL_BITS}D")}, {_some_window('s.match', unusual)}))"""
     named = "element_at(array({}), s.kind + 1)".format(", ".join(f"'{k}'" for k in KINDS))
     return (docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
             .withColumn("_fixed", F.expr(fixed)).withColumn("_strings", F.expr(_found("_text", CANDIDATE, 3, "true")))

@@ -19,6 +19,8 @@ _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _tables: dict[int, np.ndarray] = {}
+#: Bytes hashed as one number.  In longer runs, some patterns of two letters would always hash alike.
+_PIECE = 80
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,9 +69,22 @@ class Texts:
 
         With ``other``, a second hash: different bytes that agree in one agree in the other only by a new chance.
         """
-        prefix = self._sums(_OTHER_CODES) if other else self._prefix
-        total = (prefix[ends] - prefix[starts]) * _powers(_INVERSE, len(self.data) + 1)[starts]
-        return mix(total + (ends - starts).astype(U64))
+        prefix, back = self._sums(_OTHER_CODES) if other else self._prefix, _powers(_INVERSE, len(self.data) + 1)
+
+        def short(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return mix((prefix[b] - prefix[a]) * back[a] + (b - a).astype(U64))
+
+        out = short(starts, np.minimum(ends, starts + _PIECE))
+        long = np.flatnonzero(ends - starts > _PIECE)
+        if len(long):  # add up the hashes of their pieces, each mixed with its place
+            count = -((starts[long] - ends[long]) // _PIECE)
+            first = np.cumsum(count) - count
+            run = np.repeat(long, count)
+            place = np.arange(len(run)) - np.repeat(first, count)
+            at = starts[run] + place * _PIECE
+            pieces = mix(short(at, np.minimum(at + _PIECE, ends[run])) + mix(place.astype(U64) + U64(1)))
+            out[long] = mix(np.add.reduceat(pieces, first) + (ends - starts)[long].astype(U64))
+        return out
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of the ``width`` bytes from every position on, across text borders too."""

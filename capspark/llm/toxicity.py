@@ -53,7 +53,10 @@ def _marks(texts: Texts, wanted: np.ndarray | None = None) -> np.ndarray:
 
 
 def swapped(text: bytes, groups: tuple[tuple[str, ...], ...] = GROUPS) -> list[bytes]:
-    """``text`` with each mention of a group replaced by the next of its line, and so on around; none without mentions."""
+    """``text`` with each mention of a group replaced by the next of its line, and so on around.
+
+    Texts that come out unchanged are left out: none without mentions, one for lines of two words.
+    """
     following = {word: line for line in groups for word in line}
     mention = re.compile(r"(?i)\b(" + "|".join(map(re.escape, following)) + r")\b")
     plain = text.decode("utf-8", "replace")
@@ -65,7 +68,7 @@ def swapped(text: bytes, groups: tuple[tuple[str, ...], ...] = GROUPS) -> list[b
             line = following.get(found[0].lower(), (found[0],))
             return line[(line.index(found[0].lower()) + step) % len(line)] if len(line) > 1 else found[0]
         return replace
-    return [mention.sub(other(step), plain).encode() for step in (1, 2)]
+    return [new.encode() for step in (1, 2) if (new := mention.sub(other(step), plain)).lower() != plain.lower()]
 
 
 @dataclass

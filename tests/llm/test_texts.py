@@ -136,7 +136,7 @@ def test_secrets(docs, spark):
             (3, "key Zk8fQ2mX9vLr4TnB7wYc1HsD now"), (4, "thequickbrownfoxjumpsoverthelazydog2024 123e4567-e89b-12d3-a456-426614174000"), (5, None), (6, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("secrets", F.lit(1))
     got = {r.doc_id: [tuple(s) for s in r.secrets] for r in find_secrets(table).collect()}
-    assert got == {1: [(0, "assign", 17), (53, "access", 73)] if rows[0][1][53:57] == "AKIA" else got[1], 2: [(2, "hex", 34)],
+    assert got == {1: [(0, "assign", 16), (49, "access", 69)], 2: [(2, "hex", 34)],
                    3: [(4, "entropy", 28)], 4: [], 5: [], 6: []}
     hidden = {r.doc_id: r.text for r in without_secrets(table).collect()}
     assert hidden[2] == "é [hex] x" and hidden[3] == "key [entropy] now" and hidden[5] is None and "AKIA" not in hidden[1]
