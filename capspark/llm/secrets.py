@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ USUAL = (r"(?=[a-z]{2}|[A-Z]{2}|[A-Z][a-z])(?i)(?=a[bcdgiklmnrstu]|b[aeil]|c[aeh
          r"|i[abcdefgklmnorstv]|k[aeo]|l[aeilotu]|m[aeiops]|n[acdegiostuv]|o[cdlmnprstu]|p[aelor]|qu|r[adegimostu]|s[aceiopstu]"
          r"|t[aehiorstu]|u[eilmnrst]|v[aei]|xt|ze)")
 NEIGHBOURS = r"(?=[A-Za-z0-9]{2})(?![0-9]{2})"
+#: Matches gone through at a time: lists grow by copying, so a long one is put together from short ones.
+_BLOCK = 256
 
 
 def _found(text: str, pattern: str, kind: int, holds: str) -> str:
@@ -41,12 +44,14 @@ def _found(text: str, pattern: str, kind: int, holds: str) -> str:
     number ``i``.
     """
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    step = f"""struct(a.at + length(p[i]) + length(m[i]) as at,
-        if({holds}, concat(a.found, array(struct(a.at + length(p[i]) as start, {kind} as kind, a.at + length(p[i]) + length(m[i]) as end, m[i] as match))), a.found) as found)"""
+    step = f"""struct(a.at + length(x.p[i]) + length(x.m[i]) as at,
+        if({holds.replace('m[i]', 'x.m[i]')}, concat(a.found, array(struct(a.at + length(x.p[i]) as start, {kind} as kind, a.at + length(x.p[i]) + length(x.m[i]) as end, x.m[i] as match))), a.found) as found)"""
     nothing = "cast(array() as array<struct<start: int, kind: int, end: int, match: string>>)"
     return f"""case when {text} rlike '{quoted}' then aggregate(
         array(struct(regexp_extract_all({text}, '{quoted}', 0) as m, split({text}, '{quoted}', -1) as p)), {nothing},
-        (none, x) -> aggregate(sequence(0, size(x.m) - 1), struct(0 as at, {nothing} as found), (a, i) -> {step.replace('p[i]', 'x.p[i]').replace('m[i]', 'x.m[i]')}, a -> a.found))
+        (none, x) -> aggregate(sequence(0, (size(x.m) - 1) div {_BLOCK}), struct(0 as at, array({nothing}) as blocks),
+            (b, k) -> aggregate(sequence(k * {_BLOCK}, least(size(x.m), k * {_BLOCK} + {_BLOCK}) - 1), struct(b.at as at, {nothing} as found),
+                (a, i) -> {step}, a -> struct(a.at as at, concat(b.blocks, array(a.found)) as blocks)), b -> flatten(b.blocks)))
         else {nothing} end"""
 
 
@@ -56,10 +61,10 @@ _GAINS = "array({})".format(", ".join(f"{n * log2(n) - (n and (n - 1) * log2(max
 ENTROPY = f"({log2(WINDOW)!r}D - a.weight / {WINDOW})"
 
 
-def _some_window(word: str, holds: str) -> str:
-    """SQL for whether ``holds`` is true of any window ``w``, that many characters in a row of ``word``.
+def _some_window(word: str, bits: float, holds: Callable[[str], str]) -> str:
+    """SQL for whether any window, so many characters in a row of ``word``, has ``bits`` of entropy and ``holds`` is true of it.
 
-    ``holds`` may compare ``ENTROPY``.  As the window moves, only the counts of the character that leaves and of the one
+    Fewer than 2 ** ``bits`` different characters can't have that much.  ``holds`` may compare ``ENTROPY``.  As the window moves, only the counts of the character that leaves and of the one
     that enters change, so each step costs the same.  Long strings are gone through in pieces that overlap.
     """
     piece = f"(.{{1,1000}})(?=(.{{0,{WINDOW - 1}}}))"
@@ -72,8 +77,8 @@ def _some_window(word: str, holds: str) -> str:
 
     left = f"if({full}, element_at({_GAINS}, {copies(first)}), 0D)"
     entered = f"if(i < length(p), element_at({_GAINS}, {copies(new)} + if({full} and {first} = {new}, 0, 1)), 0D)"
-    return f"""exists({pieces}, p -> aggregate(sequence(0, length(p)), struct(0D as weight, false as found),
-        (a, i) -> if(a.found, a, struct(a.weight - {left} + {entered} as weight, {full} and {holds.replace('(w,', f'({window},').replace(' w ', f' {window} ')} as found)), a -> a.found))"""
+    return f"""size(array_distinct(regexp_extract_all({word}, '.', 0))) >= {2 ** bits} and exists({pieces}, p -> aggregate(sequence(0, length(p)), struct(0D as weight, false as found),
+        (a, i) -> if(a.found, a, struct(a.weight - {left} + {entered} as weight, {full} and {ENTROPY} >= {bits}D and {holds(window)} as found)), a -> a.found))"""
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -89,9 +94,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     grouped = f"length(regexp_extract(m[i], '{quoted(ASSIGN)}', 2)) >= 6"
     fixed = f"concat({_found('_text', ASSIGN, 0, grouped)}, {_found('_text', ACCESS, 1, 'true')}, {_found('_text', HEX, 2, 'true')})"
     allowed = " or ".join(f"s.match rlike '{quoted(form)}'" for form in ALLOWED)
-    unusual = f"{ENTROPY} >= {min(bits for _, bits, _ in CLASSES)}D and case " + " ".join(f"when w rlike '{form}' then {ENTROPY} >= {bits}D and regexp_count(w, '{USUAL}') <= {most}D * regexp_count(w, '{NEIGHBOURS}')" for form, bits, most in CLASSES) + " else false end"
+
+    def unusual(w: str) -> str:
+        return "case " + " ".join(
+            f"when {w} rlike '{form}' then {ENTROPY} >= {bits}D and regexp_count({w}, '{USUAL}') <= {most}D * regexp_count({w}, '{NEIGHBOURS}')"
+            for form, bits, most in CLASSES) + " else false end"
+
     random = f"""filter(_strings, s -> not exists(_fixed, f -> f.start < s.end and s.start < f.end) and not ({allowed})
-        and if(s.match rlike '{HEXADECIMAL}', {_some_window('s.match', f"{ENTROPY} >= {HEXADECIMAL_BITS}D")}, {_some_window('s.match', unusual)}))"""
+        and if(s.match rlike '{HEXADECIMAL}', {_some_window('s.match', HEXADECIMAL_BITS, lambda w: 'true')}, {_some_window('s.match', min(bits for _, bits, _ in CLASSES), unusual)}))"""
     named = "element_at(array({}), s.kind + 1)".format(", ".join(f"'{k}'" for k in KINDS))
     return (docs.withColumn("_text", F.coalesce(F.col("text").cast("string"), F.lit("")))
             .withColumn("_fixed", F.expr(fixed)).withColumn("_strings", F.expr(_found("_text", CANDIDATE, 3, "true")))
@@ -101,10 +111,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by its kind in brackets, overlapping ones by that of the first."""
-    hidden = """aggregate(_found.secrets, struct('' as text, 0 as at),
-        (a, s) -> if(s.start < a.at, struct(a.text as text, greatest(a.at, s.end) as at),
-                     struct(concat(a.text, substr(text, a.at + 1, s.start - a.at), '[', s.kind, ']') as text, s.end as at)),
-        a -> concat(a.text, substr(text, a.at + 1)))"""
+    hidden = f"""aggregate(sequence(0, (size(_found.secrets) - 1) div {_BLOCK}), struct(0 as at, text as rest, cast(array() as array<string>) as blocks),
+        (b, k) -> aggregate(slice(_found.secrets, k * {_BLOCK} + 1, {_BLOCK}), struct('' as text, b.at as at),
+            (a, s) -> if(s.start < a.at, struct(a.text as text, greatest(a.at, s.end) as at),
+                         struct(concat(a.text, substr(b.rest, a.at - b.at + 1, s.start - a.at), '[', s.kind, ']') as text, s.end as at)),
+            a -> struct(a.at as at, substr(b.rest, a.at - b.at + 1) as rest, concat(b.blocks, array(a.text)) as blocks)),
+        b -> concat(array_join(b.blocks, ''), b.rest))"""
     names = docs.columns
     found = find_secrets(docs.select(F.struct(*names).alias("_row"), "text")).select("_row", F.struct("secrets").alias("_found"))
     found = found.select("_row.*", "_found")

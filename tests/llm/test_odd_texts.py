@@ -68,7 +68,7 @@ def test_secrets_of_a_fixed_form_equal_a_plain_search(spark, tmp_path):
 
 
 def test_a_megabyte_of_anything_is_searched(spark):
-    kinds = ["ab-", "a-", "-", "a", "Q", "7", "0f", " ", "\n", "=", "/", "ab12-", "a1B2", "AKIA", "é", "\U0001f600", "_", "tok en=", "fade-1-"]
+    kinds = ["ab-", "a-", "-", "a", "Q", "7", "0f", " ", "\n", "=", "/", "ab12-", "a1B2", "AKIA", "é", "\U0001f600", "_", "tok en=", "fade-1-", "token=abcdef "]
     table = spark.createDataFrame([(i, s * (1_000_000 // len(s))) for i, s in enumerate(kinds)], "doc_id long, text string").repartition(len(kinds))
     assert without_secrets(table).where(F.length("text") > 0).count() == len(kinds)
     assert find_secrets(table).agg(F.sum(F.size("secrets"))).first()[0] > 0
