@@ -111,13 +111,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by its kind in brackets, overlapping ones by that of the first."""
-    hidden = f"""aggregate(sequence(0, (size(_found.secrets) - 1) div {_BLOCK}), struct(0 as at, text as rest, cast(array() as array<string>) as blocks),
-        (b, k) -> aggregate(slice(_found.secrets, k * {_BLOCK} + 1, {_BLOCK}), struct('' as text, b.at as at),
+    # The list is handed in once: named inside, it could be searched for again at every step.
+    hidden = f"""aggregate(array(_found.secrets), text, (whole, x) -> aggregate(sequence(0, (size(x) - 1) div {_BLOCK}), struct(0 as at, whole as rest, cast(array() as array<string>) as blocks),
+        (b, k) -> aggregate(slice(x, k * {_BLOCK} + 1, {_BLOCK}), struct('' as text, b.at as at),
             (a, s) -> if(s.start < a.at, struct(a.text as text, greatest(a.at, s.end) as at),
                          struct(concat(a.text, substr(b.rest, a.at - b.at + 1, s.start - a.at), '[', s.kind, ']') as text, s.end as at)),
             a -> struct(a.at as at, substr(b.rest, a.at - b.at + 1) as rest, concat(b.blocks, array(a.text)) as blocks)),
-        b -> concat(array_join(b.blocks, ''), b.rest))"""
+        b -> concat(array_join(b.blocks, ''), b.rest)))"""
     names = docs.columns
     found = find_secrets(docs.select(F.struct(*names).alias("_row"), "text")).select("_row", F.struct("secrets").alias("_found"))
     found = found.select("_row.*", "_found")
-    return found.withColumn("text", F.expr(f"if(size(_found.secrets) > 0, {hidden}, text)")).select(names)
+    return found.withColumn("text", F.expr(hidden)).select(names)
