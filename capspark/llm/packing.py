@@ -51,8 +51,8 @@ class Encoder(dict):
         with open(vocabulary, encoding="utf-8") as file:
             data = json.load(file)
         self.vocabulary, self.added = vocabulary, [t["content"] for t in data["added_tokens"]]
-        ranks = {bytes(byte[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in self.added}
-        self.whole = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ranks = {bytes(byte[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in self.added}
+        self.whole = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
 
     @cached_property
     def tokenizer(self) -> Tokenizer:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capspark.llm.alignment import align_tokenizers
+from capspark.llm.chat import chat_examples, turns_of, unescaped
+from capspark.llm.divergence import source_divergence
 from capspark.llm.embeddings import near_vectors
 from capspark.llm.language import languages_of
 from capspark.llm.mixing import mix_sources
@@ -87,3 +90,26 @@ def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     return pack_documents(_table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common the tokens are that they put in one place."""
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return align_tokenizers(_table(spark, folder, "documents"), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def run_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the terms that each overuses."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What can be read back from the training examples of each conversation: its turns and the text to be learned."""
+    said = F.transform(turns_of(F.col("text")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    whole = F.when(F.col("example") == F.col("examples") - 1, said)
+    target = unescaped(F.expr("substr(text, target_start + 1, target_end - target_start)"))
+    read = chat_examples(conversations).select("conv_id", F.struct("example", target.alias("target")).alias("learned"), whole.alias("turns"), F.length("text").alias("chars"))
+    learned = F.array_join(F.transform(F.sort_array(F.collect_list("learned")), lambda x: x["target"]), "")
+    found = read.groupBy("conv_id").agg(F.element_at(F.collect_list("turns"), 1).alias("turns"), learned.alias("learned"), F.sum("chars").alias("formatted_chars"))
+    return found.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
