@@ -16,6 +16,7 @@ from capspark.llm.storage import saved
 #: For every byte: A-Z in lower case, other letters and all bytes of other alphabets as they are, anything else a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _TERMS = 1 << 20  # counts that a task holds before it hands them on
+_BLOCK = 1 << 15  # terms whose gaps are summed together
 
 
 def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +97,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
                     .join(languages, "lang", "left").na.fill(0, ["total", "n_terms", "lang_total"]), "sources")
     shares = kept.join(sources, ["lang", "source"]).withColumn("share", _share("times", "total"))
 
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = shares.select("lang", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"), "source", "term", "share").union(
-        sources.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))), "source", F.lit(None).cast("string"), _share("0", "total")))
+    blocks = F.floor(F.col("n_terms") / _BLOCK) + 1  # each makes a row for every two sources
+    rows = shares.select("lang", F.pmod(F.xxhash64("term"), blocks).alias("block"), "source", "term", "share").union(
+        sources.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), "source", F.lit(None).cast("string"), _share("0", "total")))
     pairs = (rows.groupBy("lang", "block").applyInArrow(lambda key, table: _gaps([k.as_py() for k in key], table), "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     p, q = F.col("share"), F.col("usual")

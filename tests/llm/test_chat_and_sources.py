@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from capspark.llm import divergence
 from capspark.llm.chat import chat_examples
 from capspark.llm.divergence import source_divergence
 from capspark.llm.queries import chat_digests
@@ -57,7 +60,9 @@ def _plain(rows: list[tuple], least: int) -> set[tuple]:
     return out
 
 
-def test_divergence_equals_a_plain_reading(spark):
+@pytest.mark.parametrize("block", [9, 1 << 15])
+def test_divergence_equals_a_plain_reading(spark, monkeypatch, block):
+    monkeypatch.setattr(divergence, "_BLOCK", block)
     r = random.Random(2)
     words = ["The", "the", "cat", "é", "É", "漢字", "don't", "x1y", "\U0001f600", "Zoë", *(f"{a}{b}" for a in "abcdefgh" for b in "klmnop")]
     rows = [(" ".join(r.choices(words[k % 3 * 5:], k=r.randint(0, 40))), r.choice(["en", "de", None]), r.choice(["a", "b", "B", "é", None])) for k in range(400)]
