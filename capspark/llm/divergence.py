@@ -16,7 +16,7 @@ from capspark.llm.storage import saved
 #: For every byte: A-Z in lower case, other letters and all bytes of other alphabets as they are, anything else a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _TERMS = 1 << 20  # counts that a task holds before it hands them on
-_BLOCK = 1 << 15  # terms whose gaps are summed together
+_BLOCK = 1 << 12  # terms whose gaps are summed together
 
 
 def _tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
