@@ -1,17 +1,11 @@
-"""Ingest jobs: uploaded change files and form requests into the ledger store."""
+"""Ingest jobs that only read: uploaded change files and form requests on their way to the ledger."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capspark.operators import ingest
 from capspark.plans.capacity import open_tables
-from capspark.schemas import LEDGER_COLUMNS
-from capspark.sources.store import LedgerStore
 from capspark.sources.uploads import read_event_uploads
 
 
@@ -44,63 +38,6 @@ def run_flag_pending_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flag_pending_inventory(t.manual_requests.select("request_id", "server"), t.inventory, "server")
 
 
-def _append_new(store: LedgerStore, inputs: DataFrame, key: str, report_kind: str, batch: str,
-                report: Callable[[DataFrame], DataFrame], rows: Callable[[DataFrame, int], DataFrame],
-                all_reported: bool = False) -> dict:
-    """Append the ledger rows of inputs not handled yet, then their report.
-
-    The rows go first: an input counts as handled once the ledger holds it or a
-    report names it, so a run that stops between the two writes loses nothing,
-    and its rerun adds no row twice and writes the missing report.  Where reports
-    name every input (``all_reported``), only ledger batches without one are searched.
-    """
-    reported = store.keys_in(report_kind, key)
-    unreported = inputs.join(reported, key, "left_anti")
-    todo = unreported.join(store.keys_in("capacity_events", key, without=report_kind if all_reported else None), key, "left_anti")
-    with store.numbering():
-        wrote = store.append("capacity_events", batch, rows(todo, store.next_id()))
-    store.append(report_kind, batch, report(unreported).withColumn("batch", F.lit(batch)))
-    return {"batch": batch, "written": wrote}
-
-
-def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
-    """Import every not yet imported file into ``store`` as one batch.
-
-    Files already present in the store are skipped, so a rerun after a stop
-    appends no file twice; all accepted files of the run commit together, so each
-    file lands whole or not at all.  Returns the batch name and whether it was written.
-    """
-    batch = batch or f"csv-{uuid.uuid4().hex}"
-    return _append_new(store, files, "upload_id", "import_reports", batch, ingest.upload_validation,
-                       lambda todo, first_id: ingest.import_csv_rows(todo, inventory, first_id), all_reported=True)
-
-
-def submit_requests(store: LedgerStore, requests: DataFrame, inventory: DataFrame, batch: str | None = None) -> dict:
-    """Append valid requests as MANUAL rows; rejected ones go to a rejects table with their reason."""
-    batch = batch or f"manual-{uuid.uuid4().hex}"
-    return _append_new(store, requests, "request_id", "rejected_requests", batch,
-                       lambda new: ingest.validate_manual_events(new).filter(F.col("reject_reason").isNotNull()),
-                       lambda todo, first_id: ingest.submit_manual_events(todo, inventory, first_id))
-
-
-def run_import_csv_uploads(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
-    """Import all uploads of ``root`` that the store in ``store_folder``, by default a fresh one, doesn't have yet;
-    returns the appended rows."""
-    t = open_tables(spark, root)
-    store = LedgerStore.over(spark, root, "import-csv", store_folder)
-    result = import_uploads(store, t.upload_files, t.inventory)
-    return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select(*LEDGER_COLUMNS)
-
-
-def run_submit_manual_events(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
-    """Submit all form requests of ``root`` that the store in ``store_folder``, by default a fresh one, doesn't have yet;
-    returns the appended rows."""
-    t = open_tables(spark, root)
-    store = LedgerStore.over(spark, root, "submit-manual", store_folder)
-    result = submit_requests(store, t.manual_requests, t.inventory)
-    return spark.read.parquet(store.batch_path("capacity_events", result["batch"])).select("request_id", *LEDGER_COLUMNS)
-
-
 # Expected-result SQL (DuckDB) for the jobs above that need no CSV parsing.
 
 VALIDATE_MANUAL_EVENTS_SQL = """

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capspark.plans.capacity import open_tables
-from capspark.schemas import LEDGER, LEDGER_COLUMNS, MARKS
+from capspark.schemas import LEDGER_COLUMNS, MARKS
 from capspark.session import new_run_dir
+from capspark.sources.ledger import Ledger
 from capspark.sources.store import LedgerStore
 from capspark.sources.tables import stream_table, table_path
 from capspark.streaming import jobs
 
 ONCE = {"availableNow": True}
 # Store batches carry bookkeeping columns beside the ledger's own.
-MANUAL_BATCH = T.StructType([T.StructField("request_id", T.LongType()), *LEDGER.fields])
 MARK_BATCH = T.StructType([*MARKS.fields, T.StructField("assetuniquename", T.StringType())])
 
 
@@ -45,19 +45,15 @@ def _written(store: LedgerStore, kind: str, schema: T.StructType) -> DataFrame:
 
 
 def run_stream_event_ingest(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    store, checkpoint = _store(spark, root, "stream-ingest")
-    uploads = stream_table(spark, root, "upload_files")
-    _finish(jobs.stream_event_ingest(uploads, store, lambda: t.inventory, checkpoint, ONCE))
-    return _written(store, "capacity_events", LEDGER).select(*LEDGER_COLUMNS)
+    t, ledger = open_tables(spark, root), Ledger(spark, new_run_dir(spark, "stream-ingest"), root)
+    _finish(jobs.stream_event_ingest(stream_table(spark, root, "upload_files"), ledger, lambda: t.inventory, ONCE))
+    return ledger.latest().read("events").select(*LEDGER_COLUMNS)
 
 
 def run_stream_manual_events(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    store, checkpoint = _store(spark, root, "stream-manual")
-    requests = stream_table(spark, root, "manual_requests")
-    _finish(jobs.stream_manual_events(requests, store, lambda: t.inventory, checkpoint, ONCE))
-    return _written(store, "capacity_events", MANUAL_BATCH).select("request_id", *LEDGER_COLUMNS)
+    t, ledger = open_tables(spark, root), Ledger(spark, new_run_dir(spark, "stream-manual"), root)
+    _finish(jobs.stream_manual_events(stream_table(spark, root, "manual_requests"), ledger, lambda: t.inventory, ONCE))
+    return ledger.latest().read("events").select("request_id", *LEDGER_COLUMNS)
 
 
 def run_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,12 @@ class Ledger:
         """A folder for one attempt at a batch."""
         return os.path.join("batches", f"{number}-{uuid.uuid4().hex[:12]}")
 
+    def empty_folder(self) -> str:
+        """A folder in which nothing ever arrives."""
+        path, fs = self._path("nothing")
+        fs.mkdirs(path)
+        return path.toString()
+
     def publish(self, state: State) -> bool:
         """Make ``state`` the ledger's next; False if another run has published that batch already."""
         draft, fs = self._path("states", f"draft-{uuid.uuid4().hex}")

@@ -1,8 +1,8 @@
-"""An append-only ledger store on shared storage.
+"""Append-only reconciliation marks and dashboard snapshots on shared storage.
 
-Parquet cannot be updated in place, so the ledger is kept as two append-only
-datasets: ledger rows and reconciliation marks.  A base table (for example the
-operational export) may sit beside them read-only.  Every write goes to its own
+The ledger's own rows have one writer, see ``capspark.sources.ledger``; the tables
+kept here need none, as their batches don't depend on one another.  A base table (for
+example the operational export) may sit beside them read-only.  Every write goes to its own
 ``batch=<name>`` folder; Spark's commit protocol makes a batch visible only once
 it is complete, and a batch whose folder already holds ``_SUCCESS`` is never
 written again, so replays after a failure append nothing twice.  The current
@@ -12,15 +12,9 @@ ledger is the rows with the marks applied on read.
 from __future__ import annotations
 
 import os
-import threading
-import time
-import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capspark.schemas import LEDGER, LEDGER_COLUMNS, MARKS
@@ -44,56 +38,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-HEARTBEAT_SECONDS = 20
-#: A lock that missed this many seconds of heartbeats was left by a run that died.
-DEAD_AFTER_SECONDS = 120
-
-
-@contextmanager
-def lock(spark: SparkSession, path: str, wait: bool = True) -> Iterator[bool]:
-    """Hold the lock file at ``path``; yields False when another run has it and ``wait`` is off.
-
-    The holder touches the file while it lives, however long it runs, and only the
-    holder removes it: the file names its owner.
-    """
-    fs, p = _fs_path(spark, path)
-    owner = uuid.uuid4().hex
-
-    def owned() -> bool:
-        return read_line(spark, path) == owner
-
-    def take() -> bool:
-        if write_line(spark, path, owner):
-            return True
-        if not fs.exists(p) or time.time() * 1000 - fs.getFileStatus(p).getModificationTime() < DEAD_AFTER_SECONDS * 1000:
-            return False
-        write_line(spark, path, owner, replace=True)
-        time.sleep(2)  # of several that take over at once, the last to write has it
-        return owned()
-
-    while not take():
-        if not wait:
-            yield False
-            return
-        time.sleep(1)
-    done = threading.Event()
-
-    def beat() -> None:
-        while not done.wait(HEARTBEAT_SECONDS):
-            if owned():
-                fs.setTimes(p, int(time.time() * 1000), -1)
-
-    pulse = threading.Thread(target=beat, daemon=True)
-    pulse.start()
-    try:
-        yield True
-    finally:
-        done.set()
-        pulse.join()
-        if owned():
-            fs.delete(p, False)
-
-
 def write_line(spark: SparkSession, path: str, line: str, replace: bool = False) -> bool:
     """Create a file holding ``line``; False when there is one already and it isn't to be replaced."""
     fs, p = _fs_path(spark, path)
@@ -120,9 +64,6 @@ def read_line(spark: SparkSession, path: str) -> str | None:
         opened.close()
 
 
-HIGH_WATER = T.StructType([T.StructField("batch", T.StringType()), T.StructField("max_id", T.LongType())])
-
-
 class LedgerStore:
     """Ledger rows and marks under ``root``, on top of optional read-only base tables."""
 
@@ -132,7 +73,6 @@ class LedgerStore:
         self.root = root
         self.base_ledger = base_ledger
         self.base_marks = base_marks
-        self._base_max_id: int | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, tables: str, job: str, folder: str | None = None) -> LedgerStore:
@@ -158,14 +98,8 @@ class LedgerStore:
         if self.committed(kind, name):
             return False
         rows.write.mode("overwrite").parquet(self.batch_path(kind, name))
-        if kind == "capacity_events":
-            self._record_high_water(name)
         return True
 
-    def numbering(self) -> AbstractContextManager[bool]:
-        """Hold this while taking ``next_id`` and appending rows with ids from it on, so that no two writers share ids."""
-        return lock(self.spark, os.path.join(self.root, "_numbering.lock"))
-
     def batches(self, kind: str) -> list[str]:
         """Names of the committed batches of ``kind`` (a directory listing, no data read)."""
         fs, p = _fs_path(self.spark, self.dataset(kind))
@@ -178,21 +112,11 @@ class LedgerStore:
                 names.append(leaf[len("batch="):])
         return names
 
-    def _record_high_water(self, name: str) -> None:
-        """Remember the largest id of a ledger batch, read from that batch alone."""
-        batch = self.spark.read.schema(LEDGER).parquet(self.batch_path("capacity_events", name))
-        high = batch.agg(F.max("id").alias("max_id")).select(F.lit(name).alias("batch"), "max_id")
-        high.write.mode("overwrite").parquet(self.batch_path("id_high_water", name))
-
-    def read(self, kind: str, schema: T.StructType | None = None, without: str | None = None) -> DataFrame | None:
+    def read(self, kind: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The committed batches of ``kind`` (those holding ``_SUCCESS``), with
         ``schema`` when given; None when nothing was committed.  A batch caught
-        half-way through its commit is never read, nor is one whose name ``without``,
-        another kind, has too."""
-        names = self.batches(kind)
-        if without:
-            names = sorted(set(names) - set(self.batches(without)))
-        paths = [self.batch_path(kind, name) for name in names]
+        half-way through its commit is never read."""
+        paths = [self.batch_path(kind, name) for name in self.batches(kind)]
         if not paths:
             return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
@@ -223,38 +147,3 @@ class LedgerStore:
         """Ledger rows with all marks applied."""
         from capspark.operators.ledger import apply_marks
         return apply_marks(self.ledger(), self.marks())
-
-    def next_id(self) -> int:
-        """The first id above every committed ledger id.
-
-        The read-only base is scanned once per store object; each appended batch
-        leaves a one-row high-water record, so later calls read those records and
-        scan only batches whose record is missing (a write that stopped between
-        the two).  One scalar reaches the driver.
-        """
-        if self._base_max_id is None:
-            base = 0
-            if self.base_ledger is not None:
-                base = self.spark.read.schema(LEDGER).parquet(self.base_ledger).agg(F.max("id")).first()[0] or 0
-            self._base_max_id = int(base)
-        high = self._base_max_id
-        recorded = self.read("id_high_water", HIGH_WATER)
-        seen = set()
-        if recorded is not None:
-            rows = recorded.groupBy("batch").agg(F.max("max_id").alias("max_id"))
-            best = rows.agg(F.max("max_id"), F.collect_set("batch")).first()
-            high = max(high, int(best[0] or 0))
-            seen = set(best[1] or [])
-        for name in self.batches("capacity_events"):
-            if name not in seen:
-                batch = self.spark.read.schema(LEDGER).parquet(self.batch_path("capacity_events", name))
-                high = max(high, int(batch.agg(F.max("id")).first()[0] or 0))
-        return high + 1
-
-    def keys_in(self, kind: str, column: str, dtype: str = "bigint", without: str | None = None) -> DataFrame:
-        """Distinct values of a bookkeeping column carried by the batches of ``kind`` (see ``read`` for ``without``)."""
-        written = self.read(kind, T.StructType([T.StructField(column, T.LongType() if dtype == "bigint"
-                                                              else T.StringType())]), without)
-        if written is None:
-            return self.spark.createDataFrame([], f"{column} {dtype}")
-        return written.filter(F.col(column).isNotNull()).distinct()

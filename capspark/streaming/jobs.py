@@ -15,10 +15,11 @@ from capspark.operators.kpis import capacity_kpis, with_bands_and_alerts
 from capspark.operators.inventory import inventory_listing
 from capspark.operators.ledger import recent_events, without_marked
 from capspark.operators.trends import capacity_trend_from
-from capspark.plans.ingestion import import_uploads, submit_requests
 from capspark.plans.maintenance import reconcile_store
 from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, Scope
+from capspark.sources.ledger import Ledger
 from capspark.sources.store import LedgerStore, read_line, write_line
+from capspark.streaming.writer import write_ledger
 
 RECONCILE_INTERVAL = "300 seconds"
 REFRESH_INTERVAL = "300 seconds"
@@ -40,25 +41,15 @@ def _token(spark: SparkSession, checkpoint: str) -> str:
     return read_line(spark, path)
 
 
-def stream_event_ingest(uploads: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
-                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_event_ingest(uploads: DataFrame, ledger: Ledger, inventory: Callable[[], DataFrame], trigger: dict | None = None) -> StreamingQuery:
     """Import each arriving change file: cleaned, flagged against inventory as it
     is when the batch runs, appended whole, with a per-file import report."""
-    token = _token(store.spark, checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        import_uploads(store, batch, inventory(), batch=f"stream-csv-{token}-{batch_id}")
-    return _start(uploads, handle, checkpoint, trigger or {"processingTime": "30 seconds"}, "event_ingest")
+    return write_ledger(ledger, inventory, uploads=uploads, trigger=trigger)
 
 
-def stream_manual_events(requests: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
-                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_manual_events(requests: DataFrame, ledger: Ledger, inventory: Callable[[], DataFrame], trigger: dict | None = None) -> StreamingQuery:
     """Validate arriving form requests; append valid ones, keep rejects with reasons."""
-    token = _token(store.spark, checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        submit_requests(store, batch, inventory(), batch=f"stream-manual-{token}-{batch_id}")
-    return _start(requests, handle, checkpoint, trigger or {"processingTime": "30 seconds"}, "manual_events")
+    return write_ledger(ledger, inventory, requests=requests, trigger=trigger)
 
 
 def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint: str,
@@ -75,7 +66,7 @@ def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append("inventory_seen", f"inv-{token}-{batch_id}", batch)
         seen = store.read("inventory_seen", INVENTORY)
-        reconcile_store(store, seen, now(), thresholds, batch=f"stream-reconcile-{token}-{batch_id}", wait=True)
+        reconcile_store(store, seen, now(), thresholds, batch=f"stream-reconcile-{token}-{batch_id}")
     return _start(inventory_rows, handle, checkpoint, trigger or {"processingTime": RECONCILE_INTERVAL}, "reconcile")
 
 
@@ -102,7 +93,7 @@ def reconcile_every(spark: SparkSession, store: LedgerStore, checkpoint: str, in
     def action(batch_id: int) -> None:
         seen = store.read("inventory_seen", INVENTORY)
         if seen is not None:
-            reconcile_store(store, seen, now(), thresholds, batch=f"tick-reconcile-{token}-{batch_id}", wait=True)
+            reconcile_store(store, seen, now(), thresholds, batch=f"tick-reconcile-{token}-{batch_id}")
     return every(spark, interval, action, checkpoint, "reconcile_timer")
 
 

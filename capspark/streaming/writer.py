@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from capspark.operators import ingest
 from capspark.schemas import MANUAL_REQUESTS, UPLOAD_FILES
@@ -32,10 +33,12 @@ def _inputs(ledger: Ledger, uploads: DataFrame | None, requests: DataFrame | Non
         columns = {"upload": UPLOAD_FILES, "request": MANUAL_REQUESTS}
         return stream.select(*(F.struct(*schema.names).alias(k) if k == kind else F.lit(None).cast(schema).alias(k) for k, schema in columns.items()))
 
+    def nothing(schema: StructType) -> DataFrame:
+        return ledger.spark.readStream.schema(schema).parquet(ledger.empty_folder())
+
     every = rows(ledger.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load(), "clock")
-    for stream, kind in ((uploads, "upload"), (requests, "request")):
-        if stream is not None:
-            every = every.union(rows(stream, kind))
+    for stream, kind, schema in ((uploads, "upload", UPLOAD_FILES), (requests, "request", MANUAL_REQUESTS)):
+        every = every.union(rows(nothing(schema) if stream is None else stream, kind))
     return every
 
 
@@ -63,7 +66,7 @@ def write_ledger(ledger: Ledger, inventory: Callable[[], DataFrame], uploads: Da
     """Start adding arriving ``uploads`` and ``requests`` (streams of those tables' rows) to ``ledger``.
 
     ``then`` gets the ledger with each batch's events before they are published, and the batch's folder, where it may
-    write marks and other tables that are to appear with them.  A ledger is always written from the same kinds of inputs.
+    write marks and other tables that are to appear with them.
     """
     def handle(batch: DataFrame, number: int) -> None:
         now = ledger.latest()

@@ -126,3 +126,9 @@ def test_a_compacted_ledger_holds_the_same(inputs, monkeypatch):
     inputs.arrive([1, 2], [])
     inputs.update()
     assert inputs.holds([1, 2], [1])
+
+
+def test_a_run_that_need_not_wait_is_skipped(inputs):
+    skipped = []
+    inputs.update(then=lambda *_: skipped.append(inputs.update(wait=False)))
+    assert skipped == [None]

@@ -10,8 +10,8 @@ import pytest
 
 from capspark.operators import reconcile
 from capspark.plans import ingestion as I
-from capspark.plans import maintenance as M
 from capspark.plans import reconciliation as R
+from capspark.plans import updates as U
 from capspark.schemas import INVENTORY, LEDGER
 from tests.compare import assert_same_rows
 
@@ -22,12 +22,12 @@ CASES = [
     ("reconcile_match_report", R.run_reconcile_match_report, R.RECONCILE_MATCH_REPORT_SQL),
     ("reconcile_threshold_sweep", R.run_reconcile_threshold_sweep, R.RECONCILE_THRESHOLD_SWEEP_SQL),
     ("reconcile_dry_run", R.run_reconcile_dry_run, R.RECONCILE_DRY_RUN_SQL),
-    ("auto_reconcile", M.run_auto_reconcile, R.AUTO_RECONCILE_SQL),
+    ("auto_reconcile", U.run_auto_reconcile, R.AUTO_RECONCILE_SQL),
     ("capacity_kpis_after_reconcile", R.run_capacity_kpis_after_reconcile, R.CAPACITY_KPIS_AFTER_RECONCILE_SQL),
     ("validate_manual_events", I.run_validate_manual_events, I.VALIDATE_MANUAL_EVENTS_SQL),
     ("to_ledger_units", I.run_to_ledger_units, I.TO_LEDGER_UNITS_SQL),
     ("flag_pending_inventory", I.run_flag_pending_inventory, I.FLAG_PENDING_INVENTORY_SQL),
-    ("submit_manual_events", I.run_submit_manual_events, I.SUBMIT_MANUAL_EVENTS_SQL),
+    ("submit_manual_events", U.run_submit_manual_events, I.SUBMIT_MANUAL_EVENTS_SQL),
 ]
 
 
@@ -86,18 +86,12 @@ def test_wider_tolerance_never_loses_a_match(spark, sf001):
 
 
 def test_resubmitting_requests_adds_nothing(spark, sf001, tmp_path):
-    from capspark.sources.store import LedgerStore
-    from capspark.sources.tables import read_table, table_path
-    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
-    requests = read_table(spark, sf001, "manual_requests")
-    inv = read_table(spark, sf001, "inventory")
-    I.submit_requests(store, requests, inv)
-    rows, rejected = store.ledger().count(), store.read("rejected_requests", _rejected_schema()).count()
-    I.submit_requests(store, requests, inv)
-    assert store.ledger().count() == rows
-    assert store.read("rejected_requests", _rejected_schema()).count() == rejected > 0
-
-
-def _rejected_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reject_reason", T.StringType())])
+    from capspark.sources.ledger import Ledger
+    folder = str(tmp_path / "ledger")
+    assert U.run_submit_manual_events(spark, sf001, folder).count() > 0
+    first = Ledger(spark, folder, sf001)
+    assert U.run_submit_manual_events(spark, sf001, folder).count() == 0
+    again = Ledger(spark, folder, sf001)
+    for rows in (first, again):
+        assert rows.read("requests").where("reject_reason is not null").count() == first.read("requests").where("reject_reason is not null").count() > 0
+    assert again.events().count() == first.events().count()

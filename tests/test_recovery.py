@@ -3,82 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import threading
 
 import pytest
 
 from capspark.operators import ingest, maintenance
 from capspark.operators.trends import headroom_runway
-from capspark.plans.ingestion import import_uploads
-from capspark.plans.ingestion import run_import_csv_uploads, run_submit_manual_events
-from capspark.plans.maintenance import migrate_table, reconcile_store, run_auto_reconcile, run_capacity_snapshot_history
-from capspark.schemas import INVENTORY
+from capspark.plans.maintenance import migrate_table, run_capacity_snapshot_history
+from capspark.plans.updates import run_auto_reconcile, run_import_csv_uploads, run_submit_manual_events
 from capspark.session import shared_dir
-from capspark.sources.store import LedgerStore, lock, read_line
+from capspark.sources.ledger import Ledger
 from capspark.sources.uploads import upload_files_from_folder
-from capspark.streaming.jobs import stream_event_ingest
-
-ONCE = {"availableNow": True}
-
-
-def _files(spark, *ids):
-    """Made-up uploads of one row each."""
-    rows = [(i, f"f{i}.csv", dt.datetime(2026, 8, 1), f"date,server,cpu,ram,storage\n2026-08-01,srv{i},1,2,3\n") for i in ids]
-    return spark.createDataFrame(rows, "upload_id long, file_name string, uploaded_at timestamp_ntz, body string")
-
-
-@pytest.fixture
-def inventory(spark):
-    return spark.createDataFrame([], INVENTORY)
-
-
-def test_stop_between_rows_and_report(spark, tmp_path, inventory, monkeypatch):
-    store = LedgerStore(spark, str(tmp_path / "store"))
-    append = store.append
-
-    def stopping(kind, name, rows):
-        if kind == "import_reports":
-            raise RuntimeError("stopped")
-        return append(kind, name, rows)
-    monkeypatch.setattr(store, "append", stopping)
-    with pytest.raises(RuntimeError):
-        import_uploads(store, _files(spark, 1, 2), inventory)
-    monkeypatch.undo()
-    import_uploads(store, _files(spark, 1, 2, 3), inventory)
-    assert sorted(r.assetuniquename for r in store.ledger().collect()) == ["srv1", "srv2", "srv3"]
-    assert store.read("import_reports").count() == 3
-
-
-def test_streams_and_checkpoints_share_a_store(spark, tmp_path, inventory):
-    store = LedgerStore(spark, str(tmp_path / "store"))
-    for i in (1, 2, 3):
-        folder = str(tmp_path / f"in{i}")
-        _files(spark, i).write.parquet(folder)
-        stream = spark.readStream.schema(_files(spark, i).schema).parquet(folder)
-        stream_event_ingest(stream, store, lambda: inventory, str(tmp_path / f"checkpoint{i}"), ONCE).awaitTermination()
-    assert sorted(r.id for r in store.ledger().collect()) == [1, 2, 3]
-    assert store.read("import_reports").count() == 3
-
-
-def test_writers_at_once_get_ids_of_their_own(spark, tmp_path, inventory):
-    root = str(tmp_path / "store")
-    work = [threading.Thread(target=import_uploads, args=(LedgerStore(spark, root), _files(spark, i), inventory)) for i in (1, 2)]
-    for w in work:
-        w.start()
-    for w in work:
-        w.join()
-    assert sorted(r.id for r in LedgerStore(spark, root).ledger().collect()) == [1, 2]
-
-
-def test_lock_belongs_to_its_owner(spark, tmp_path, inventory):
-    store = LedgerStore(spark, str(tmp_path))
-    path = str(tmp_path / "_reconcile.lock")
-    with lock(spark, path) as held:
-        owner = read_line(spark, path)
-        assert held and reconcile_store(store, inventory) is None
-        assert read_line(spark, path) == owner
-    assert read_line(spark, path) is None and reconcile_store(store, inventory)
-
 
 def test_migrating_again_changes_nothing(spark, tmp_path):
     old = spark.createDataFrame([("a", 70, True, "x"), ("b", 71, False, "y")], "assetuniquename string, id long, reconciled boolean, note string")
@@ -128,14 +62,5 @@ def test_jobs_keep_a_ledger(spark, sf0001, tmp_path):
     run_capacity_snapshot_history(spark, sf0001, store_folder=folder)
     history = run_capacity_snapshot_history(spark, sf0001, store_folder=folder)
     assert history.select("refreshed_at").distinct().count() == 2
-    ledger = LedgerStore.over(spark, sf0001, "read", folder).ledger()
+    ledger = Ledger(spark, folder, sf0001).current()
     assert ledger.count() == ledger.select("id").distinct().count()
-
-
-def test_reported_batches_are_not_searched_again(spark, tmp_path, inventory):
-    store = LedgerStore(spark, str(tmp_path / "store"))
-    for i in (1, 2):
-        import_uploads(store, _files(spark, i), inventory)
-    assert store.read("capacity_events", without="import_reports") is None
-    import_uploads(store, _files(spark, 1, 2), inventory)
-    assert store.ledger().count() == 2

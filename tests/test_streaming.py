@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from capspark.operators import ingest
 from capspark.schemas import INVENTORY, LEDGER, LEDGER_COLUMNS, MANUAL_REQUESTS, UPLOAD_FILES
+from capspark.sources.ledger import Ledger
 from capspark.sources.store import LedgerStore
-from capspark.sources.tables import read_table, table_path
+from capspark.sources.tables import read_table
 from capspark.streaming import jobs
 
 ONCE = {"availableNow": True}
@@ -29,27 +30,24 @@ def test_stream_ingest_equals_batch_and_restarts_cleanly(spark, sf001, tmp_path)
     tagged = files.withColumn("_k", F.col("upload_id"))
     for i in range(3):
         tagged.filter(F.col("_k") % 3 == i).drop("_k").coalesce(1).write.parquet(os.path.join(landing, f"b{i}"))
-    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
-    checkpoint = str(tmp_path / "ckpt")
+    ledger = Ledger(spark, str(tmp_path / "ledger"), sf001)
 
     def start():
         stream = spark.readStream.schema(UPLOAD_FILES).option("maxFilesPerTrigger", 1) \
             .option("recursiveFileLookup", "true").parquet(landing)
-        return jobs.stream_event_ingest(stream, store, lambda: inv, checkpoint, ONCE)
+        return jobs.stream_event_ingest(stream, ledger, lambda: inv, ONCE)
 
     _run(start())
-    appended = store.read("capacity_events", LEDGER)
+    appended = ledger.latest().read("events")
     batch = ingest.import_csv_rows(files, inv, 1).select(*LEDGER_COLUMNS)
     assert appended.select(*CONTENT).exceptAll(batch.select(*CONTENT)).count() == 0
     assert batch.select(*CONTENT).exceptAll(appended.select(*CONTENT)).count() == 0
     first_new = read_table(spark, sf001, "capacity_events").agg(F.max("id")).first()[0] + 1
     ids = [r.id for r in appended.select("id").collect()]
     assert len(set(ids)) == len(ids) and min(ids) == first_new
-    reports = spark.read.option("recursiveFileLookup", "true") \
-        .parquet(store.dataset("import_reports"))
-    assert reports.count() == files.count()
+    assert ledger.latest().read("uploads").count() == files.count()
     _run(start())
-    assert store.read("capacity_events", LEDGER).count() == len(ids)
+    assert ledger.latest().read("events").count() == len(ids)
 
 
 def test_stream_manual_events_equals_batch(spark, sf001, tmp_path):
@@ -57,14 +55,12 @@ def test_stream_manual_events_equals_batch(spark, sf001, tmp_path):
     inv = read_table(spark, sf001, "inventory")
     landing = str(tmp_path / "landing")
     requests.coalesce(1).write.parquet(os.path.join(landing, "all"))
-    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
+    ledger = Ledger(spark, str(tmp_path / "ledger"), sf001)
     stream = spark.readStream.schema(MANUAL_REQUESTS).option("recursiveFileLookup", "true").parquet(landing)
-    _run(jobs.stream_manual_events(stream, store, lambda: inv, str(tmp_path / "ckpt"), ONCE))
+    _run(jobs.stream_manual_events(stream, ledger, lambda: inv, ONCE))
     first_id = read_table(spark, sf001, "capacity_events").agg(F.max("id")).first()[0] + 1
     batch = ingest.submit_manual_events(requests, inv, first_id)
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("request_id", T.LongType()), *LEDGER.fields])
-    got = store.read("capacity_events", schema).select(*batch.columns)
+    got = ledger.latest().read("events").select(*batch.columns)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
@@ -129,10 +125,10 @@ def test_stream_ingest_from_landed_csv_files(spark, sf001, tmp_path):
     landing.mkdir()
     for f in files:
         (landing / f"u{f.upload_id}.csv").write_bytes(f.body.encode("utf-8"))
-    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
+    ledger = Ledger(spark, str(tmp_path / "ledger"), sf001)
     stream = upload_stream_from_folder(spark, str(landing), max_files=7)
-    _run(jobs.stream_event_ingest(stream, store, lambda: inv, str(tmp_path / "ckpt"), ONCE))
-    appended = store.read("capacity_events", LEDGER).select(*CONTENT)
+    _run(jobs.stream_event_ingest(stream, ledger, lambda: inv, ONCE))
+    appended = ledger.latest().read("events").select(*CONTENT)
     batch = ingest.import_csv_rows(upload_files_from_folder(spark, str(landing)), inv, 1).select(*CONTENT)
     assert appended.count() == batch.count() > 0
     assert appended.exceptAll(batch).count() == 0
@@ -144,13 +140,11 @@ def test_stream_manual_events_in_several_batches(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     for i in range(3):
         requests.filter(F.col("request_id") % 3 == i).coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
-    store = LedgerStore(spark, str(tmp_path / "store"), base_ledger=table_path(sf001, "capacity_events"))
+    ledger = Ledger(spark, str(tmp_path / "ledger"), sf001)
     stream = spark.readStream.schema(MANUAL_REQUESTS).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(landing)
-    _run(jobs.stream_manual_events(stream, store, lambda: inv, str(tmp_path / "ckpt"), ONCE))
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("request_id", T.LongType()), *LEDGER.fields])
-    got = store.read("capacity_events", schema)
+    _run(jobs.stream_manual_events(stream, ledger, lambda: inv, ONCE))
+    got = ledger.latest().read("events")
     batch = ingest.submit_manual_events(requests, inv, 1)
     cols = ["request_id", *CONTENT]
     assert got.select(*cols).exceptAll(batch.select(*cols)).count() == 0
@@ -158,4 +152,4 @@ def test_stream_manual_events_in_several_batches(spark, sf001, tmp_path):
     ids = [r.id for r in got.select("id").collect()]
     first = read_table(spark, sf001, "capacity_events").agg(F.max("id")).first()[0] + 1
     assert len(set(ids)) == len(ids) and min(ids) == first and max(ids) == first + len(ids) - 1
-    assert len(store.batches("capacity_events")) == 3
+    assert len(ledger.latest().state.folders) >= 3
