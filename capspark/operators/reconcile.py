@@ -19,7 +19,7 @@ from capspark.functions.parsing import lenient_size
 from capspark.functions.units import reconciler_ram_mb
 from capspark.operators.inventory import chosen_inventory_rows
 from capspark.operators.ledger import pending_events
-from capspark.schemas import DEFAULT_NOW, DEFAULT_THRESHOLDS, DELTA, Thresholds, check_ram_unit
+from capspark.schemas import DEFAULT_BASELINE_AT, DEFAULT_NOW, DEFAULT_THRESHOLDS, DELTA, SUM_DELTA, Thresholds, check_ram_unit
 
 SWEEP_TOLERANCES = [Decimal(k) / Decimal(100) for k in range(0, 55, 5)]
 
@@ -117,6 +117,53 @@ def reconcile_matches(pending: DataFrame, inv: DataFrame, thresholds: Thresholds
     )
 
 
+def server_name_suggestions(ev: DataFrame, inv: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, ram_unit: str = "infer") -> DataFrame:
+    """Inventory names that a pending event's unknown server name probably means, and how many events would then match.
+
+    Names are alike when they are equal without white space around them and in lower case.  Every alike pair of spellings
+    has a row: ``event_count`` pending events under the one, of which ``matching_events`` match the other's inventory.
+    Events of one name and size are counted before the join, so a name in very many events is a few rows there.
+    """
+    key = F.lower(F.regexp_replace("name", r"^[ \t\r\n]++|[ \t\r\n]++$", ""))
+    unknown = pending_events(ev).where(F.col("assetuniquename").isNotNull()).join(inv.select("assetuniquename"), "assetuniquename", "left_anti")
+    sizes = unknown.select(
+        F.col("assetuniquename").alias("name"), F.coalesce(F.col("cpu_delta"), F.lit(0)).cast(DELTA).alias("event_cpu"),
+        reconciler_ram_mb(F.col("ram_delta_gb"), ram_unit).alias("event_ram_mb"), F.coalesce(F.col("storage_delta_gb"), F.lit(0)).cast(DELTA).alias("event_storage_gb"))
+    sizes = sizes.groupBy(sizes.columns).count().withColumn("_key", key).where("_key <> ''")
+    known = chosen_inventory_rows(inv).select(
+        F.col("assetuniquename").alias("name"), lenient_size("servercores").alias("inv_cpu"), lenient_size("servermemory").alias("inv_ram_mb"),
+        lenient_size("totaldisk").alias("inv_storage_gb")).withColumn("_key", key).withColumnRenamed("name", "inventory_name")
+    cpu_ok, ram_ok, storage_ok = _oks(thresholds)
+    return sizes.join(known.hint("rebalance"), "_key").groupBy(F.col("name").alias("assetuniquename"), "inventory_name").agg(
+        F.sum("count").alias("event_count"), F.sum(F.when(cpu_ok & ram_ok & storage_ok, F.col("count")).otherwise(0)).alias("matching_events"))
+
+
+def inventory_drift(inv: DataFrame, baseline: DataFrame, current: DataFrame, baseline_at: dt.datetime = DEFAULT_BASELINE_AT) -> DataFrame:
+    """Servers whose inventory sizes aren't those of ``baseline`` plus what was reconciled since: edits past the ledger.
+
+    ``current`` is the ledger with its marks applied.  Sizes are those of the row that lookups use for a name, 0 without
+    one.  All three sides are stacked and summed by name, so a name may be missing on any of them.
+    """
+    def side(rows: DataFrame, sizes: tuple, kind: str) -> DataFrame:
+        return rows.select("assetuniquename", F.lit(kind).alias("side"), *(s.cast(SUM_DELTA).alias(n) for s, n in zip(sizes, ("cpu", "ram_mb", "storage_gb"))))
+
+    def snapshot(rows: DataFrame, kind: str) -> DataFrame:
+        return side(chosen_inventory_rows(rows), (lenient_size("servercores"), lenient_size("servermemory"), lenient_size("totaldisk")), kind)
+
+    settled = current.where(F.col("assetuniquename").isNotNull() & F.col("reconciled") & (F.col("reconciled_at") >= ntz(baseline_at)))
+    zero = F.lit(0)
+    events = side(settled, (F.coalesce("cpu_delta", zero), reconciler_ram_mb(F.col("ram_delta_gb"), "infer"), F.coalesce("storage_delta_gb", zero)), "ledger")
+    every = snapshot(inv, "inventory").union(snapshot(baseline, "baseline")).union(events)
+    now = F.col("side") == "inventory"
+    names = ("cpu", "ram_mb", "storage_gb")
+    sums = every.groupBy("assetuniquename").agg(
+        F.max(F.col("side") == "baseline").alias("in_baseline"), F.max(now).alias("in_inventory"),
+        *(F.sum(F.when(~now, F.col(n)).otherwise(0)).cast(SUM_DELTA).alias(f"{n}_expected") for n in names),
+        *(F.sum(F.when(now, F.col(n)).otherwise(-F.col(n))).cast(SUM_DELTA).alias(f"{n}_drift") for n in names))
+    return sums.where(" or ".join(f"{n}_drift <> 0" for n in names)).select(
+        "assetuniquename", "in_baseline", "in_inventory", *(f"{n}_{what}" for n in names for what in ("expected", "drift")))
+
+
 def threshold_sweep(pending: DataFrame, inv: DataFrame, tolerances=SWEEP_TOLERANCES,
                     thresholds: Thresholds = DEFAULT_THRESHOLDS, ram_unit: str = "infer") -> DataFrame:
     """Match counts at each relative tolerance, from one pass over the candidates."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capspark.operators import reconcile
 from capspark.operators.kpis import capacity_kpis
-from capspark.operators.ledger import without_marked
+from capspark.operators.ledger import ledger_current_state, without_marked
 from capspark.plans.capacity import lenient_size_sql, open_tables
-from capspark.schemas import DEFAULT_NOW, DEFAULT_SCOPE, Scope, Thresholds
+from capspark.schemas import DEFAULT_BASELINE_AT, DEFAULT_NOW, DEFAULT_SCOPE, Scope, Thresholds
 
 
 def run_lookup_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +58,16 @@ def run_capacity_kpis_after_reconcile(spark: SparkSession, root: str, now: dt.da
 
 # Expected-result SQL (DuckDB, default thresholds, ram_unit 'infer') stating what the jobs above return.
 
+def run_server_name_suggestions(spark: SparkSession, root: str, thresholds: dict | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    return reconcile.server_name_suggestions(t.ledger, t.inventory, Thresholds.of(thresholds))
+
+
+def run_inventory_drift(spark: SparkSession, root: str, baseline_at: dt.datetime = DEFAULT_BASELINE_AT) -> DataFrame:
+    t = open_tables(spark, root)
+    return reconcile.inventory_drift(t.inventory, t.baseline_inventory, ledger_current_state(t.ledger, t.marks), baseline_at)
+
+
 _CHOSEN = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY assetuniquename ORDER BY assetipaddress ASC NULLS LAST,
@@ -157,3 +167,41 @@ def _kpis_over(ledger_sql: str) -> str:
 
 
 CAPACITY_KPIS_AFTER_RECONCILE_SQL = _kpis_over(_AFTER_RECONCILE_LEDGER)
+
+_TRIMMED = "lower(trim({}, chr(32) || chr(9) || chr(10) || chr(13)))"
+
+# Each pair of alike spellings puts the ledger name's events under the inventory name, with ids of their own.
+SERVER_NAME_SUGGESTIONS_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS n, e.id AS old_id, e.assetuniquename, i.assetuniquename AS inventory_name
+           FROM capacity_events e JOIN (SELECT DISTINCT assetuniquename FROM inventory) i
+             ON {_TRIMMED.format('e.assetuniquename')} = {_TRIMMED.format('i.assetuniquename')}
+           WHERE e.pending_inventory AND NOT e.reconciled AND {_TRIMMED.format('e.assetuniquename')} <> ''
+             AND e.assetuniquename NOT IN (SELECT assetuniquename FROM inventory WHERE assetuniquename IS NOT NULL)),
+renamed AS (SELECT e.* REPLACE (p.n AS id, p.inventory_name AS assetuniquename) FROM capacity_events e JOIN p ON e.id = p.old_id),
+m AS (WITH capacity_events AS (SELECT * FROM renamed) SELECT id FROM ({RECONCILE_MATCHES_SQL}))
+SELECT p.assetuniquename, p.inventory_name, COUNT(*) AS event_count, COUNT(m.id) AS matching_events
+FROM p LEFT JOIN m ON p.n = m.id GROUP BY 1, 2
+"""
+
+
+def _snapshot_sizes(table: str) -> str:
+    return (f"SELECT assetuniquename, {lenient_size_sql('servercores')} AS cpu, {lenient_size_sql('servermemory')} AS ram_mb, "
+            f"{lenient_size_sql('totaldisk')} AS storage_gb FROM ({_CHOSEN.replace('FROM inventory', 'FROM ' + table)})")
+
+
+def _drift_sql() -> str:
+    from capspark.plans.ledger_reports import LEDGER_CURRENT_STATE_SQL
+    sizes = [f"COALESCE(b.{n}, 0) + COALESCE(l.{n}, 0) AS {n}_expected, COALESCE(i.{n}, 0) - COALESCE(b.{n}, 0) - COALESCE(l.{n}, 0) AS {n}_drift" for n in ("cpu", "ram_mb", "storage_gb")]
+    return f"""
+WITH i AS ({_snapshot_sizes('inventory')}), b AS ({_snapshot_sizes('baseline_inventory')}),
+l AS (SELECT c.assetuniquename, SUM(s.cpu) AS cpu, SUM(s.ram_mb) AS ram_mb, SUM(s.storage_gb) AS storage_gb
+      FROM ({LEDGER_CURRENT_STATE_SQL}) c JOIN ({EVENT_SIZES_MB_SQL}) s ON c.id = s.id
+      WHERE c.reconciled AND c.reconciled_at >= TIMESTAMP '2026-07-01 00:00:00' AND c.assetuniquename IS NOT NULL GROUP BY 1),
+n AS (SELECT assetuniquename FROM i UNION SELECT assetuniquename FROM b UNION SELECT assetuniquename FROM l)
+SELECT * FROM (SELECT n.assetuniquename, b.assetuniquename IS NOT NULL AS in_baseline, i.assetuniquename IS NOT NULL AS in_inventory, {', '.join(sizes)}
+  FROM n LEFT JOIN i USING (assetuniquename) LEFT JOIN b USING (assetuniquename) LEFT JOIN l USING (assetuniquename))
+WHERE cpu_drift <> 0 OR ram_mb_drift <> 0 OR storage_gb_drift <> 0
+"""
+
+
+INVENTORY_DRIFT_SQL = _drift_sql()

@@ -79,6 +79,7 @@ TABLE_SCHEMAS = {
     "upload_files": UPLOAD_FILES,
     "manual_requests": MANUAL_REQUESTS,
     "capacity_config": CAPACITY_CONFIG,
+    "baseline_inventory": INVENTORY,
 }
 
 # Resources in report order, with the ledger column that carries each one.
@@ -123,6 +124,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 # Default clock for reports and writers; callers pass their own.
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
+DEFAULT_BASELINE_AT = dt.datetime(2026, 7, 1)
 TREND_DAYS = 30
 RECENT_LIMIT = 200
 RAM_UNITS = ("infer", "mb")

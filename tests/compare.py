@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("inventory", "capacity_events", "legacy_capacity_events", "reconcile_marks", "upload_files",
-          "manual_requests", "capacity_config")
+          "manual_requests", "capacity_config", "baseline_inventory", "location_capacity")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

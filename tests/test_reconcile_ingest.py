@@ -24,6 +24,8 @@ CASES = [
     ("reconcile_dry_run", R.run_reconcile_dry_run, R.RECONCILE_DRY_RUN_SQL),
     ("auto_reconcile", U.run_auto_reconcile, R.AUTO_RECONCILE_SQL),
     ("capacity_kpis_after_reconcile", R.run_capacity_kpis_after_reconcile, R.CAPACITY_KPIS_AFTER_RECONCILE_SQL),
+    ("server_name_suggestions", R.run_server_name_suggestions, R.SERVER_NAME_SUGGESTIONS_SQL),
+    ("inventory_drift", R.run_inventory_drift, R.INVENTORY_DRIFT_SQL),
     ("validate_manual_events", I.run_validate_manual_events, I.VALIDATE_MANUAL_EVENTS_SQL),
     ("to_ledger_units", I.run_to_ledger_units, I.TO_LEDGER_UNITS_SQL),
     ("flag_pending_inventory", I.run_flag_pending_inventory, I.FLAG_PENDING_INVENTORY_SQL),
