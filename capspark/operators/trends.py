@@ -8,11 +8,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from capspark.functions.clock import ntz
 from capspark.functions.units import trend_ram_rescaled
-from capspark.operators.inventory import inventory_baseline
+from capspark.operators.inventory import SIZE_COLUMNS, inventory_baseline, inventory_baseline_by_location
 from capspark.operators.kpis import config_totals
 from capspark.operators.ledger import open_events
-from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, DELTA, RESOURCES, SUM_DELTA, TREND_DAYS, Scope, check_ram_unit
+from capspark.schemas import (DEFAULT_AS_OF, DEFAULT_SCOPE, DELTA, DELTA_COLUMN, RESOURCES, SUM_DELTA, TREND_DAYS, Scope,
+                              check_ram_unit)
 
 UNITS = {"CPU": "cores", "RAM": "GB", "STORAGE": "TB"}
 
@@ -172,3 +174,35 @@ def headroom_runway(trend: DataFrame, as_of: dt.date, days: int = TREND_DAYS) ->
                       days_to_full.alias("days_to_full")).withColumn(
         "full_date", F.when(F.col("days_to_full") <= (dt.date.max - as_of).days,
                             F.date_add(F.lit(as_of), F.ceil(F.col("days_to_full")).cast("int"))))
+
+
+def capacity_forecast_by_location(inv: DataFrame, ev: DataFrame, capacity: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = TREND_DAYS) -> DataFrame:
+    """Days until each datacenter's cores, RAM (GB) and storage (TB) reach its usable capacity, from its own trend.
+
+    An open event belongs to the location of the inventory row that lookups use for its server.  Deltas are summed by
+    server and day before that join, so a server with very many events is a few rows there.  RAM deltas are read as MB.
+    """
+    first = as_of - dt.timedelta(days=days)
+    recent = ev.where(~F.col("reconciled") & (F.col("event_time") >= ntz(first)) & (F.col("event_time") < ntz(as_of + dt.timedelta(days=1))))
+    daily = recent.groupBy("assetuniquename", F.to_date("event_time").alias("d")).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in DELTA_COLUMN.values()))
+    place = F.min(F.struct(*(x for c in ("assetipaddress", *SIZE_COLUMNS, "assetlocation") for x in (F.col(c).isNull().alias(f"_{c}"), F.col(c))))).alias("_row")
+    places = inv.where(F.col("assetuniquename").isNotNull()).groupBy("assetuniquename").agg(place).select("assetuniquename", F.col("_row.assetlocation").alias("assetlocation"))
+    moved = daily.join(places, "assetuniquename").groupBy("assetlocation", "d").agg(*(F.sum(c).cast("double").alias(c) for c in DELTA_COLUMN.values()))
+    units = (("CPU", "cores", "cpu", "cpu_delta", "cpu_total", 1.0, 1.0), ("RAM", "GB", "ram_gb", "ram_delta_gb", "ram_total_gb", 1.0, 1024.0),
+             ("STORAGE", "TB", "storage_gb", "storage_delta_gb", "storage_total_tb", 1024.0, 1024.0))
+    dates = capacity.withColumn("d", F.explode(F.sequence(F.lit(first), F.lit(as_of))))
+    rows = dates.join(inventory_baseline_by_location(inv), "assetlocation", "left").join(moved, ["assetlocation", "d"], "left")
+    zero = F.lit(0.0)
+    each = F.array(*(F.struct(F.lit(r).alias("resource"), F.lit(u).alias("unit"), (F.coalesce(b, zero) / per).alias("baseline"), (F.coalesce(v, zero) / small).alias("v"),
+                              (F.col(t) * (1 - F.col("reserved_fraction"))).alias("usable")) for r, u, b, v, t, per, small in units))
+    series = rows.select("assetlocation", "d", F.inline(each))
+    upto = Window.partitionBy("assetlocation", "resource").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    used = series.withColumn("used", F.col("baseline") + F.sum("v").over(upto)).withColumn("usable", F.when(F.col("usable") > 0, F.col("usable")))
+    fit = used.groupBy("assetlocation", "resource").agg(
+        F.first("unit").alias("unit"),
+        F.when(F.min("used") == F.max("used"), 0.0).otherwise(F.regr_slope(F.col("used"), F.datediff("d", F.lit(first)).cast("double"))).alias("slope_per_day"),
+        F.max(F.when(F.col("d") == F.lit(as_of), F.col("used"))).alias("used_now"), F.max("usable").alias("usable"))
+    to_full = (F.when(F.col("used_now") >= F.col("usable"), 0.0)
+               .when(F.col("slope_per_day") > 0, (F.col("usable") - F.col("used_now")) / F.col("slope_per_day")))
+    return fit.withColumn("days_to_full", to_full).withColumn(
+        "full_date", F.when(F.col("days_to_full") <= (dt.date.max - as_of).days, F.date_add(F.lit(as_of), F.ceil("days_to_full").cast("int"))))

@@ -71,6 +71,11 @@ def run_trend_kpi_gap(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_A
                                              (F.col("kpi_used") - F.col("trend_used")).alias("gap"))
 
 
+def run_capacity_forecast_by_location(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
+    return trends.capacity_forecast_by_location(t.inventory, t.ledger, t.location_capacity, as_of)
+
+
 # Expected-result SQL (DuckDB, as_of 2026-12-31, 30 days) stating what the jobs above return.
 
 _OPEN_DAYS = """
@@ -197,3 +202,28 @@ FROM k JOIN t ON k.resource = t.resource AND t.d = DATE '2026-12-31'
 
 
 TREND_KPI_GAP_SQL = _trend_kpi_gap_sql()
+
+
+def _forecast_sql() -> str:
+    from capspark.plans.capacity import INVENTORY_BASELINE_BY_LOCATION_SQL
+    parts = " UNION ALL ".join(
+        f"SELECT c.assetlocation, '{r}' AS resource, '{u}' AS unit, COALESCE(b.{col}, 0) / {per} AS baseline, c.{total} * (1 - c.reserved_fraction) AS usable "
+        f"FROM location_capacity c LEFT JOIN b ON b.assetlocation = c.assetlocation"
+        for r, u, col, per, total in (("CPU", "cores", "cpu", 1, "cpu_total"), ("RAM", "GB", "ram_gb", 1, "ram_total_gb"), ("STORAGE", "TB", "storage_gb", 1024, "storage_total_tb")))
+    return f"""
+WITH b AS ({INVENTORY_BASELINE_BY_LOCATION_SQL}),
+p AS (SELECT assetuniquename, assetlocation FROM (SELECT *, row_number() OVER (PARTITION BY assetuniquename ORDER BY assetipaddress ASC NULLS LAST,
+        servercores ASC NULLS LAST, servermemory ASC NULLS LAST, totaldisk ASC NULLS LAST, assetlocation ASC NULLS LAST) AS rn FROM inventory) WHERE rn = 1),
+e AS (SELECT p.assetlocation, CAST(event_time AS DATE) AS day, cpu_delta, ram_delta_gb, storage_delta_gb
+      FROM capacity_events e JOIN p ON e.assetuniquename = p.assetuniquename WHERE NOT reconciled AND CAST(event_time AS DATE) BETWEEN DATE '2026-12-01' AND DATE '2026-12-31'),
+s AS (SELECT r.*, i, r.baseline + COALESCE((SELECT SUM(CAST(CASE r.resource WHEN 'CPU' THEN cpu_delta WHEN 'RAM' THEN ram_delta_gb ELSE storage_delta_gb END AS DOUBLE))
+             FROM e WHERE e.assetlocation = r.assetlocation AND e.day <= DATE '2026-12-01' + CAST(i AS INTEGER)), 0) / CASE r.resource WHEN 'CPU' THEN 1 ELSE 1024 END AS used
+      FROM ({parts}) r, range(31) g(i)),
+f AS (SELECT assetlocation, resource, MIN(unit) AS unit, CASE WHEN MIN(used) = MAX(used) THEN 0 ELSE regr_slope(used, i) END AS slope_per_day,
+             MAX(CASE WHEN i = 30 THEN used END) AS used_now, MAX(CASE WHEN usable > 0 THEN usable END) AS usable FROM s GROUP BY 1, 2),
+d AS (SELECT *, CASE WHEN used_now >= usable THEN 0 WHEN slope_per_day > 0 THEN (usable - used_now) / slope_per_day END AS days_to_full FROM f)
+SELECT *, CASE WHEN days_to_full <= 2912807 THEN CAST(DATE '2026-12-31' + CAST(ceil(days_to_full) AS INTEGER) AS DATE) END AS full_date FROM d
+"""
+
+
+CAPACITY_FORECAST_BY_LOCATION_SQL = _forecast_sql()

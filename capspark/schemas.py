@@ -71,6 +71,11 @@ CAPACITY_CONFIG = T.StructType([
     T.StructField("reserved_fraction", T.DoubleType()),
 ])
 
+LOCATION_CAPACITY = T.StructType([
+    T.StructField("assetlocation", T.StringType()),
+    *(T.StructField(name, T.DoubleType()) for name in ("cpu_total", "ram_total_gb", "storage_total_tb", "reserved_fraction")),
+])
+
 TABLE_SCHEMAS = {
     "inventory": INVENTORY,
     "capacity_events": LEDGER,
@@ -80,6 +85,7 @@ TABLE_SCHEMAS = {
     "manual_requests": MANUAL_REQUESTS,
     "capacity_config": CAPACITY_CONFIG,
     "baseline_inventory": INVENTORY,
+    "location_capacity": LOCATION_CAPACITY,
 }
 
 # Resources in report order, with the ledger column that carries each one.
