@@ -108,7 +108,12 @@ def capacity_kpis(inv: DataFrame, ev: DataFrame, cfg: DataFrame, scope: Scope =
                   ram_unit: str = "infer") -> DataFrame:
     """Per resource: used against configured totals, with reserved, usable,
     available and utilization percent (not capped)."""
-    return headroom(used_capacity(inv, ev, scope, ram_unit), cfg)
+    return capacity_kpis_from(inventory_baseline(inv, scope), open_event_totals(ev), cfg, ram_unit)
+
+
+def capacity_kpis_from(baseline: DataFrame, totals: DataFrame, cfg: DataFrame, ram_unit: str = "infer") -> DataFrame:
+    """The KPIs from a baseline and open totals computed before."""
+    return headroom(used_capacity_from(baseline, totals, ram_unit), cfg)
 
 
 def band_column():

@@ -29,7 +29,7 @@ def _day_sums(events: DataFrame, day) -> DataFrame:
     )
 
 
-def _long(day_sums: DataFrame) -> DataFrame:
+def long_day_sums(day_sums: DataFrame) -> DataFrame:
     return day_sums.select("d", F.inline(F.array(*[
         F.struct(F.lit(r).alias("resource"), F.col(r).alias("v")) for r in RESOURCES
     ]))).select("resource", "d", "v")
@@ -39,7 +39,7 @@ def daily_deltas(ev: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = TREN
     """Sum of open deltas per resource and calendar day, from ``as_of - days`` on
     (no upper bound); RAM in stored units."""
     events = open_events(ev, since=as_of - dt.timedelta(days=days))
-    return _long(_day_sums(events, F.to_date("event_time")))
+    return long_day_sums(_day_sums(events, F.to_date("event_time")))
 
 
 def calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
@@ -106,9 +106,15 @@ def capacity_trend_from(inv: DataFrame, ev: DataFrame, cfg: DataFrame, as_of: dt
     reported in TB; ``usable`` is NULL unless positive.  The inventory baseline
     is computed once and joined to the 93-row series once.
     """
-    dense = fill_daily_gaps(daily_deltas(ev, as_of, days), as_of, days)
+    return capacity_trend_of(daily_deltas(ev, as_of, days), inventory_baseline(inv, scope), cfg, as_of, ram_unit, days)
+
+
+def capacity_trend_of(daily: DataFrame, baseline: DataFrame, cfg: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
+                      ram_unit: str = "infer", days: int = TREND_DAYS) -> DataFrame:
+    """The capacity trend from daily deltas and a baseline computed before."""
+    dense = fill_daily_gaps(daily, as_of, days)
     v, _ = _rescaled(ram_unit)
-    series = with_baseline(dense, inventory_baseline(inv, scope)).select("resource", "d", "baseline", v.alias("v"))
+    series = with_baseline(dense, baseline).select("resource", "d", "baseline", v.alias("v"))
     used = series.select("resource", "d", "baseline", _running_used().alias("used"))
     scale = F.when(F.col("resource") == "STORAGE", F.lit(1024.0)).otherwise(F.lit(1.0))
     unit = F.create_map(*[x for r in RESOURCES for x in (F.lit(r), F.lit(UNITS[r]))])
@@ -139,7 +145,7 @@ def kpi_backfill_daily(inv: DataFrame, ev: DataFrame, cfg: DataFrame, start: dt.
     """
     day = F.to_date("event_time")
     events = open_events(ev).filter(F.col("event_time").isNotNull() & (day <= F.lit(as_of)))
-    sums = _long(_day_sums(events, F.greatest(day, F.lit(start))))
+    sums = long_day_sums(_day_sums(events, F.greatest(day, F.lit(start))))
     dense = fill_daily_gaps(sums, as_of, (as_of - start).days)
     ram_mb = F.when(F.col("resource") == "RAM", F.col("v").cast("double") / 1024.0).otherwise(F.col("v").cast("double"))
     baseline = inventory_baseline(inv, scope)

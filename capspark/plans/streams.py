@@ -66,10 +66,8 @@ def run_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     store, checkpoint = _store(spark, root, "stream-kpi")
-    changes = (stream_table(spark, root, "capacity_events").select(F.lit("ledger").alias("kind"))
-               .unionByName(stream_table(spark, root, "reconcile_marks").select(F.lit("marks").alias("kind")))
-               .unionByName(stream_table(spark, root, "inventory").select(F.lit("inventory").alias("kind"))))
-    _finish(jobs.stream_kpi_refresh(changes, store, lambda: t.inventory, lambda: t.config, checkpoint, ONCE))
+    changes = (stream_table(spark, root, name) for name in ("capacity_events", "reconcile_marks", "inventory"))
+    _finish(jobs.stream_kpi_refresh(*changes, store, lambda: t.config, checkpoint, ONCE))
     snapshots = store.read("kpi_snapshots")
     latest = snapshots.agg(F.max("refreshed_at").alias("refreshed_at"))
     return snapshots.join(latest, "refreshed_at").drop("refreshed_at")

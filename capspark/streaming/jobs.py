@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from capspark.functions.clock import ntz, utc_now
@@ -19,6 +20,7 @@ from capspark.plans.maintenance import reconcile_store
 from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, Scope
 from capspark.sources.ledger import Ledger
 from capspark.sources.store import LedgerStore, read_line, write_line
+from capspark.streaming.kpis import SUMS, kpis_from_sums, sum_changes, trend_from_sums, updated_sums
 from capspark.streaming.writer import write_ledger
 
 RECONCILE_INTERVAL = "300 seconds"
@@ -130,19 +132,39 @@ def refresh_snapshot(store: LedgerStore, inventory: DataFrame, config: DataFrame
     return store.batch_path("kpi_snapshots", name)
 
 
-def stream_kpi_refresh(changes: DataFrame, store: LedgerStore, inventory: Callable[[], DataFrame],
+def stream_kpi_refresh(events: DataFrame, marks: DataFrame, inventory: DataFrame, store: LedgerStore,
                        config: Callable[[], DataFrame], checkpoint: str, trigger: dict | None = None,
-                       as_of: Callable[[], dt.date] = lambda: utc_now().date()) -> StreamingQuery:
-    """Rerun the full dashboard refresh after every batch of changes.
+                       as_of: Callable[[], dt.date] = lambda: utc_now().date(), scope: Scope = DEFAULT_SCOPE) -> StreamingQuery:
+    """Write KPIs with alerts and the trend after every batch of arriving events, marks and inventory rows.
 
-    Nothing is kept incrementally: a mark can lower usage and the largest RAM
-    delta cannot be retracted, so each refresh recomputes from the current tables.
+    Only what arrives is read: each batch updates the sums that the one before it left in ``store``.  A clock among the
+    inputs makes every trigger a batch, so the trend's window moves on when nothing else changes.  Recent events and the
+    inventory listing come with ``refresh_every``.
     """
-    token = _token(store.spark, checkpoint)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh_snapshot(store, inventory(), config(), f"refresh-{token}-{batch_id}", as_of(), listings=True)
-    return _start(changes, handle, checkpoint, trigger or {"processingTime": REFRESH_INTERVAL}, "kpi_refresh")
+    spark = store.spark
+    token = _token(spark, checkpoint)
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    ticks = clock.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SUMS))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        def name(n: int) -> str:
+            return f"refresh-{token}-{n}"
+
+        def sums(n: int) -> DataFrame:
+            return spark.read.schema(SUMS).parquet(store.batch_path("kpi_sums", name(n)))
+        if store.committed("kpi_sums", name(number)):  # stopped after that: the stream's own state is still to be written
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            store.append("kpi_sums", name(number), updated_sums(sums(number - 1) if number else spark.createDataFrame([], SUMS), batch).coalesce(1))
+        now = sums(number)
+        store.append("trend_snapshots", name(number), trend_from_sums(now, config(), as_of()))
+        store.append("kpi_snapshots", name(number), kpis_from_sums(now, config()).withColumn("refreshed_at", ntz(utc_now())))
+
+    # Open events outgrow the executors' heap, where state is kept by default; batches save only what they changed in it.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return _start(sum_changes(events, marks, inventory, scope).unionByName(ticks), handle, checkpoint,
+                  trigger or {"processingTime": REFRESH_INTERVAL}, "kpi_refresh")
 
 
 __all__ = ["stream_event_ingest", "stream_manual_events", "stream_reconcile", "stream_kpi_refresh",
