@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from capspark.plans import capacity, ingestion, ledger_reports, maintenance, reconciliation, streams, trends, updates
+from capspark.plans import capacity, changes, ingestion, ledger_reports, maintenance, reconciliation, streams, trends, updates
 from capspark.session import build_session
 
-MODULES = (capacity, trends, ledger_reports, reconciliation, ingestion, maintenance, streams, updates)
+MODULES = (capacity, changes, trends, ledger_reports, reconciliation, ingestion, maintenance, streams, updates)
 
 
 def jobs() -> dict:
