@@ -21,6 +21,8 @@ from capspark.operators.inventory import chosen_inventory_rows
 from capspark.operators.ledger import pending_events
 from capspark.schemas import DEFAULT_BASELINE_AT, DEFAULT_NOW, DEFAULT_THRESHOLDS, DELTA, SUM_DELTA, Thresholds, check_ram_unit
 
+#: What matching needs to know of an event.
+PENDING_COLUMNS = ("id", "assetuniquename", "event_time", "cpu_delta", "ram_delta_gb", "storage_delta_gb", "pending_inventory", "reconciled")
 SWEEP_TOLERANCES = [Decimal(k) / Decimal(100) for k in range(0, 55, 5)]
 
 
@@ -61,23 +63,23 @@ def _within(event: str, inventory: str, abs_tol: Decimal, pct: Decimal) -> Colum
     return F.expr(f"abs({event} - {inventory}) <= greatest({tol}BD, {rel}BD * greatest(1BD, {inventory}))")
 
 
+def _sizes_of_events(ram_unit: str) -> tuple[Column, ...]:
+    return (F.coalesce(F.col("cpu_delta"), F.lit(0)).cast(DELTA).alias("event_cpu"),
+            reconciler_ram_mb(F.col("ram_delta_gb"), ram_unit).alias("event_ram_mb"),
+            F.coalesce(F.col("storage_delta_gb"), F.lit(0)).cast(DELTA).alias("event_storage_gb"))
+
+
+def _inventory_sizes() -> tuple[Column, ...]:
+    return (lenient_size("servercores").alias("inv_cpu"), lenient_size("servermemory").alias("inv_ram_mb"),
+            lenient_size("totaldisk").alias("inv_storage_gb"))
+
+
 def compared(pending: DataFrame, inv: DataFrame, ram_unit: str = "infer") -> DataFrame:
     """Candidates with event and inventory sizes side by side (left join: NULL
     inventory sizes when the name is unknown)."""
     check_ram_unit(ram_unit)
-    chosen = chosen_inventory_rows(inv).hint("rebalance").select(
-        "assetuniquename",
-        F.lit(True).alias("has_inventory"),
-        lenient_size("servercores").alias("inv_cpu"),
-        lenient_size("servermemory").alias("inv_ram_mb"),
-        lenient_size("totaldisk").alias("inv_storage_gb"),
-    )
-    sizes = pending.select(
-        "id", "assetuniquename", "event_time",
-        F.coalesce(F.col("cpu_delta"), F.lit(0)).cast(DELTA).alias("event_cpu"),
-        reconciler_ram_mb(F.col("ram_delta_gb"), ram_unit).alias("event_ram_mb"),
-        F.coalesce(F.col("storage_delta_gb"), F.lit(0)).cast(DELTA).alias("event_storage_gb"),
-    )
+    chosen = chosen_inventory_rows(inv).hint("rebalance").select("assetuniquename", F.lit(True).alias("has_inventory"), *_inventory_sizes())
+    sizes = pending.select("id", "assetuniquename", "event_time", *_sizes_of_events(ram_unit))
     return sizes.join(chosen, "assetuniquename", "left").withColumn(
         "has_inventory", F.coalesce(F.col("has_inventory"), F.lit(False)))
 
@@ -91,6 +93,23 @@ def _oks(t: Thresholds, pct=None) -> tuple[Column, Column, Column]:
     )
 
 
+def possible_matches(ev: DataFrame, inv: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, ram_unit: str = "infer",
+                     parts: int = 16) -> DataFrame:
+    """Pending events within tolerance of any inventory row of their server, one row for each such inventory row.
+
+    Works on tables and on streams, where an arriving row meets only what is kept under its own server's name.  Which of
+    several inventory rows counts for a name depends on all of them, so ``auto_reconcile_marks`` has the last word.
+    Events of one server are dealt over ``parts`` keys, each with the server's inventory, so none holds a busy server.
+    """
+    check_ram_unit(ram_unit)
+    events = pending_events(ev).where(F.col("assetuniquename").isNotNull()).select(
+        *PENDING_COLUMNS, *_sizes_of_events(ram_unit), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("_part"))
+    assets = inv.where(F.col("assetuniquename").isNotNull()).select(
+        "assetuniquename", *_inventory_sizes(), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    cpu_ok, ram_ok, storage_ok = _oks(thresholds)
+    return events.join(assets, ["assetuniquename", "_part"]).where(cpu_ok & ram_ok & storage_ok).select(*PENDING_COLUMNS)
+
+
 def match_report(pending: DataFrame, inv: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
                  ram_unit: str = "infer") -> DataFrame:
     """Every candidate: inventory presence, per-resource gaps and tolerances, and the verdict."""

@@ -58,7 +58,8 @@ def run_stream_manual_events(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_reconcile(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoint = _store(spark, root, "stream-reconcile")
-    _finish(jobs.stream_reconcile(stream_table(spark, root, "inventory"), store, checkpoint, ONCE))
+    events, inventory = (stream_table(spark, root, name) for name in ("capacity_events", "inventory"))
+    _finish(jobs.stream_reconcile(events, inventory, store, checkpoint, ONCE))
     return _written(store, "reconcile_marks", MARK_BATCH).select("id", "assetuniquename", "reconciled_at",
                                                                  "reconciled_by")
 

@@ -15,9 +15,10 @@ from capspark.functions.clock import ntz, utc_now
 from capspark.operators.kpis import capacity_kpis, with_bands_and_alerts
 from capspark.operators.inventory import inventory_listing
 from capspark.operators.ledger import recent_events, without_marked
+from capspark.operators.reconcile import PENDING_COLUMNS, auto_reconcile_marks, possible_matches
 from capspark.operators.trends import capacity_trend_from
 from capspark.plans.maintenance import reconcile_store
-from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, Scope
+from capspark.schemas import DEFAULT_AS_OF, DEFAULT_SCOPE, INVENTORY, Scope, Thresholds
 from capspark.sources.ledger import Ledger
 from capspark.sources.store import LedgerStore, read_line, write_line
 from capspark.streaming.kpis import SUMS, kpis_from_sums, sum_changes, trend_from_sums, updated_sums
@@ -54,22 +55,45 @@ def stream_manual_events(requests: DataFrame, ledger: Ledger, inventory: Callabl
     return write_ledger(ledger, inventory, requests=requests, trigger=trigger)
 
 
-def stream_reconcile(inventory_rows: DataFrame, store: LedgerStore, checkpoint: str,
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Open events outgrow the executors' heap, where state is kept by default; batches save only what they changed in it."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def stream_reconcile(events: DataFrame, inventory_rows: DataFrame, store: LedgerStore, checkpoint: str,
                      trigger: dict | None = None, now: Callable[[], dt.datetime] = utc_now,
                      thresholds: dict | None = None) -> StreamingQuery:
-    """Retry all pending events as inventory arrives.
+    """Mark pending events as the inventory catches up with them; both arrive as streams.
 
-    Each batch adds its inventory rows to the store's inventory seen so far and
-    compares every unmarked candidate with all of it; matches become marks once.
-    The first batch runs at start-up, later ones every ``RECONCILE_INTERVAL``.
+    Arriving inventory meets only the pending events of its own servers, and an arriving event only its own server's
+    inventory: the stream keeps both by name.  The few events that come out as possible matches are then compared with
+    the inventory row that counts for their name among all seen so far, and those not yet marked get their mark.  An event
+    whose server never arrives stays pending.  The first batch runs at start-up, later ones every ``RECONCILE_INTERVAL``.
     """
-    token = _token(store.spark, checkpoint)
+    spark, limits = store.spark, Thresholds.of(thresholds)
+    token = _token(spark, checkpoint)
+    event, asset = F.struct(*PENDING_COLUMNS), F.struct(*INVENTORY.names)
+    found = possible_matches(events, inventory_rows, limits).select(event.alias("event"), F.lit(None).cast(INVENTORY).alias("asset"))
+    arrived = inventory_rows.select(F.lit(None).cast(found.schema["event"].dataType).alias("event"), asset.alias("asset"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append("inventory_seen", f"inv-{token}-{batch_id}", batch)
-        seen = store.read("inventory_seen", INVENTORY)
-        reconcile_store(store, seen, now(), thresholds, batch=f"stream-reconcile-{token}-{batch_id}")
-    return _start(inventory_rows, handle, checkpoint, trigger or {"processingTime": RECONCILE_INTERVAL}, "reconcile")
+    def handle(batch: DataFrame, number: int) -> None:
+        name = f"stream-reconcile-{token}-{number}"
+        batch = batch.persist()
+        try:
+            # Also when a stopped run wrote all of the batch: the stream's own state comes from this.
+            batch.write.format("noop").mode("overwrite").save()
+            store.append("inventory_seen", name, batch.where("asset is not null").select("asset.*"))
+            possible = batch.where("event is not null").select("event.*").dropDuplicates(["id"])
+            if possible.isEmpty():
+                return
+            theirs = store.read("inventory_seen", INVENTORY).join(possible.select("assetuniquename").distinct(), "assetuniquename", "left_semi")
+            store.append("reconcile_marks", name, auto_reconcile_marks(possible, store.marks(), theirs, now(), limits))
+        finally:
+            batch.unpersist()
+
+    _keep_state_on_disk(spark)
+    return _start(found.union(arrived), handle, checkpoint, trigger or {"processingTime": RECONCILE_INTERVAL}, "reconcile")
 
 
 def every(spark: SparkSession, interval: str, action: Callable[[int], None], checkpoint: str,
@@ -160,9 +184,7 @@ def stream_kpi_refresh(events: DataFrame, marks: DataFrame, inventory: DataFrame
         store.append("trend_snapshots", name(number), trend_from_sums(now, config(), as_of()))
         store.append("kpi_snapshots", name(number), kpis_from_sums(now, config()).withColumn("refreshed_at", ntz(utc_now())))
 
-    # Open events outgrow the executors' heap, where state is kept by default; batches save only what they changed in it.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    _keep_state_on_disk(spark)
     return _start(sum_changes(events, marks, inventory, scope).unionByName(ticks), handle, checkpoint,
                   trigger or {"processingTime": REFRESH_INTERVAL}, "kpi_refresh")
 

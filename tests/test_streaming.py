@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from capspark.operators import ingest
+from capspark.operators import ingest, reconcile
+from capspark.plans import streams
 from capspark.schemas import INVENTORY, LEDGER, LEDGER_COLUMNS, MANUAL_REQUESTS, UPLOAD_FILES
 from capspark.sources.ledger import Ledger
 from capspark.sources.store import LedgerStore
@@ -82,7 +83,8 @@ def test_stream_reconcile_marks_a_server_that_arrives_later(spark, tmp_path):
 
     def run():
         stream = spark.readStream.schema(INVENTORY).option("recursiveFileLookup", "true").parquet(landing)
-        _run(jobs.stream_reconcile(stream, store, checkpoint, ONCE, now=lambda: dt.datetime(2027, 1, 1)))
+        events = spark.readStream.schema(LEDGER).parquet(ledger_path)
+        _run(jobs.stream_reconcile(events, stream, store, checkpoint, ONCE, now=lambda: dt.datetime(2027, 1, 1)))
 
     run()
     assert store.marks().count() == 0
@@ -96,6 +98,48 @@ def test_stream_reconcile_marks_a_server_that_arrives_later(spark, tmp_path):
     assert state == {1: True, 2: False}
 
 
+def test_stream_reconcile_compares_with_the_row_that_counts_so_far(spark, tmp_path):
+    """Every batch marks what a comparison of all pending events with all inventory seen would mark."""
+    # Made-up ledger and inventory rows for the test; "busy" is in most of them.
+    columns = "id bigint, assetuniquename string, cpu_delta int, event_time timestamp_ntz, pending_inventory boolean, reconciled boolean"
+
+    def events(first, *rows):
+        typed = spark.createDataFrame([(first + i, name, cores, None, pending, False) for i, (name, cores, pending) in enumerate(rows)], columns)
+        return typed.select(*(F.col(f.name).cast(f.dataType) if f.name in typed.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LEDGER.fields))
+
+    def assets(*rows):
+        return spark.createDataFrame([(name, ip, cores, " 0", None, "Running", None, None) for name, ip, cores in rows], INVENTORY)
+
+    steps = [
+        (events(1, *[("busy", i % 40, True) for i in range(200)], ("two", 10, True), ("two", 30, True), (None, 1, True), ("busy", 8, False)), assets(("two", "9", "30"), (None, "1", "1"))),
+        (events(300, ("two", 30, True), ("late", 5, True)), assets(("two", "5", "10"), ("two", None, "30"), ("busy", "1", "8"), ("busy", "1", "8"))),
+        (events(400, ("two", 30, True), ("two", 10, True), ("busy", 8, True)), assets(("late", None, "x"), ("busy", "0", "20"))),
+        (events(500, ("busy", 8, True), ("busy", 20, True)), assets(("late", "0", "5"))),
+    ]
+    ledger, inventory = str(tmp_path / "ledger"), str(tmp_path / "inventory")
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    wanted = set()
+    for i, (more, arrived) in enumerate(steps):
+        more.write.parquet(os.path.join(ledger, str(i)))
+        arrived.write.parquet(os.path.join(inventory, str(i)))
+        whole = [spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path) for schema, path in ((LEDGER, ledger), (INVENTORY, inventory))]
+        marked = spark.createDataFrame([(n,) for n in wanted], "id bigint")
+        new = {row.id for row in reconcile.auto_reconcile_marks(whole[0], marked, whole[1]).collect()}
+        assert new
+        wanted |= new
+        both = [spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path) for schema, path in ((LEDGER, ledger), (INVENTORY, inventory))]
+        _run(jobs.stream_reconcile(*both, store, str(tmp_path / "checkpoint"), ONCE))
+        assert sorted(row.id for row in store.marks().collect()) == sorted(wanted)
+
+
+def test_stream_reconcile_equals_the_batch_job(spark, sf001, tmp_path):
+    marks = streams.run_stream_reconcile(spark, sf001).select("id", "assetuniquename", "reconciled_by")
+    tables = [read_table(spark, sf001, name) for name in ("capacity_events", "reconcile_marks", "inventory")]
+    batch = reconcile.auto_reconcile_marks(*tables).select(marks.columns)
+    assert marks.count() == batch.count() > 0
+    assert marks.exceptAll(batch).count() == 0
+
+
 def test_timer_retries_without_new_files(spark, tmp_path):
     # Made-up ledger and inventory rows for the test.
     ledger_path = str(tmp_path / "ledger.parquet")
