@@ -66,11 +66,12 @@ class Frequencies:
 
 
 def _runs(texts: Texts, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``length`` bytes within the words given, and the number of the word of each."""
-    count = np.maximum(ends - starts - length + 1, 0)
+    """Hashes of all runs of ``length`` characters within the words given, and the number of the word of each."""
+    first, after = np.searchsorted(texts.characters, starts), np.searchsorted(texts.characters, ends)
+    count = np.maximum(after - first - length + 1, 0)
     word = np.repeat(np.arange(len(starts)), count)
-    at = starts[word] + np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
-    return texts.hashes(at, at + length), word
+    at = first[word] + np.arange(len(word)) - np.repeat(np.cumsum(count) - count, count)
+    return texts.hashes(texts.characters[at], texts.characters[at + length]), word
 
 
 @dataclass
@@ -92,7 +93,7 @@ class LanguageModel:
     def scores(self, texts: Texts) -> np.ndarray:
         """One row per text with the chance of each language.
 
-        Each word adds its log frequencies.  An unknown word adds the mean of those of its known runs of five bytes, or
+        Each word adds its log frequencies.  An unknown word adds the mean of those of its known runs of five characters, or
         if it has none, of four, and so on.
         """
         texts = texts.lowered()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from capspark.llm.textbytes import U64, Texts
 
+_PARTS = 64  # of the rows with one value, each ranked by itself
+
 
 def sampled_texts(docs: DataFrame, rows: DataFrame, most: int, longest: int = 50_000, each: str | None = None) -> list[tuple]:
     """Up to ``most`` rows of ``rows`` (``doc_id`` and others) with their document's text, as (others ..., text as bytes).
@@ -24,8 +26,11 @@ def sampled_texts(docs: DataFrame, rows: DataFrame, most: int, longest: int = 50
     long = docs.where(F.octet_length(text) > longest).select("doc_id").distinct().withColumn("_long", F.lit(True))
     ranked, order = rows.join(long, "doc_id", "left"), [F.col("_long").isNotNull(), F.xxhash64("doc_id"), *rows.columns]
     if each:
-        turn = F.row_number().over(Window.partitionBy(each).orderBy(*order))
-        ranked, order = ranked.withColumn("_turn", turn).where(F.col("_turn") <= most), ["_turn", each]
+        # First within parts of a value's rows, so that no task ranks all rows of a frequent value.
+        for part in ([F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS))], []):
+            turn = F.row_number().over(Window.partitionBy(each, *part).orderBy(*order))
+            ranked = ranked.withColumn("_turn", turn).where(F.col("_turn") <= most)
+        order = ["_turn", each]
     chosen = ranked.orderBy(*order).limit(most).select(rows.columns)
     size = longest // 20 - 1  # characters of up to four bytes
     passages = f"concat_ws('\n', transform(sequence(0, 4), i -> substr(_text, cast(1 + i * (length(_text) - {size}) div 4 as int), {size})))"

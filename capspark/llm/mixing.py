@@ -10,6 +10,7 @@ from capspark.llm.storage import saved
 #: White space between words: space and the control characters tab to carriage return.
 SPACE = r"\x20\x09-\x0D"
 _STRETCH = 4096  # rows of a running total that one window holds
+_RUN = 65536  # slots that one row is turned into
 
 
 def word_count(text: Column) -> Column:
@@ -77,9 +78,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     for each document's part of a block that was taken.  A null source is a source; null and wordless texts have size 0 and are never taken; an empty table gives
     two empty ones.  The same input and parameters give the same mix.
 
-    Each source's words lie end to end in blocks of ``block``.  Every shard of ``shard`` blocks draws how many each
-    source gives, one random number for each of as many equal strips of the weights, so that counts stray from the
-    weights by one at most.  A source's slots pass through all its blocks in pseudorandom order before any comes again,
+    Each source's words lie end to end in blocks of ``block``, and its target is as many slots.  Every slot draws its shard,
+    so how many a source gives to each shard is a multinomial draw, while its total stays at the target; shards hold
+    ``shard`` blocks on average.  A source's slots pass through all its blocks in pseudorandom order before any comes again,
     and none comes more than ``most`` times.
     """
     sizes = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count(F.col("text")).alias("size")), "sizes")
@@ -90,26 +91,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
              .selectExpr("number", "block", "doc_id", f"greatest(at, block * {block}) - at as start",
                          f"least(at + size, (block + 1) * {block}) - greatest(at, block * {block}) as words"))
 
-    # Strips of the weights: a source has those from ``low`` to ``high`` of the numbers 0 .. 1.
+    # Whole slots for each source: its share of the running total, rounded at both ends.
     blocks = F.ceil(F.col("source_size") / block)
-    strips = (targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("wanted", F.col("target") / F.col("source_size") * F.col("blocks"))
-              .withColumn("all", F.sum("wanted").over(Window.partitionBy()))
-              .withColumn("high", F.sum("wanted").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)) / F.col("all"))
-              .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("number")), F.lit(0.0))))
-    drawn = (strips.withColumn("slots", F.round("all").cast("long"))
-             .withColumn("shard", F.explode(F.expr(f"sequence(0L, greatest(0, (slots - 1) div {shard}))")))
-             .withColumn("size", F.expr(f"least({shard}L, slots - shard * {shard})")))
-
-    def below(edge: str) -> str:
-        """How many of a shard's numbers, one in each of ``size`` equal strips, lie below ``edge``."""
-        whole = f"least(size, cast(floor({edge} * size) as bigint))"
-        return f"({whole} + if(pmod(xxhash64({seed}, shard, {whole}), 1048576) / 1048576D < {edge} * size - {whole}, 1, 0))"
-
-    drawn = drawn.withColumn("count", F.expr(f"{below('high')} - {below('low')}")).where("count > 0")
+    high = F.sum("wanted").over(Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0))
+    dealt = (targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("wanted", F.col("target") / F.col("source_size") * F.col("blocks"))
+             .withColumn("high", F.round(high).cast("long")).withColumn("slots", F.expr("high - coalesce(lag(high) over (order by number), 0)"))
+             .withColumn("shards", F.greatest(F.lit(1), F.round(F.max("high").over(Window.partitionBy()) / shard).cast("long"))).where("slots > 0"))
     # A few rows become all slots here: they are dealt out first, and their size before that mustn't choose the join.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = (running_total(drawn, "number", F.expr(f"shard div {_STRETCH}"), "shard", "count", "before")
-             .repartition(tasks, "number", "shard").withColumn("slot", F.explode(F.expr("sequence(before, before + count - 1)")))
+    slots = (dealt.withColumn("run", F.explode(F.expr(f"sequence(0L, (slots - 1) div {_RUN})"))).repartition(tasks, "number", "run")
+             .withColumn("slot", F.explode(F.expr(f"sequence(run * {_RUN}, least(slots, (run + 1) * {_RUN}) - 1)")))
+             .withColumn("shard", F.expr(f"pmod(xxhash64({seed}, number, slot), shards)"))
              .withColumn("again", F.expr("slot div blocks")).where(F.col("again") < int(most)))
     chosen = slots.select("number", "shard", "slot", F.col("again").alias("pass"), F.expr(_shuffled("(slot % blocks)", "blocks", f"{seed}, number, again")).alias("block"))
     return sized.drop("number"), chosen.join(parts.hint("merge"), ["number", "block"]).select("shard", "slot", "pass", "doc_id", "start", "words")

@@ -55,6 +55,11 @@ class Texts:
         """With A-Z in lower case."""
         return Texts(_LOWER[self.data], self.offsets)
 
+    @cached_property
+    def characters(self) -> np.ndarray:
+        """Where each character begins, and the end of the last text."""
+        return np.append(np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data))
+
     def _sums(self, codes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.data) + 1, U64)
         np.cumsum(codes[self.data] * _powers(_BASE, len(self.data)), out=out[1:])

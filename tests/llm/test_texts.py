@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from capspark.llm.embeddings import near_vectors
-from capspark.llm.language import languages_of
+from capspark.llm.language import LanguageModel, _runs, languages_of
 from capspark.llm.linear import sampled_texts
 from capspark.llm.mixing import mix_sources, mixed_texts
 from capspark.llm.near_duplicates import near_duplicates, shingle_sets, sketches
@@ -79,6 +79,20 @@ def test_mix_reaches_targets(docs, texts):
     assert sorted(mix.collect()) == sorted(mix_sources(docs, block=8, shard=50)[1].collect())
 
 
+def test_sources_are_drawn_for_each_shard(spark):
+    """Counts by shard vary as multinomial draws do, and come to the target in all."""
+    table = spark.createDataFrame([(i, "ab"[i % 2], "word " * 200) for i in range(200)], "doc_id long, source string, text string")
+    sizes, mix = mix_sources(table, weights=(1, 4), share=1.0, block=1, shard=100)
+    shards = range(400)
+    for source, target in (("a", 8000), ("b", 32000)):
+        mine = sizes.where(F.col("source_size") > 0).join(table.where(F.col("source") == source).select("doc_id"), "doc_id")
+        assert abs(mine.first().target - target) < 1e-6
+        drawn = {r.shard: r["count"] for r in mix.join(mine, "doc_id").groupBy("shard").count().collect()}
+        counts = np.array([drawn.get(i, 0) for i in shards])
+        assert set(drawn) <= set(shards) and abs(counts.sum() - target) <= 1
+        assert 0.75 < counts.var() / counts.mean() < 1.3
+
+
 def test_mixed_texts_are_passages_of_their_documents(docs, texts):
     rows = mixed_texts(docs, block=16).collect()
     assert rows and all(r.text and r.text in texts[r.doc_id] for r in rows)
@@ -213,6 +227,16 @@ def test_language_backs_off_to_letters(spark):
     assert all(got[i][0] == lang for i, _, lang in rows) and all(0 <= s <= 1 for _, s in got.values())
 
 
+def test_unknown_words_are_judged_by_characters():
+    """Languages that share every byte but not their order in letters; made-up words for the test."""
+    texts = {"one": ["\u0431\u0432 \u0434\u0436".encode()] * 3, "two": ["\u0432\u0431 \u0436\u0434".encode()] * 3}
+    model = LanguageModel.learned(texts)
+    scores = model.scores(Texts.of(["\u0431\u0432\u0434\u0436".encode(), "\u0432\u0431\u0436\u0434".encode(), b""]))
+    assert scores[0, 0] > 0.9 and scores[1, 1] > 0.9
+    cut = Texts.of(["a\u00e9\u4e2d\U0001f600".encode()])
+    assert [len(_runs(cut, *cut.words[:2], n)[0]) for n in (1, 2, 3, 4, 5)] == [4, 3, 2, 1, 0]
+
+
 def test_what_only_long_texts_show_is_learned(spark):
     rows = [(i, "one two three four " * (i + 5), "aa", 0, 1) for i in range(20)] + [(i, "uno dos idiots cuatro " * 4000, "zz", 1, 0) for i in range(20, 32)]
     new = [(100, "one two three four", None, None, None), (101, "uno dos idiots cuatro", None, None, None)]
