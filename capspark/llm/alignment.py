@@ -26,7 +26,7 @@ from capspark.llm.storage import saved
 #: Links that a task sorts at a time, buckets that their pairs are dealt to, and stretches that a worker remembers.
 _LINKS, _BUCKETS, _STRETCHES = 1 << 21, 128, 1 << 19
 _LONG = 2000  # characters; the faster encoder fails on very long white space
-_CUT = re.compile(r"(?<=\S)(?= )")
+_CUT = re.compile(r"(?<=\S)(?= .)", re.S)  # a space that ends the text stays with its word, as the second encoder adds none to an empty text
 
 
 def pieces_path() -> str:

@@ -65,6 +65,12 @@ def test_alignment_equals_a_plain_reading(spark, monkeypatch, links):
     assert got == _plain(texts)
 
 
+def test_a_text_may_end_with_one_space(spark):
+    texts = dict(enumerate(["word ", "two words ", "a. \n b ", "é ", "x", "<|endoftext|> "]))
+    rows = align_tokenizers(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {row.doc_id: tuple(row)[1:] for row in rows} == _plain(texts) and all(row.n_a for row in rows)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "the same text"), (1, "the same text")], "doc_id long, text string")
     rows = align_tokenizers(docs, F.sha2("groups", 256)).collect()
