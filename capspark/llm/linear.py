@@ -41,11 +41,11 @@ def sampled_texts(docs: DataFrame, rows: DataFrame, most: int, longest: int = 50
     return sorted(zip(*table.values()), key=lambda row: (row[0], str(row[1:-1])))
 
 
-def runs_of(texts: list[bytes], size: int = 1 << 18) -> Iterator[slice]:
-    """Runs of texts with about ``size`` bytes each; working memory is many times that of the texts at hand."""
+def runs_of(texts: list[bytes], size: int = 1 << 18, most: int | None = None) -> Iterator[slice]:
+    """Runs of texts with about ``size`` bytes each, up to ``most`` texts; working memory is many times that of the texts at hand."""
     first = held = 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > size:
+        if held and held + len(text) > size or i - first == most:
             yield slice(first, i)
             first, held = i, 0
         held += len(text)
@@ -53,19 +53,50 @@ def runs_of(texts: list[bytes], size: int = 1 << 18) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
-def fit(x: np.ndarray, y: np.ndarray, keep_small: float = 1e-3, pairs: np.ndarray | None = None, penalty: float = 0.0,
+class Shares:
+    """A matrix of each row's counts by their sum, with a factor for each column.
+
+    The counts stay whole numbers in the fewest bytes that hold them, mostly one, and become floats a run of rows at a time.
+    """
+
+    __array_ufunc__ = None  # an array times this matrix is left to __rmatmul__
+
+    def __init__(self, counts: list[np.ndarray]):
+        self.counts = counts
+        self.rows = 1 / np.maximum(np.concatenate([c.sum(1) for c in counts]), 1).astype(np.float32)
+        self.shape = len(self.rows), counts[0].shape[1]
+        self.columns = np.ones(self.shape[1], np.float32)
+        self.parts = np.split(np.arange(len(self.rows)), np.cumsum([len(c) for c in counts])[:-1])
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __matmul__(self, v: np.ndarray) -> np.ndarray:
+        v = v * self.columns
+        return np.concatenate([c.astype(np.float32) @ v for c in self.counts]) * self.rows
+
+    def __rmatmul__(self, v: np.ndarray) -> np.ndarray:
+        v = v * self.rows
+        return sum(v[part] @ c.astype(np.float32) for part, c in zip(self.parts, self.counts)) * self.columns
+
+    def spread(self) -> np.ndarray:
+        """The root of the mean square of each column."""
+        return np.sqrt(sum(self.rows[part] ** 2 @ c.astype(np.float32) ** 2 for part, c in zip(self.parts, self.counts)) / len(self)) * self.columns
+
+
+def fit(x: np.ndarray | Shares, y: np.ndarray, keep_small: float = 1e-3, pairs: np.ndarray | None = None, penalty: float = 0.0,
         steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic regression of ``y`` (0 to 1) on the rows of ``x``, by accelerated gradient steps.
 
     ``keep_small`` weighs the squared weights.  ``penalty`` weighs the mean squared change of the score over ``pairs``,
     rows of feature differences between texts that ought to score alike.
     """
-    x, y = x.astype(np.float32, copy=False), y.astype(np.float32)
+    x, y = x if isinstance(x, Shares) else x.astype(np.float32, copy=False), y.astype(np.float32)
     small = np.append(np.full(x.shape[1], keep_small, np.float32), np.float32(0))  # the last weight is the offset
     pairs = None if pairs is None or not len(pairs) else np.hstack([pairs, np.zeros((len(pairs), 1))]).astype(np.float32)
 
     def back(errors: np.ndarray) -> np.ndarray:
-        return np.append(x.T @ errors, errors.sum())
+        return np.append(errors @ x, errors.sum())
 
     def curved(v: np.ndarray) -> np.ndarray:
         out = back(x @ v[:-1] + v[-1]) / (4 * len(x)) + small * v
@@ -113,28 +144,26 @@ class TextScorer:
         return words, np.searchsorted(owner, np.arange(len(texts) + 1)), runs
 
     @classmethod
-    def shares(cls, texts: Texts, size: int) -> np.ndarray:
-        out = np.zeros((len(texts), size), np.float32)
+    def counts(cls, texts: Texts, size: int) -> np.ndarray:
+        """How often each place of a table of ``size`` comes up in each text."""
+        out = []
         words, bounds, runs = cls.places(texts, size)
         for i in range(len(texts)):
             every = np.concatenate([words[bounds[i]:bounds[i + 1]], runs[texts.offsets[i]:max(texts.offsets[i], texts.offsets[i + 1] - 2)]])
-            if len(every):
-                out[i] = np.bincount(every, minlength=size) / len(every)
-        return out
+            row = np.bincount(every, minlength=size)
+            out.append(row.astype(np.min_scalar_type(row.max())))
+        return np.stack(out)
 
     @classmethod
     def learned(cls, texts: list[bytes], y: np.ndarray, size: int = 4096) -> TextScorer:
         """From texts and the chance that each belongs to class 1."""
         if not texts:
             return cls(np.zeros(size), 0.0)
-        x = np.empty((len(texts), size), np.float32)  # the driver's largest array; filled and scaled in place
-        for run in runs_of(texts):
-            x[run] = cls.shares(Texts.of(texts[run]), size)
-        spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x))
-        scale = (1 / (spread + spread.mean())).astype(np.float32)
-        x *= scale
+        x = Shares([cls.counts(Texts.of(texts[run]), size) for run in runs_of(texts, most=256)])  # the driver's largest table
+        spread = x.spread()
+        x.columns = (1 / (spread + spread.mean())).astype(np.float32)
         weights, offset = fit(x, y)
-        return cls(weights * scale, offset)
+        return cls(weights * x.columns, offset)
 
     def scores(self, texts: Texts) -> np.ndarray:
         words, bounds, runs = self.places(texts, len(self.weights))

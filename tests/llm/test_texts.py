@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from capspark.llm.embeddings import near_vectors
 from capspark.llm.language import LanguageModel, _runs, languages_of
-from capspark.llm.linear import sampled_texts
+from capspark.llm.linear import Shares, TextScorer, runs_of, sampled_texts
 from capspark.llm.mixing import mix_sources, mixed_texts
 from capspark.llm.near_duplicates import near_duplicates, shingle_sets, sketches
 from capspark.llm.packing import fillings, pack_documents, tokenizer_path
@@ -287,3 +288,19 @@ def test_odd_and_empty_tables(docs, spark):
     n = docs.count()
     for run in (quality_scores, lambda d: quality_verdicts(d, labels), lambda d: toxicity_scores(d, labels), lambda d: languages_of(d, d.withColumn("lang", F.lit(None).cast("string")))):
         assert run(docs).count() == n
+
+
+def test_training_takes_less_memory_than_a_table_of_floats():
+    texts = [_prose(i, 60).encode() for i in range(1500)] + [b"", b"aaa " * 2000]
+    tracemalloc.start()
+    TextScorer.learned(texts, np.arange(len(texts)) % 2 / 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * 4096 * len(texts)
+    counts = [TextScorer.counts(Texts.of(texts[run]), 4096) for run in runs_of(texts, most=256)]
+    dense, shares, r = np.concatenate(counts).astype(float), Shares(counts), np.random.default_rng(1)
+    dense /= np.maximum(dense.sum(1, keepdims=True), 1)
+    assert np.allclose(shares.spread(), np.sqrt((dense ** 2).mean(0)), atol=1e-6)
+    shares.columns = r.random(4096, dtype=np.float32)
+    v, e = r.random(4096, dtype=np.float32), r.random(len(texts), dtype=np.float32)
+    assert np.allclose(shares @ v, dense * shares.columns @ v, rtol=1e-4) and np.allclose(e @ shares, e @ (dense * shares.columns), rtol=1e-4, atol=1e-6)
