@@ -8,8 +8,7 @@ import pytest
 
 from capspark.operators import ingest
 from capspark.operators.ledger import ledger_current_state
-from capspark.plans.maintenance import run_auto_reconcile
-from capspark.plans.updates import run_update_ledger, update_ledger
+from capspark.plans.updates import run_auto_reconcile, run_update_ledger, update_ledger
 from capspark.schemas import LEDGER_COLUMNS
 from capspark.sources.tables import Tables
 
