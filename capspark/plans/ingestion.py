@@ -1,12 +1,19 @@
-"""Ingest jobs that only read: uploaded change files and form requests on their way to the ledger."""
+"""Ingest jobs: uploaded change files and form requests on their way to the ledger, and imports into a store."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from capspark.operators import ingest
 from capspark.plans.capacity import open_tables
+from capspark.schemas import UPLOAD_FILES
+from capspark.sources.ledger import UPLOAD_REPORT
+from capspark.sources.store import LedgerStore
 from capspark.sources.uploads import read_event_uploads
+from capspark.streaming.writer import ONCE, finish
 
 
 def run_read_event_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +45,30 @@ def run_flag_pending_inventory(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flag_pending_inventory(t.manual_requests.select("request_id", "server"), t.inventory, "server")
 
 
+def import_uploads(store: LedgerStore, files: DataFrame, inventory: DataFrame) -> None:
+    """Add the events of those ``files`` that ``store`` has no report on, and a report on each file.
+
+    The files are kept in the store first, and a stream over them adds the events.  Its checkpoint decides which files
+    belong to which batch and lets one run at a time go on, so runs at once give no id twice, and a batch that was stopped
+    is done again from the same files.
+    """
+    kept = store.dataset("uploads")
+
+    def unreported(some: DataFrame) -> DataFrame:
+        reports = store.read("import_reports", UPLOAD_REPORT)
+        return some if reports is None else some.join(reports.select("upload_id"), "upload_id", "left_anti")
+
+    def add(batch: DataFrame, number: int) -> None:
+        new = unreported(batch).dropDuplicates(["upload_id"])
+        store.append("capacity_events", f"uploads-{number}", ingest.import_csv_rows(new, inventory, store.next_id()))
+        store.append("import_reports", f"uploads-{number}", ingest.upload_validation(new))
+
+    unreported(files).write.parquet(os.path.join(kept, uuid.uuid4().hex))
+    store.spark.conf.set("spark.sql.streaming.stopActiveRunOnRestart", "false")
+    finish(lambda: store.spark.readStream.schema(UPLOAD_FILES).option("recursiveFileLookup", "true").parquet(kept).writeStream
+           .foreachBatch(add).option("checkpointLocation", store.dataset("uploads_checkpoint")).trigger(**ONCE).start())
+
+
 # Expected-result SQL (DuckDB) for the jobs above that need no CSV parsing.
 
 VALIDATE_MANUAL_EVENTS_SQL = """

@@ -1,7 +1,8 @@
 """Append-only reconciliation marks and dashboard snapshots on shared storage.
 
-The ledger's own rows have one writer, see ``capspark.sources.ledger``; the tables
-kept here need none, as their batches don't depend on one another.  A base table (for
+A lasting ledger has one writer, see ``capspark.sources.ledger``; the tables kept here need
+none, as their batches don't depend on one another.  Imported events do, as they are numbered:
+``capspark.plans.ingestion.import_uploads`` adds them in order.  A base table (for
 example the operational export) may sit beside them read-only.  Every write goes to its own
 ``batch=<name>`` folder; Spark's commit protocol makes a batch visible only once
 it is complete, and a batch whose folder already holds ``_SUCCESS`` is never
@@ -15,6 +16,7 @@ import os
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capspark.schemas import LEDGER, LEDGER_COLUMNS, MARKS
@@ -140,6 +142,10 @@ class LedgerStore:
         """Every stored ledger row, base and appended, with stored flags."""
         return self._with_base("capacity_events", LEDGER, self.base_ledger).select(*LEDGER_COLUMNS)
 
+    def next_id(self) -> int:
+        """The first id above all stored ones.  Only a run that no other writes beside may number rows from it."""
+        return (self.ledger().agg(F.max("id")).first()[0] or 0) + 1
+
     def marks(self) -> DataFrame:
         return self._with_base("reconcile_marks", MARKS, self.base_marks)
 

@@ -93,18 +93,25 @@ def _other_run(error: Exception) -> bool:
     return any(text in said for text in ("already active", "ConcurrentModification", "CONCURRENT_"))
 
 
-def update_once(ledger: Ledger, *args: object, wait: bool = True, **settings: object) -> Ledger | None:
-    """``write_ledger`` for all that has arrived; returns the ledger afterwards.
+def finish(start: Callable[[], StreamingQuery], wait: bool = True) -> bool:
+    """Start a stream over all that has arrived and see it to its end.
 
-    While another run is writing the ledger this one waits and then adds what is left, or returns None without ``wait``.
+    While another run goes on from the same checkpoint this one waits and then adds what is left, or is skipped without
+    ``wait``.  Returns whether it ran.
     """
     while True:
         try:
-            write_ledger(ledger, *args, trigger=ONCE, **settings).awaitTermination()
-            return ledger.latest()
+            start().awaitTermination()
+            return True
         except Exception as error:
             if not _other_run(error):
                 raise
             if not wait:
-                return None
+                return False
             time.sleep(1)
+
+
+def update_once(ledger: Ledger, *args: object, wait: bool = True, **settings: object) -> Ledger | None:
+    """``write_ledger`` for all that has arrived; returns the ledger afterwards, or None if ``finish`` skipped the run."""
+    ran = finish(lambda: write_ledger(ledger, *args, trigger=ONCE, **settings), wait)
+    return ledger.latest() if ran else None

@@ -7,6 +7,7 @@ import csv
 import datetime as dt
 import os
 import re
+import threading
 
 import pytest
 
@@ -132,6 +133,43 @@ def test_import_is_all_or_nothing_per_run_and_not_repeated(spark, tmp_path):
     assert len(set(ids)) == len(ids) and min(i for i in ids if i != 7) == 8
 
 
+def test_imports_at_once_add_each_upload_once(spark, tmp_path):
+    inv = spark.createDataFrame([], INVENTORY)
+    store, failed = LedgerStore(spark, str(tmp_path / "store")), []
+    # Made-up uploads; both runs get the first one.
+    bodies = [f"date,server,cpu,ram,storage\n2026-08-01,{name},1,2,3\n" for name in ("a", "b", "c")]
+
+    def run(ids):
+        try:
+            I.import_uploads(store, _files(spark, bodies).where(f"upload_id in {ids}"), inv)
+        except Exception as error:
+            failed.append(error)
+    runs = [threading.Thread(target=run, args=(ids,)) for ids in ((1, 2), (1, 3))]
+    for r in runs:
+        r.start()
+    for r in runs:
+        r.join(120)
+    rows = store.ledger().collect()
+    assert not failed and sorted(r.assetuniquename for r in rows) == ["a", "b", "c"] and sorted(r.id for r in rows) == [1, 2, 3]
+
+
+def test_a_stopped_import_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    inv = spark.createDataFrame([], INVENTORY)
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    # Made-up uploads.
+    files = _files(spark, [f"date,server,cpu,ram,storage\n2026-08-01,{name},1,2,3\n" for name in ("a", "b")])
+    monkeypatch.setattr(I.ingest, "upload_validation", stop)  # after the events, before the reports
+    with pytest.raises(Exception, match="stopped"):
+        I.import_uploads(store, files.where("upload_id = 1"), inv)
+    monkeypatch.undo()
+    I.import_uploads(store, files, inv)
+    assert sorted((r.id, r.assetuniquename) for r in store.ledger().collect()) == [(1, "a"), (2, "b")]
+    assert sorted(r.upload_id for r in store.read("import_reports").collect()) == [1, 2]
+
+
 def test_long_quoted_notes_parse(spark):
     # Made-up upload with a very long quoted note holding commas and doubled quotes.
     note = '"' + ('see log, ""ticket"" ' * 2000) + '"'
