@@ -104,8 +104,9 @@ def possible_matches(ev: DataFrame, inv: DataFrame, thresholds: Thresholds = DEF
     check_ram_unit(ram_unit)
     events = pending_events(ev).where(F.col("assetuniquename").isNotNull()).select(
         *PENDING_COLUMNS, *_sizes_of_events(ram_unit), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("_part"))
-    assets = inv.where(F.col("assetuniquename").isNotNull()).select(
-        "assetuniquename", *_inventory_sizes(), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    # Size texts are parsed before the rows are repeated, so once a row and not once a part.
+    assets = inv.where(F.col("assetuniquename").isNotNull()).select("assetuniquename", *_inventory_sizes()).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
     cpu_ok, ram_ok, storage_ok = _oks(thresholds)
     return events.join(assets, ["assetuniquename", "_part"]).where(cpu_ok & ram_ok & storage_ok).select(*PENDING_COLUMNS)
 

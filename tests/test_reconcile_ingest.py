@@ -81,6 +81,19 @@ def test_duplicate_names_and_absent_servers(spark):
     assert matched == [1, 2]
 
 
+def test_possible_matches_parse_sizes_before_rows_are_repeated(spark, capsys):
+    # Made-up rows for the test: null and absent names, a repeated id, repeated inventory rows, blank and malformed sizes.
+    inv = spark.createDataFrame(_inv([("a", " 4", "8192", "100"), ("a", "4", "8192", "100"), ("a", "x", "", None), (None, "4", "8192", "100")]), INVENTORY)
+    full, empty = (D(4), D(8192), D(100)), (None, None, None)
+    ev = spark.createDataFrame([_ev(1, "a", *full), _ev(1, "a", *full), _ev(2, "a", *empty), _ev(3, None, *full), _ev(4, "gone", *full)], LEDGER)
+    found = reconcile.possible_matches(ev, inv)
+    assert sorted(row.id for row in found.collect()) == [1, 1, 1, 1, 2]
+    capsys.readouterr()
+    found.explain()
+    after, before = capsys.readouterr().out.split("Generate explode", 1)
+    assert "RLIKE" in before and "RLIKE" not in after
+
+
 def test_wider_tolerance_never_loses_a_match(spark, sf001):
     counts = [r.matched_count for r in R.run_reconcile_threshold_sweep(spark, sf001).orderBy("pct_tolerance").collect()]
     assert counts == sorted(counts)
