@@ -84,10 +84,11 @@ def stream_reconcile(events: DataFrame, inventory_rows: DataFrame, store: Ledger
             # Also when a stopped run wrote all of the batch: the stream's own state comes from this.
             batch.write.format("noop").mode("overwrite").save()
             store.append("inventory_seen", name, batch.where("asset is not null").select("asset.*"))
-            possible = batch.where("event is not null").select("event.*").dropDuplicates(["id"])
-            if possible.isEmpty():
+            found = batch.where("event is not null").select("event.*")
+            if found.isEmpty():
                 return
-            theirs = store.read("inventory_seen", INVENTORY).join(possible.select("assetuniquename").distinct(), "assetuniquename", "left_semi")
+            theirs = store.read("inventory_seen", INVENTORY).join(found.select("assetuniquename").distinct(), "assetuniquename", "left_semi")
+            possible = found.dropDuplicates(["id"])
             store.append("reconcile_marks", name, auto_reconcile_marks(possible, store.marks(), theirs, now(), limits))
         finally:
             batch.unpersist()

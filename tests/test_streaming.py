@@ -140,6 +140,22 @@ def test_stream_reconcile_equals_the_batch_job(spark, sf001, tmp_path):
     assert marks.exceptAll(batch).count() == 0
 
 
+def test_stream_reconcile_drops_repeated_events_in_one_place(spark, sf0001, monkeypatch, capsys):
+    """The inventory that a batch needs is found by server name alone, without first sorting out repeated events."""
+    plans = []
+
+    def marks(possible, seen, theirs, *rest):
+        capsys.readouterr()
+        theirs.explain()
+        plans.append(capsys.readouterr().out)
+        return reconcile.auto_reconcile_marks(possible, seen, theirs, *rest)
+
+    monkeypatch.setattr(jobs, "auto_reconcile_marks", marks)
+    found = streams.run_stream_reconcile(spark, sf0001)
+    assert found.count() == found.select("id").distinct().count() > 0
+    assert plans and all("LeftSemi" in plan and "first(" not in plan for plan in plans)
+
+
 def test_timer_retries_without_new_files(spark, tmp_path):
     # Made-up ledger and inventory rows for the test.
     ledger_path = str(tmp_path / "ledger.parquet")
