@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from capspark.operators.kpis import capacity_kpis, with_bands_and_alerts
 from capspark.operators.ledger import apply_marks
 from capspark.operators.trends import capacity_trend_from
@@ -39,7 +41,9 @@ BATCHES = [
 ]
 
 
-def test_every_batch_equals_a_recomputation(spark, tmp_path):
+@pytest.mark.parametrize("stores", [1, 4])
+def test_every_batch_equals_a_recomputation(spark, tmp_path, monkeypatch, stores):
+    """Also when the checkpoint began with four stores for each task of the join."""
     config = spark.createDataFrame([("CPU", 100.0, 0.1), ("RAM", 20.0, 0.0)], CAPACITY_CONFIG)
     store, seen = LedgerStore(spark, str(tmp_path / "store")), {name: [] for name in SCHEMAS}
     for name in SCHEMAS:
@@ -53,7 +57,14 @@ def test_every_batch_equals_a_recomputation(spark, tmp_path):
         last = max(store.batches(kind), key=lambda name: int(name.rsplit("-", 1)[1]))
         return spark.read.parquet(store.batch_path(kind, last))
 
+    keep_state = jobs._keep_state_on_disk
+
+    def keep_state_in_four(session):
+        keep_state(session)
+        session.conf.set("spark.sql.streaming.join.stateFormatVersion", "2")
+
     for number, batch in enumerate(BATCHES):
+        monkeypatch.setattr(jobs, "_keep_state_on_disk", keep_state_in_four if stores == 4 and number == 0 else keep_state)
         for name, rows in batch.items():
             seen[name] += rows
             spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(os.path.join(str(tmp_path / name), str(number)))
@@ -62,6 +73,7 @@ def test_every_batch_equals_a_recomputation(spark, tmp_path):
         current = apply_marks(events, marks)
         assert sorted(newest("kpi_snapshots").drop("refreshed_at").collect()) == sorted(with_bands_and_alerts(capacity_kpis(inventory, current, config)).collect())
         assert sorted(newest("trend_snapshots").collect(), key=str) == sorted(capacity_trend_from(inventory, current, config, AS_OF).collect(), key=str)
+    assert len({path.name for path in (tmp_path / "checkpoint" / "state").glob("*/0/*-key*")}) == (4 if stores == 4 else 0)
 
 
 def test_a_batch_done_again_counts_once(spark, sf0001, tmp_path):
