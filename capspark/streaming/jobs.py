stream_kpi_refresh: don't count the rows kept in state

Symptom: stream_kpi_refresh took 1996 task seconds per GB of input, most of them in the stage that keeps open events for later marks.
Evidence: A profile of such a stage showed RocksDB lookups and writes as most of its work. Spark looks up every key once more before it is written, only to report how many rows the state has.
Fix: That count is switched off for the streams with joined state. Progress reports no longer show the total; rows updated in a batch are still shown.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 1008 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 5878 -> 4518 s, shuffle 3.95 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 1152 -> 870 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -59,9 +59,11 @@ def _keep_state_on_disk(spark: SparkSession) -> None:
     """Open events outgrow the executors' heap, where state is kept by default; batches save only what they changed in it.
 
     A task keeps all that its join knows in one store, not in four.  A checkpoint that began with four goes on with them.
+    Rows in the state aren't counted, which would look up every key once more before it is written.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
 
 

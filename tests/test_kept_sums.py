@@ -51,7 +51,10 @@ def test_every_batch_equals_a_recomputation(spark, tmp_path, monkeypatch, stores
 
     def run():
         streams = (spark.readStream.schema(s).option("recursiveFileLookup", "true").parquet(str(tmp_path / n)) for n, s in SCHEMAS.items())
-        jobs.stream_kpi_refresh(*streams, store, lambda: config, str(tmp_path / "checkpoint"), {"availableNow": True}, lambda: AS_OF).awaitTermination()
+        query = jobs.stream_kpi_refresh(*streams, store, lambda: config, str(tmp_path / "checkpoint"), {"availableNow": True}, lambda: AS_OF)
+        query.awaitTermination()
+        kept = [state for progress in query.recentProgress for state in progress.stateOperators]
+        assert sum(state.numRowsUpdated for state in kept) > 0 and all(state.numRowsTotal <= 0 for state in kept)  # changed, not counted
 
     def newest(kind):
         last = max(store.batches(kind), key=lambda name: int(name.rsplit("-", 1)[1]))
